@@ -32,6 +32,8 @@ _PROTECTED_COMMA = "\u0000"
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Decimal with an optional exponent, as Spark and most tools write doubles.
+FLOAT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 MISSING_COLUMNS = "missing_columns"
 FIELD_COUNT = "field_count"
@@ -72,12 +74,16 @@ def field_count(line: Column) -> Column:
     return F.aggregate(commas, F.lit(0), lambda acc, x: acc + x) + 1
 
 
-def parse_typed(value: Column, data_type: str) -> Column:
+def parse_typed(value: Column, data_type: str, exponent: bool = False) -> Column:
     """Typed value of a text field: empty becomes null, and a number that is
-    not a plain number of its type (or out of its range) becomes null."""
+    not a plain number of its type (or out of its range) becomes null.
+    ``exponent`` also accepts doubles written with an exponent (4.09E8)."""
     if data_type == "string":
         return F.when(value != "", value)
-    pattern = INT_PATTERN if data_type in ("int", "bigint") else DECIMAL_PATTERN
+    if data_type in ("int", "bigint"):
+        pattern = INT_PATTERN
+    else:
+        pattern = FLOAT_PATTERN if exponent else DECIMAL_PATTERN
     return F.when(value.rlike(pattern), value.try_cast(data_type))
 
 
