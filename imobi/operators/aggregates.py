@@ -85,14 +85,16 @@ def group_stats(df: DataFrame, keys: str | Sequence[str], measure: str,
 
 
 def group_mean_abs_deviation(df: DataFrame, keys: str | Sequence[str], measure: str,
-                             scale: int | None = 2) -> DataFrame:
+                             scale: int | None = 2, few_groups: bool = False) -> DataFrame:
     """Per group, the mean of ``measure`` and the mean absolute deviation from it.
 
     A first aggregate finds each group's mean; the means are joined back to
     the rows and a second aggregate averages ``|value - mean|``.  The join
-    side holds one row per group; Spark's adaptive execution broadcasts it
-    when its measured size is small and shuffles otherwise, so no task ever
-    holds a whole group.
+    side holds one row per group.  Pass ``few_groups=True`` only when the
+    keys take a small fixed set of values (such as three bands): the means
+    are then broadcast and the rows are never shuffled for the join.
+    Otherwise adaptive execution chooses after measuring the means, and no
+    task ever holds a whole group either way.
     """
     keys = _keys(keys)
     values = df.select(*keys, F.col(measure).alias("_v"))
@@ -101,7 +103,7 @@ def group_mean_abs_deviation(df: DataFrame, keys: str | Sequence[str], measure:
              .select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], "_mean"))
     # Null-safe equality keeps the null group.
     cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)]
-    joined = values.join(means, on=cond, how="inner")
+    joined = values.join(F.broadcast(means) if few_groups else means, on=cond, how="inner")
     dev = joined.groupBy(*keys, "_mean").agg(
         F.avg(F.abs(F.col("_v") - F.col("_mean"))).alias("_mad"))
     return dev.select(

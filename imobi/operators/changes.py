@@ -189,3 +189,15 @@ def market_spells(events: DataFrame) -> DataFrame:
     return (spells.where(F.col("_listed").isNotNull() & F.col("_delisted").isNotNull())
             .select("listing_id", listed_at.alias("listed_at"), delisted_at.alias("delisted_at"),
                     days.alias("days_on_market"), F.col("_listed.city").alias("city")))
+
+
+def active_by_city(events: DataFrame) -> DataFrame:
+    """Per city of the listings' latest listed attributes: listings active
+    and delisted now, and the mean current price of the active ones."""
+    state = current_state(events)
+    active = F.col("status") == "active"
+    return state.groupBy("city").agg(
+        F.sum(active.cast("long")).alias("active_listings"),
+        F.sum((~active).cast("long")).alias("delisted_listings"),
+        F.bround(F.avg(F.when(active, F.col("price"))), 2).alias("mean_active_price"),
+    )

@@ -271,7 +271,8 @@ def mean_absolute_deviation_by_bedroom_band(listings: DataFrame) -> DataFrame:
     """Per bedroom band, the mean price and the mean absolute deviation of
     prices from it, both rounded."""
     banded = listings.select(bedroom_band().alias("bedroom_band"), "price")
-    return A.group_mean_abs_deviation(banded, "bedroom_band", "price", scale=2)
+    # Three bands at most, so the means are safe to broadcast.
+    return A.group_mean_abs_deviation(banded, "bedroom_band", "price", scale=2, few_groups=True)
 
 
 def approx_median_price_by_city(listings: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -419,3 +420,66 @@ def price_by_bedroom_band(listings: DataFrame) -> DataFrame:
     stats = A.group_stats(listings.select(bedroom_band().alias("bedroom_band"), "price"),
                           "bedroom_band", "price", scale=2)
     return stats.orderBy("bedroom_band")
+
+
+# ---------------------------------------------------------------------------
+# Data quality by place and feed
+
+
+def city_spelling_variants(listings: DataFrame) -> DataFrame:
+    """Cities whose name is spelled in more than one way.
+
+    Spellings are grouped ignoring case, accents, Unicode form and outer
+    spaces (the ICU collation ``UNICODE_CI_AI`` on the trimmed name).  Per
+    group: the most common spelling (ties to the smaller text), the number of
+    distinct spellings and of listings.  Only groups with two or more
+    spellings are returned.  Rows are first reduced to one per spelling, so
+    the second step only sees the few spellings of each city.
+    """
+    key = F.collate(F.trim(F.col("city")), "UNICODE_CI_AI")
+    spellings = (listings.where(F.col("city").isNotNull())
+                 .groupBy("city").agg(F.count(F.lit(1)).alias("n"))
+                 .withColumn("_key", key))
+    w = Window.partitionBy("_key").orderBy(F.col("n").desc(), F.col("city").asc())
+    per_key = Window.partitionBy("_key")
+    return (spellings
+            .withColumn("_rank", F.row_number().over(w))
+            .withColumn("variants", F.count(F.lit(1)).over(per_key))
+            .withColumn("listings", F.sum("n").over(per_key))
+            .where((F.col("_rank") == 1) & (F.col("variants") > 1))
+            .select(F.col("city").alias("common_spelling"), "variants", "listings"))
+
+
+def property_type_price_by_city(listings: DataFrame) -> DataFrame:
+    """Per city and property type: rows, rounded mean price and rounded mean
+    price per square metre (over rows with a positive area)."""
+    per_m2 = F.when(F.col("area_m2") > 0, F.col("price") / F.col("area_m2"))
+    return listings.groupBy("city", "property_type").agg(
+        F.count(F.lit(1)).alias("listings"),
+        round_half_even(F.avg("price"), 2).alias("mean_price"),
+        round_half_even(F.avg(per_m2), 2).alias("mean_price_m2"),
+    )
+
+
+def feed_quality_by_source(listings: DataFrame) -> DataFrame:
+    """Per feed: rows, rows that exactly repeat an earlier row, rows without
+    a price, and rows breaking a plausibility rule.
+
+    Exact repeats are found by grouping on every column (the description by
+    its digest) within the source; the per-source totals are then sums over
+    those groups.
+    """
+    c = F.col
+    implausible = ((c("area_m2") <= 0) | (c("price") <= 0) | (c("bedrooms") < 0)
+                   | (c("bathrooms") < 0) | (c("distance_km") < 0)
+                   | (c("year_built") > utc_year("listed_at")))
+    cols = [c(x) for x in S.LISTING_COLUMNS if x != "description"]
+    groups = listings.groupBy(*cols, F.sha2(c("description"), 256).alias("_sha")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    return groups.groupBy("source").agg(
+        F.sum("_n").alias("rows"),
+        F.sum(c("_n") - 1).alias("repeated_rows"),
+        F.sum(F.when(c("price").isNull(), c("_n")).otherwise(0)).alias("unpriced_rows"),
+        F.sum(F.when(F.coalesce(implausible, F.lit(False)), c("_n")).otherwise(0))
+        .alias("implausible_rows"),
+    )

@@ -184,6 +184,18 @@ def listing_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _writer(spark, "listing_value_checks").write("quarantine", flagged)
 
 
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.city_spelling_variants(read_listings(spark, data_dir))
+
+
+def property_type_price_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.property_type_price_by_city(read_listings(spark, data_dir))
+
+
+def feed_quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.feed_quality_by_source(read_listings(spark, data_dir))
+
+
 # Chart series --------------------------------------------------------------
 
 def price_summary_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,6 +283,10 @@ def listings_upsert_from_events(spark: SparkSession, data_dir: str) -> DataFrame
     return upsert_into(spark, new_run_dir(spark, "listings_upsert"), listings, events)
 
 
+def active_listings_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.active_by_city(read_listing_events(spark, data_dir))
+
+
 def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.market_spells(read_listing_events(spark, data_dir))
 
