@@ -12,7 +12,7 @@ runs unchanged as a Structured Streaming state update.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from imobi import schema as S
@@ -167,28 +167,18 @@ def market_spells(events: DataFrame) -> DataFrame:
     """Completed spells on the market: one row per delisting that follows a
     listing with no other delisting in between.
 
-    Events of a listing are numbered by the delistings before them (a running
-    count), which cuts its history into spells ending at a delisting.  Per
-    spell the first 'listed' event gives listed_at and city.  The running count
-    is a window per listing; everything after it is an aggregate.
+    Events of a listing are scanned in (event_time, event_id) order; a spell
+    starts at the first 'listed' event after the previous delisting (or the
+    start) and ends at the next delisting, which gives listed_at, delisted_at,
+    the days between them and the city of the starting event.  The scan is
+    distributed over range partitions of the ordered events, so a listing
+    with a very large history is split across tasks (see
+    :mod:`imobi.operators.scans`).
     """
+    from imobi.operators.scans import market_spells_scan
+
     ev = distinct_events(events.select("event_id", "listing_id", "kind", "event_time", "city"))
-    w = (Window.partitionBy("listing_id").orderBy("event_time", "event_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    is_delisted = (F.col("kind") == S.DELISTED).cast("long")
-    spell = F.coalesce(F.sum(is_delisted).over(w), F.lit(0))
-    spells = (ev.withColumn("_spell", spell)
-              .groupBy("listing_id", "_spell")
-              .agg(F.min(F.when(F.col("kind") == S.LISTED,
-                                F.struct("event_time", "event_id", "city"))).alias("_listed"),
-                   F.min(F.when(F.col("kind") == S.DELISTED,
-                                F.struct("event_time", "event_id"))).alias("_delisted")))
-    listed_at = F.col("_listed.event_time")
-    delisted_at = F.col("_delisted.event_time")
-    days = (F.unix_micros(delisted_at) - F.unix_micros(listed_at)) / F.lit(_MICROS_PER_DAY)
-    return (spells.where(F.col("_listed").isNotNull() & F.col("_delisted").isNotNull())
-            .select("listing_id", listed_at.alias("listed_at"), delisted_at.alias("delisted_at"),
-                    days.alias("days_on_market"), F.col("_listed.city").alias("city")))
+    return market_spells_scan(ev)
 
 
 def active_by_city(events: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from brute import fold_state, spells
 
 from imobi import schema as S
@@ -108,3 +109,32 @@ def test_upsert_is_idempotent_and_incremental(spark, sf001, scratch):
     upsert_into(spark, halves, listings, early)
     split = sorted(tuple(r) for r in upsert_into(spark, halves, listings, late).collect())
     assert split == first
+
+
+def test_spells_of_a_hot_listing_span_partitions(spark):
+    """One listing holds most of the events; its spells cross the range
+    partitions of the scan and must still match a sequential replay."""
+    import random
+
+    from imobi.operators.scans import _ordered
+
+    rnd = random.Random(7)
+    rows, eid = [], 0
+    for lid, n in ((5, 3000), (1, 40), (9, 60)):
+        for _ in range(n):
+            eid += 1
+            kind = rnd.choice(["listed", "listed", "price_changed", "delisted"])
+            rows.append(ev(eid, lid, kind, rnd.randint(0, 5000), 100.0, f"c{eid % 7}"))
+    # Made-up ties on event_time and a redelivered copy.
+    rows.append(ev(eid + 1, 5, "delisted", 10))
+    rows.append(rows[10])
+    events = spark.createDataFrame(rows, S.EVENTS_SCHEMA)
+    parts = _ordered(C.distinct_events(events.select(
+        "event_id", "listing_id", "kind", "event_time", "city"))).where("listing_id = 5") \
+        .select(F.spark_partition_id().alias("p")).distinct().count()
+    assert parts > 1
+    want = sorted(spells([r.asDict() for r in events.collect()]))
+    got = sorted(tuple(r) for r in C.market_spells(events).collect())
+    assert len(got) == len(want) and len(got) > 100
+    for g, w in zip(got, want):
+        assert g[:3] == w[:3] and g[3] == pytest.approx(w[3]) and g[4] == w[4]

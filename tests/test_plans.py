@@ -79,7 +79,7 @@ def test_no_python_in_reports(listings, spark, sf001):
     lines = read_listing_files(spark, sf001)
     frames = [R.price_by_location(listings), R.listing_value_checks(listings),
               R.duplicate_listing_rows(listings), SE.bedroom_band_series(listings),
-              C.current_state(events), C.market_spells(events),
+              C.current_state(events),
               X.load_export_rows(lines), X.export_schema_report(lines)]
     for df in frames:
         text = formatted(df)
@@ -97,3 +97,11 @@ def test_duplicate_rows_shuffle_digest_not_text(listings):
     text = formatted(R.duplicate_listing_rows(listings))
     exchange = re.search(r"\(\d+\) Exchange\s+Input \[\d+\]: \[([^\]]*)\]", text).group(1)
     assert "description" not in exchange.replace("_sha_description", "")
+
+
+def test_market_spells_scan_is_range_partitioned(spark, sf001):
+    """The ordered scan reads checkpointed range partitions with Arrow-batched
+    Python, not a window per listing."""
+    text = formatted(C.market_spells(read_listing_events(spark, sf001)))
+    assert "MapInPandas" in text or "PythonMapInArrow" in text or "MapInArrow" in text
+    assert "Window" not in text
