@@ -105,12 +105,7 @@ def location_price_extremes(listings: DataFrame, writer: TableWriter | None = No
     if writer is None:
         return R.location_price_extremes(listings)
     means = writer.write("price_by_location", R.price_by_location(listings))
-    k = S.EXTREMES_K
-    priciest = (means.orderBy(F.col("mean_price").desc_nulls_last(), F.col("location").asc())
-                .limit(k).select(F.lit("priciest").alias("series"), "location", "mean_price"))
-    cheapest = (means.orderBy(F.col("mean_price").asc_nulls_first(), F.col("location").asc())
-                .limit(k).select(F.lit("cheapest").alias("series"), "location", "mean_price"))
-    return _publish(writer, "job_location_price_extremes", cheapest.unionByName(priciest),
+    return _publish(writer, "job_location_price_extremes", R.extremes(means, S.EXTREMES_K),
                     SE.series_extremes)
 
 

@@ -397,18 +397,25 @@ def multi_bath_price_by_city(listings: DataFrame,
     return A.group_mean_stddev(rows, "city", "price", "mean_price", "stddev_price")
 
 
+def extremes(means: DataFrame, k: int = S.EXTREMES_K, key: str = "location",
+             value: str = "mean_price") -> DataFrame:
+    """Series 'priciest' (the ``k`` largest values, nulls last) and
+    'cheapest' (the ``k`` smallest, nulls first) of a per-group table, ties
+    to the smaller key.  Each is a top-k over the already aggregated rows."""
+    priciest = (means.orderBy(F.col(value).desc_nulls_last(), F.col(key).asc())
+                .limit(k).select(F.lit("priciest").alias("series"), key, value))
+    cheapest = (means.orderBy(F.col(value).asc_nulls_first(), F.col(key).asc())
+                .limit(k).select(F.lit("cheapest").alias("series"), key, value))
+    return cheapest.unionByName(priciest)
+
+
 def location_price_extremes(listings: DataFrame, k: int = S.EXTREMES_K) -> DataFrame:
     """The ``k`` priciest and ``k`` cheapest locations by rounded mean price.
 
     Ties go to the smaller location text; a location without prices ranks
-    cheapest.  Both top-k run over the per-location table, which is small.
+    cheapest.
     """
-    means = price_by_location(listings)
-    priciest = (means.orderBy(F.col("mean_price").desc_nulls_last(), F.col("location").asc())
-                .limit(k).select(F.lit("priciest").alias("series"), "location", "mean_price"))
-    cheapest = (means.orderBy(F.col("mean_price").asc_nulls_first(), F.col("location").asc())
-                .limit(k).select(F.lit("cheapest").alias("series"), "location", "mean_price"))
-    return cheapest.unionByName(priciest)
+    return extremes(price_by_location(listings), k)
 
 
 def price_by_bedroom_band(listings: DataFrame) -> DataFrame:

@@ -13,6 +13,6 @@ l AS (
 ),
 d AS (SELECT listing_id, spell, event_time AS delisted_at FROM s WHERE kind = 'delisted')
 SELECT d.listing_id, l.listed_at, d.delisted_at,
-       (epoch_us(d.delisted_at) - epoch_us(l.listed_at)) / 86400000000.0 AS days_on_market,
+       CAST((epoch_us(d.delisted_at) - epoch_us(l.listed_at)) / 86400000000.0 AS DOUBLE) AS days_on_market,
        l.city
 FROM d JOIN l ON l.listing_id = d.listing_id AND l.spell = d.spell

@@ -3,7 +3,6 @@
 import math
 import os
 
-import pandas as pd
 import pytest
 from conftest import data_root
 
