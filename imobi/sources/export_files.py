@@ -6,10 +6,11 @@ between files, so columns are bound by header name, never by position.
 
 The parse is written with built-in expressions only and is distributed by
 line, not by file: the header row of every file is extracted once and joined
-back to that file's data lines.  That join has one row per file on one side,
-so Spark's adaptive execution broadcasts it when it is small and otherwise
-splits an oversized file's lines across tasks with its skew-join handling.
-No file is ever gathered into a single task.
+back to that file's data lines.  That join has one row per file on one side;
+it is broadcast after counting shows it small, so the lines are never
+shuffled, and otherwise it is a shuffle join whose skewed keys (one huge
+file) adaptive execution splits across tasks.  No file is ever gathered into
+a single task.
 
 CSV rules: fields are separated by commas outside double quotes; a quoted
 field may contain commas, and a doubled quote stands for one quote.  A comma
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from imobi import schema as S
+from imobi.operators.joins import join_small_side
 
 BOM = "\ufeff"
 # Stand-in for a comma inside quotes while a line is split on real commas;
@@ -106,7 +108,7 @@ def _bound_lines(lines: DataFrame) -> DataFrame:
     """Non-empty data lines of files that have every required header, with
     their header and field counts."""
     headers = file_headers(lines).where(F.size("missing") == 0).drop("missing")
-    return (_data_lines(lines).join(headers, on="file_name", how="inner")
+    return (join_small_side(_data_lines(lines), headers, on="file_name")
             .withColumn("found", field_count(F.col("line")))
             .withColumn("expected", F.size("header")))
 
@@ -167,7 +169,8 @@ def export_schema_report(lines: DataFrame) -> DataFrame:
     """
     headers = file_headers(lines)
     header_fields = headers.select("file_name", F.posexplode("header").alias("pos", "column_name"))
-    lines_ok = (_data_lines(lines).join(headers.select("file_name", "header"), "file_name")
+    lines_ok = (join_small_side(_data_lines(lines), headers.select("file_name", "header"),
+                                "file_name")
                 .where(field_count(F.col("line")) == F.size("header"))
                 .select("file_name", F.posexplode(split_csv_line(F.col("line")))
                         .alias("pos", "value"))

@@ -105,3 +105,20 @@ def test_market_spells_scan_is_range_partitioned(spark, sf001):
     text = formatted(C.market_spells(read_listing_events(spark, sf001)))
     assert "MapInPandas" in text or "PythonMapInArrow" in text or "MapInArrow" in text
     assert "Window" not in text
+
+
+def test_small_side_broadcast_only_within_bound(spark):
+    from imobi.operators.joins import join_small_side
+
+    big = spark.range(0, 5000).withColumnRenamed("id", "k")
+    small = spark.range(0, 50).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = join_small_side(big, small, "k", max_rows=100)
+        beyond = join_small_side(big, small, "k", max_rows=10)
+        assert "BroadcastHashJoin" in formatted(within)
+        assert "BroadcastHashJoin" not in formatted(beyond)
+        assert within.count() == beyond.count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
