@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from imobi.session import ensure_spark_checkpoint_dir
+
 # About 10 MB of narrow rows: the size Spark itself broadcasts by default.
 DEFAULT_MAX_BROADCAST_ROWS = 50_000
 
@@ -18,13 +19,14 @@ def join_small_side(big: DataFrame, small: DataFrame, on: str | Sequence[str] |
     """Joins ``big`` with ``small``, broadcasting ``small`` only when it is
     proven small.
 
-    ``small`` is persisted and counted with a limit, so the check reads at
-    most ``max_rows + 1`` of its rows past the scan.  Within the bound it is
-    broadcast and ``big`` is joined where it lies, without a shuffle; beyond
-    it the join is an ordinary shuffle join, where adaptive execution still
-    splits skewed keys.
+    ``small`` is computed once into a checkpoint in the shared checkpoint
+    folder (nothing stays cached in executor memory) and counted with a
+    limit.  Within the bound it is broadcast and ``big`` is joined where it
+    lies, without a shuffle; beyond it the join is an ordinary shuffle join,
+    where adaptive execution still splits skewed keys.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_spark_checkpoint_dir(small.sparkSession)
+    small = small.checkpoint(eager=True)
     rows = small.limit(max_rows + 1).count()
     side = F.broadcast(small) if rows <= max_rows else small
     return big.join(side, on=on, how=how)
