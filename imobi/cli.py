@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from imobi.plans import operator_runs as OP
 from imobi.plans import runners as P
 from imobi.streaming import runners as SR
 
@@ -25,7 +26,7 @@ Runner = Callable[[SparkSession, str], DataFrame]
 def available() -> dict[str, Runner]:
     """Every runnable report and job, by name."""
     found: dict[str, Runner] = {}
-    for module in (P, SR):
+    for module in (OP, P, SR):
         for name in dir(module):
             fn = getattr(module, name)
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != module.__name__:

@@ -6,22 +6,23 @@ import pytest
 from compare import compare, duckdb_result
 from conftest import data_root
 
-from imobi.plans import runners
+from imobi.plans import operator_runs, runners
 from imobi.plans.sql import load, names
 
 # Reports whose row order is part of the answer.
 ORDERED = {"recent_premium_listings", "multi_bath_listings", "listings_by_price",
            "top_priced_listings", "cheapest_listings", "price_by_district",
-           "job_price_by_bedroom_band"}
+           "job_price_by_bedroom_band", "price_by_bedroom_band", "sort_rows", "top_k",
+           "bottom_k", "series_extremes"}
 # Within equal sort keys the order is free; compare those as multisets.
-TIES_FREE = {"listings_by_price", "multi_bath_listings", "recent_premium_listings"}
+TIES_FREE = {"listings_by_price", "multi_bath_listings", "recent_premium_listings", "sort_rows",
+             "top_k", "bottom_k"}
 
 
 def runner(name):
-    fn = getattr(runners, name, None)
-    if fn is None and name.startswith("job_"):
-        fn = getattr(runners, name[len("job_"):] + "_job")
-    return fn
+    if name.startswith("job_"):
+        return getattr(runners, name[len("job_"):] + "_job")
+    return getattr(runners, name, None) or getattr(operator_runs, name)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
