@@ -146,34 +146,42 @@ def band_by_upper_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 # The market reports, without publishing tables ------------------------------
 
 def large_expensive_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large expensive listings per city; the null city shows 0."""
     return R.large_expensive_by_city(_listings(spark, data_dir))
 
 
 def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price, unrounded, and its sample deviation, rounded."""
     return R.price_summary(_listings(spark, data_dir))
 
 
 def price_by_center_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price and deviation per zone and city, labelled in one pass."""
     return R.price_by_center_zone(_listings(spark, data_dir))
 
 
 def price_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per price band and city; the null city shows 0."""
     return R.price_band_counts(_listings(spark, data_dir))
 
 
 def bedrooms_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean bedroom count, unrounded, and its sample deviation, rounded."""
     return R.bedrooms_summary(_listings(spark, data_dir))
 
 
 def recent_premium_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent premium listings per 'city, district' location."""
     return R.recent_premium_by_location(_listings(spark, data_dir))
 
 
 def multi_bath_price_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price and deviation per city of listings with enough bathrooms."""
     return R.multi_bath_price_by_city(_listings(spark, data_dir))
 
 
 def area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean floor area, unrounded, and its sample deviation, rounded."""
     return R.area_summary(_listings(spark, data_dir))
 
 
@@ -190,6 +198,7 @@ def cheapest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_by_bedroom_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded mean, minimum, maximum and deviation of price per bedroom band."""
     return R.price_by_bedroom_band(_listings(spark, data_dir))
 
 
