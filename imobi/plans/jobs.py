@@ -132,20 +132,24 @@ JOBS: list[tuple[str, Callable[[DataFrame, TableWriter | None], DataFrame]]] = [
 ]
 
 
-def run_all(listings: DataFrame, writer: TableWriter) -> DataFrame:
+def run_all(listings: DataFrame, writer: TableWriter, parallel_jobs: int = 4) -> DataFrame:
     """Runs the ten jobs on one read of ``listings``.
 
     The columns the jobs use are read once and stored as a table in the run
-    folder; every job then reads that compact columnar copy.  Returns one row
-    per job with the number of rows of its result, counted on the written
-    tables.  A failing job raises and fails the run.
+    folder; every job then reads that compact columnar copy.  The jobs are
+    independent, so up to ``parallel_jobs`` of them are submitted at once and
+    share the executors.  Returns one row per job with the number of rows of
+    its result, counted on the written tables.  A failing job raises and
+    fails the run.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     base = writer.write("listings_input", listings.select(*REPORT_COLUMNS))
-    counts = []
-    for name, job in JOBS:
-        stored = job(base, writer)
-        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("report"), "row_count"))
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        futures = [(name, pool.submit(job, base, writer)) for name, job in JOBS]
+        stored = [(name, future.result()) for name, future in futures]
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("report"), "row_count") for name, df in stored]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -11,6 +11,7 @@ died half-way is simply never read.
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ class TableWriter:
         self.spark = spark
         self.root = root.rstrip("/")
         self.written: dict[str, str] = {}
+        self._lock = threading.Lock()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -35,7 +37,8 @@ class TableWriter:
         """
         path = self.path(name)
         df.write.mode("errorifexists").parquet(path)
-        self.written[name] = path
+        with self._lock:
+            self.written[name] = path
         return self.spark.read.parquet(path)
 
 

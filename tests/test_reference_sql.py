@@ -36,3 +36,32 @@ def test_matches_reference_sql(spark, name, folder):
     ordered = name in ORDERED and name not in TIES_FREE
     diff = compare(rows, expected, ordered=ordered)
     assert diff is None, diff
+
+
+def test_run_all_reports_counts(spark, sf001):
+    from imobi.plans.jobs import JOBS
+
+    got = {r.report: r.row_count for r in runners.run_all_reports(spark, sf001).collect()}
+    assert list(got) == [name for name, _ in JOBS]
+    for name, count in got.items():
+        _, rows = duckdb_result(load(name), sf001)
+        assert count == len(rows), name
+
+
+def test_job_publishes_its_tables(spark, sf001):
+    import glob
+
+    from imobi.plans import jobs as J
+    from imobi.session import new_run_dir
+    from imobi.sources.sinks import TableWriter
+    from imobi.sources.tables import read_listings
+
+    writer = TableWriter(spark, new_run_dir(spark, "test-job"))
+    result = J.large_expensive_by_city(read_listings(spark, sf001), writer)
+    assert set(writer.written) == {"large_expensive_listings", "job_large_expensive_by_city",
+                                   "job_large_expensive_by_city_series"}
+    for path in writer.written.values():
+        assert glob.glob(path.replace("file:", "") + "/_SUCCESS")
+    series = spark.read.parquet(writer.written["job_large_expensive_by_city_series"])
+    assert series.columns == ["series", "category", "value", "error"]
+    assert series.count() == result.count()
