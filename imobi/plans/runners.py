@@ -207,7 +207,8 @@ def approx_distinct_listings_by_source(spark: SparkSession, data_dir: str) -> Da
 def latest_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the de-duplicated listings as a table and returns it."""
     latest = R.latest_listing_rows(read_listings(spark, data_dir))
-    return _writer(spark, "latest_listing_rows").write("latest_listing_rows", latest)
+    return _writer(spark, "latest_listing_rows").write("latest_listing_rows", latest,
+                                                       key="listing_id")
 
 
 def duplicate_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,7 +341,7 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_listings_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the current state keyed by listing_id and returns it."""
     state = C.current_state(read_listing_events(spark, data_dir))
-    return _writer(spark, "current_listings").write("listing_state", state)
+    return _writer(spark, "current_listings").write("listing_state", state, key="listing_id")
 
 
 def listings_upsert_from_events(spark: SparkSession, data_dir: str) -> DataFrame:

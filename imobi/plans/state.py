@@ -31,5 +31,5 @@ def upsert_into(spark: SparkSession, table_dir: str, listings: DataFrame,
     merged = C.merge_fold(stored, events)
     last = table.latest_batch()
     table.commit(0 if last is None else last + 1,
-                 merged.select(*C.state_columns(), *C.FOLD_COLUMNS))
+                 merged.select(*C.state_columns(), *C.FOLD_COLUMNS), key="listing_id")
     return table.read().select(*C.STATE_COLUMNS)

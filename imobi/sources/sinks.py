@@ -29,13 +29,17 @@ class TableWriter:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def write(self, name: str, df: DataFrame, key: str | None = None) -> DataFrame:
         """Writes ``df`` as table ``name`` and returns the written table.
 
-        Reading the result back cuts the lineage: later steps start from the
-        stored rows instead of recomputing them.
+        With ``key``, rows are sorted by it within each output partition (no
+        shuffle), so Parquet min/max statistics let lookups by key skip most
+        row groups.  Reading the result back cuts the lineage: later steps
+        start from the stored rows instead of recomputing them.
         """
         path = self.path(name)
+        if key is not None:
+            df = df.sortWithinPartitions(key)
         df.write.mode("errorifexists").parquet(path)
         with self._lock:
             self.written[name] = path
@@ -81,10 +85,12 @@ class SnapshotTable:
     def is_committed(self, batch: int) -> bool:
         return any(b == batch for b, _ in self.committed())
 
-    def commit(self, batch: int, df: DataFrame) -> None:
+    def commit(self, batch: int, df: DataFrame, key: str | None = None) -> None:
         if self.is_committed(batch):
             return
         path = f"{self.root}/batch={batch:012d}-{uuid.uuid4().hex[:8]}"
+        if key is not None:
+            df = df.sortWithinPartitions(key)
         df.write.mode("errorifexists").parquet(path)
 
     def latest_batch(self) -> int | None:

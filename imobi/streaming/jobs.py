@@ -72,7 +72,7 @@ def start_current_listings(events: DataFrame, table_dir: str, checkpoint_dir: st
             else:
                 new = (old.join(updates.select("listing_id"), "listing_id", "left_anti")
                        .unionByName(updates))
-            table.commit(batch_id, new)
+            table.commit(batch_id, new, key="listing_id")
         finally:
             updates.unpersist()
 

@@ -1,8 +1,9 @@
 """Streaming jobs: incremental, restartable, and equal to the batch answer.
 
-The stored feed is cut into several arrival files.  A stream first sees only
-some of them and is stopped; the rest arrive and the stream resumes from its
-checkpoint.  The final output must equal the batch job over the whole table.
+The stored feed is cut into several arrival files, delivered one at a time;
+after each arrival the stream is started again from its checkpoint and runs
+until it has caught up.  The final output must equal the batch job over the
+whole table, with nothing counted twice.
 """
 
 import os
@@ -40,15 +41,14 @@ def _arrive(parts, arrivals):
         pq.write_table(table, os.path.join(arrivals, name))
 
 
-def _run_twice(spark, scratch, events_path, start):
+def _run_in_arrival_order(spark, scratch, events_path, start):
+    """Delivers the feed file by file, running the stream (a restart from its
+    checkpoint each time) after every arrival, as files reach a real folder."""
     arrivals = os.path.join(scratch, "arrivals")
-    staged = _event_parts(events_path)
-    _arrive(staged[:2], arrivals)
-    stream = stream_parquet(spark, arrivals, S.EVENTS_SCHEMA, max_files_per_trigger=1)
-    start(stream).awaitTermination()
-    _arrive(staged[2:], arrivals)
-    stream = stream_parquet(spark, arrivals, S.EVENTS_SCHEMA, max_files_per_trigger=1)
-    start(stream).awaitTermination()
+    for part in _event_parts(events_path):
+        _arrive([part], arrivals)
+        stream = stream_parquet(spark, arrivals, S.EVENTS_SCHEMA, max_files_per_trigger=1)
+        start(stream).awaitTermination()
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +57,7 @@ def events_path():
 
 
 def test_current_listings_stream(spark, scratch, events_path):
-    _run_twice(spark, scratch, events_path,
+    _run_in_arrival_order(spark, scratch, events_path,
                lambda s: SJ.start_current_listings(s, f"{scratch}/state", f"{scratch}/ckpt"))
     got = SnapshotTable(spark, f"{scratch}/state").read()
     events = read_listing_events(spark, os.path.dirname(events_path))
@@ -67,7 +67,7 @@ def test_current_listings_stream(spark, scratch, events_path):
 
 
 def test_daily_event_counts_stream(spark, scratch, events_path):
-    _run_twice(spark, scratch, events_path,
+    _run_in_arrival_order(spark, scratch, events_path,
                lambda s: SJ.start_daily_event_counts(s, f"{scratch}/counts", f"{scratch}/ckpt"))
     got = SnapshotTable(spark, f"{scratch}/counts").read()
     from imobi.functions.expressions import utc_date
@@ -79,7 +79,7 @@ def test_daily_event_counts_stream(spark, scratch, events_path):
 
 
 def test_price_band_counts_stream(spark, scratch, events_path):
-    _run_twice(spark, scratch, events_path,
+    _run_in_arrival_order(spark, scratch, events_path,
                lambda s: SJ.start_price_band_counts(s, f"{scratch}/counts", f"{scratch}/ckpt"))
     got = SnapshotTable(spark, f"{scratch}/counts").read()
     events = read_listing_events(spark, os.path.dirname(events_path))
@@ -89,7 +89,7 @@ def test_price_band_counts_stream(spark, scratch, events_path):
 
 
 def test_alerts_stream_exactly_once(spark, scratch, events_path):
-    _run_twice(spark, scratch, events_path,
+    _run_in_arrival_order(spark, scratch, events_path,
                lambda s: SJ.start_large_expensive_alerts(s, f"{scratch}/alerts", f"{scratch}/ckpt"))
     got = spark.read.parquet(f"{scratch}/alerts")
     events = read_listing_events(spark, os.path.dirname(events_path))
@@ -102,7 +102,7 @@ def test_alerts_stream_exactly_once(spark, scratch, events_path):
 
 
 def test_windowed_counts_never_exceed_exact(spark, scratch, events_path):
-    _run_twice(spark, scratch, events_path,
+    _run_in_arrival_order(spark, scratch, events_path,
                lambda s: SJ.start_windowed_band_counts(s, f"{scratch}/w", f"{scratch}/ckpt"))
     got = {(r.window_start, r.price_band): r.listings
            for r in spark.read.parquet(f"{scratch}/w").collect()}
@@ -147,3 +147,42 @@ def test_export_files_stream(spark, scratch):
         sorted(map(tuple, X.load_export_rows(lines).collect()), key=key)
     rejects = AppendTable(spark, f"{scratch}/rejects").read(SJ.REJECTS_SCHEMA)
     assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, X.export_rejects(lines).collect()))
+
+
+def test_windows_close_after_lateness_bound(spark, scratch):
+    """Made-up listed events: one arrives far later than the 6-hour bound and
+    is not counted; one arrives within the bound and is."""
+    import datetime as dt
+
+    import pyarrow as pa
+
+    t0 = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
+    schema = pa.schema([(f.name, {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64(),
+                                  "int": pa.int32(), "timestamp": pa.timestamp("us", tz="UTC")}
+                         [f.dataType.simpleString()]) for f in S.EVENTS_SCHEMA.fields])
+
+    def batch(events):
+        cols = {f.name: [] for f in S.EVENTS_SCHEMA.fields}
+        for eid, hour in events:
+            t = t0 + dt.timedelta(hours=hour)
+            values = dict(event_id=eid, listing_id=eid, kind="listed", event_time=t,
+                          ingested_at=t0 + dt.timedelta(hours=30), price=600000.0)
+            for name in cols:
+                cols[name].append(values.get(name))
+        return pa.table(cols, schema=schema)
+
+    arrivals = os.path.join(scratch, "arrivals")
+    # Each file arrives after the previous one was processed; the watermark
+    # is kept in the checkpoint between runs.
+    for name, events in (("a.parquet", [(1, 0.5), (2, 1.5), (3, 10.5)]),
+                         ("b.parquet", [(4, 1.2), (5, 5.5), (5, 5.5)]),
+                         ("c.parquet", [(6, 20.5)])):
+        _arrive([(name, batch(events))], arrivals)
+        stream = stream_parquet(spark, arrivals, S.EVENTS_SCHEMA, max_files_per_trigger=1)
+        SJ.start_windowed_band_counts(stream, f"{scratch}/w", f"{scratch}/ckpt").awaitTermination()
+    got = {(r.window_start.hour, r.price_band): r.listings
+           for r in spark.read.parquet(f"{scratch}/w").collect()}
+    # Watermark after file a: 10.5 - 6 = 4.5 h, so event 4 (hour 1.2) is too
+    # late; event 5 (hour 5.5, delivered twice) counts once.  File c moves the
+    # watermark to 14.5 h and closes every window before it.
+    assert got == {(0, "within"): 1, (1, "within"): 1, (5, "within"): 1, (10, "within"): 1}
