@@ -15,7 +15,8 @@ DEFAULT_MAX_BROADCAST_ROWS = 50_000
 
 def join_small_side(big: DataFrame, small: DataFrame, on: str | Sequence[str] | Column,
                     how: str = "inner",
-                    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                    materialize: bool = True) -> DataFrame:
     """Joins ``big`` with ``small``, broadcasting ``small`` only when it is
     proven small.
 
@@ -23,10 +24,12 @@ def join_small_side(big: DataFrame, small: DataFrame, on: str | Sequence[str] |
     folder (nothing stays cached in executor memory) and counted with a
     limit.  Within the bound it is broadcast and ``big`` is joined where it
     lies, without a shuffle; beyond it the join is an ordinary shuffle join,
-    where adaptive execution still splits skewed keys.
+    where adaptive execution still splits skewed keys.  Pass
+    ``materialize=False`` when ``small`` is already stored or checkpointed.
     """
-    ensure_spark_checkpoint_dir(small.sparkSession)
-    small = small.checkpoint(eager=True)
+    if materialize:
+        ensure_spark_checkpoint_dir(small.sparkSession)
+        small = small.checkpoint(eager=True)
     rows = small.limit(max_rows + 1).count()
     side = F.broadcast(small) if rows <= max_rows else small
     return big.join(side, on=on, how=how)

@@ -11,11 +11,11 @@ from imobi.sources.sinks import TableWriter
 
 def load_exports(lines: DataFrame, writer: TableWriter | None = None) -> DataFrame:
     """Typed rows of the export files; rejects go to a quarantine table."""
-    rows = X.load_export_rows(lines)
     if writer is None:
-        return rows
-    writer.write("export_rejects", X.export_rejects(lines))
-    return writer.write("export_rows", rows)
+        return X.load_export_rows(lines)
+    headers = X.materialized_headers(lines)
+    writer.write("export_rejects", X.export_rejects(lines, headers))
+    return writer.write("export_rows", X.load_export_rows(lines, headers))
 
 
 def large_expensive_by_city(lines: DataFrame, writer: TableWriter | None = None) -> DataFrame:

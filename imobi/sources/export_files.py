@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from imobi import schema as S
 from imobi.operators.joins import join_small_side
+from imobi.session import ensure_spark_checkpoint_dir
 
 BOM = "\ufeff"
 # Stand-in for a comma inside quotes while a line is split on real commas;
@@ -54,20 +55,32 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def split_csv_line(line: Column) -> Column:
-    """The fields of one CSV line, unquoted, as an array of strings."""
+def split_raw(line: Column) -> Column:
+    """A CSV line cut at its separators: the commas outside quotes.  Quotes
+    are still in place and commas inside quotes are held by a stand-in, so
+    the array's size is the line's field count."""
     pieces = F.split(line, '"', -1)
     protected = F.transform(
         pieces,
         lambda p, i: F.when(i % 2 == 1, F.replace(p, F.lit(","), F.lit(_PROTECTED_COMMA)))
         .otherwise(p))
-    raw = F.split(F.array_join(protected, '"'), ",", -1)
-    return F.transform(
-        raw, lambda f: _unquote(F.replace(f, F.lit(_PROTECTED_COMMA), F.lit(","))))
+    return F.split(F.array_join(protected, '"'), ",", -1)
+
+
+def unquote_fields(raw: Column) -> Column:
+    """Field values of a :func:`split_raw` array: commas restored, outer
+    quotes removed and doubled quotes undone."""
+    return F.transform(raw, lambda f: _unquote(F.replace(f, F.lit(_PROTECTED_COMMA), F.lit(","))))
+
+
+def split_csv_line(line: Column) -> Column:
+    """The fields of one CSV line, unquoted, as an array of strings."""
+    return unquote_fields(split_raw(line))
 
 
 def field_count(line: Column) -> Column:
-    """Commas outside double quotes, plus one."""
+    """Commas outside double quotes, plus one: the commas of the even-numbered
+    pieces between quote characters.  Cheaper than splitting the fields."""
     pieces = F.split(line, '"', -1)
     commas = F.transform(
         pieces,
@@ -99,27 +112,42 @@ def file_headers(lines: DataFrame) -> DataFrame:
                                             lambda h: ~F.array_contains(F.col("header"), h))))
 
 
+def materialized_headers(lines: DataFrame) -> DataFrame:
+    """:func:`file_headers`, computed once into the shared checkpoint folder
+    so that loading, rejecting and profiling the same lines reuse it."""
+    ensure_spark_checkpoint_dir(lines.sparkSession)
+    return file_headers(lines).checkpoint(eager=True)
+
+
+def _headers(lines: DataFrame, headers: DataFrame | None) -> tuple[DataFrame, bool]:
+    if headers is None:
+        return file_headers(lines), True
+    return headers, False
+
+
 def _data_lines(lines: DataFrame) -> DataFrame:
     return (lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
             .select("file_name", "line_no", "line"))
 
 
-def _bound_lines(lines: DataFrame) -> DataFrame:
+def _bound_lines(lines: DataFrame, headers: DataFrame | None) -> DataFrame:
     """Non-empty data lines of files that have every required header, with
-    their header and field counts."""
-    headers = file_headers(lines).where(F.size("missing") == 0).drop("missing")
-    return (join_small_side(_data_lines(lines), headers, on="file_name")
+    their header and both field counts."""
+    headers, fresh = _headers(lines, headers)
+    complete = headers.where(F.size("missing") == 0).drop("missing")
+    return (join_small_side(_data_lines(lines), complete, on="file_name", materialize=fresh)
             .withColumn("found", field_count(F.col("line")))
             .withColumn("expected", F.size("header")))
 
 
-def load_export_rows(lines: DataFrame) -> DataFrame:
+def load_export_rows(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Typed listing rows of the export files.
 
     Files lacking a required header give no rows, nor do empty lines or lines
     whose field count differs from the header's.  Repeated lines are kept.
+    ``headers`` may pass :func:`materialized_headers` of the same lines.
     """
-    bound = _bound_lines(lines).where(F.col("found") == F.col("expected"))
+    bound = _bound_lines(lines, headers).where(F.col("found") == F.col("expected"))
     fields = bound.withColumn("fields", split_csv_line(F.col("line")))
     typed = [
         parse_typed(F.element_at(F.col("fields"),
@@ -131,18 +159,19 @@ def load_export_rows(lines: DataFrame) -> DataFrame:
     return out.select("file_name", "line_no", *S.EXPORT_ROW_COLUMNS)
 
 
-def export_rejects(lines: DataFrame) -> DataFrame:
+def export_rejects(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """What the load rejects, one row per rejection, with the reason.
 
     A file lacking required headers gives one row at line 1 naming them,
     joined by '|'; in other files each non-empty data line with a wrong field
     count gives one row whose detail is the count found.
     """
-    files = (file_headers(lines).where(F.size("missing") > 0)
+    all_headers, _ = _headers(lines, headers)
+    files = (all_headers.where(F.size("missing") > 0)
              .select("file_name", F.lit(1).alias("line_no"),
                      F.lit(MISSING_COLUMNS).alias("reason"),
                      F.array_join("missing", "|").alias("detail")))
-    bad_lines = (_bound_lines(lines).where(F.col("found") != F.col("expected"))
+    bad_lines = (_bound_lines(lines, headers).where(F.col("found") != F.col("expected"))
                  .select("file_name", "line_no", F.lit(FIELD_COUNT).alias("reason"),
                          F.col("found").cast("string").alias("detail")))
     return files.unionByName(bad_lines)
@@ -158,7 +187,7 @@ def _value_kind() -> Column:
             .otherwise(F.lit(4)))
 
 
-def export_schema_report(lines: DataFrame) -> DataFrame:
+def export_schema_report(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Per file and header field, the type its values would be read as.
 
     Looks at the field on every data line whose field count matches the
@@ -167,10 +196,10 @@ def export_schema_report(lines: DataFrame) -> DataFrame:
     'string'; a column without values is 'string'.  The widest kind per
     column is one aggregate, combined map-side.
     """
-    headers = file_headers(lines)
+    headers, fresh = _headers(lines, headers)
     header_fields = headers.select("file_name", F.posexplode("header").alias("pos", "column_name"))
     lines_ok = (join_small_side(_data_lines(lines), headers.select("file_name", "header"),
-                                "file_name")
+                                "file_name", materialize=fresh)
                 .where(field_count(F.col("line")) == F.size("header"))
                 .select("file_name", F.posexplode(split_csv_line(F.col("line")))
                         .alias("pos", "value"))

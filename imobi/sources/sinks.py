@@ -52,6 +52,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a folder."""
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_committed(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     """``(batch, path)`` of the committed snapshots below ``root``."""
     fs, hroot = _hadoop_fs(spark, root)

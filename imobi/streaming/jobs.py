@@ -195,8 +195,9 @@ def start_export_files_load(lines: DataFrame, rows_dir: str, rejects_dir: str,
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            rejects_table.append(batch_id, X.export_rejects(batch))
-            rows_table.append(batch_id, X.load_export_rows(batch))
+            headers = X.materialized_headers(batch)
+            rejects_table.append(batch_id, X.export_rejects(batch, headers))
+            rows_table.append(batch_id, X.load_export_rows(batch, headers))
         finally:
             batch.unpersist()
 

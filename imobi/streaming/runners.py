@@ -1,7 +1,7 @@
 """Streaming jobs run over the tables stored in a data folder.
 
-Each function streams one stored table from its folder (the file source
-picks up every Parquet file of that table, whole), runs the job until the
+Each function streams one stored table (a single Parquet file, or a folder
+of Parquet files into which new files arrive), runs the job until the
 available input is processed, and returns the job's output table.  Outputs
 and checkpoints go to a fresh run folder below the session's checkpoint
 folder, so a job can be stopped and resumed from there.
@@ -13,14 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from imobi import schema as S
 from imobi.session import new_run_dir
-from imobi.sources.sinks import AppendTable, SnapshotTable
-from imobi.sources.tables import LISTING_EVENTS, LISTING_FILES
+from imobi.sources.sinks import AppendTable, SnapshotTable, is_folder
+from imobi.sources.tables import LISTING_EVENTS, LISTING_FILES, table_path
 from imobi.streaming import jobs as SJ
 from imobi.streaming.sources import stream_parquet
 
 
+def _table_stream(spark: SparkSession, data_dir: str, table: str, schema) -> DataFrame:
+    """Streams a stored table: a folder of Parquet files, or a single file
+    next to the other tables."""
+    path = table_path(data_dir, table)
+    if is_folder(spark, path):
+        return stream_parquet(spark, path, schema)
+    return stream_parquet(spark, data_dir, schema, f"{table}.parquet")
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_parquet(spark, data_dir, S.EVENTS_SCHEMA, f"{LISTING_EVENTS}.parquet")
+    return _table_stream(spark, data_dir, LISTING_EVENTS, S.EVENTS_SCHEMA)
 
 
 def stream_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +71,7 @@ def stream_windowed_band_counts_watermark(spark: SparkSession, data_dir: str) ->
 
 def stream_export_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_export_files_load")
-    lines = stream_parquet(spark, data_dir, S.EXPORT_LINES_SCHEMA, f"{LISTING_FILES}.parquet")
+    lines = _table_stream(spark, data_dir, LISTING_FILES, S.EXPORT_LINES_SCHEMA)
     SJ.start_export_files_load(lines, f"{run}/rows", f"{run}/rejects",
                                f"{run}/checkpoint").awaitTermination()
     return AppendTable(spark, f"{run}/rows").read(SJ.EXPORT_ROWS_SCHEMA)
