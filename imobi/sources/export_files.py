@@ -73,20 +73,34 @@ def unquote_fields(raw: Column) -> Column:
     return F.transform(raw, lambda f: _unquote(F.replace(f, F.lit(_PROTECTED_COMMA), F.lit(","))))
 
 
+def _has_quote(line: Column) -> Column:
+    return F.instr(line, '"') > 0
+
+
 def split_csv_line(line: Column) -> Column:
-    """The fields of one CSV line, unquoted, as an array of strings."""
-    return unquote_fields(split_raw(line))
+    """The fields of one CSV line, unquoted, as an array of strings.
+
+    Most lines hold no quote character; they are split on commas directly and
+    only quoted lines take the quote-aware path.
+    """
+    return F.when(_has_quote(line), unquote_fields(split_raw(line))).otherwise(
+        F.split(line, ",", -1))
 
 
 def field_count(line: Column) -> Column:
-    """Commas outside double quotes, plus one: the commas of the even-numbered
-    pieces between quote characters.  Cheaper than splitting the fields."""
+    """Commas outside double quotes, plus one.
+
+    For a quoted line these are the commas of the even-numbered pieces
+    between quote characters; a line without quotes just counts its commas.
+    """
     pieces = F.split(line, '"', -1)
     commas = F.transform(
         pieces,
         lambda p, i: F.when(i % 2 == 0, F.length(p) - F.length(F.replace(p, F.lit(","), F.lit(""))))
         .otherwise(F.lit(0)))
-    return F.aggregate(commas, F.lit(0), lambda acc, x: acc + x) + 1
+    quoted = F.aggregate(commas, F.lit(0), lambda acc, x: acc + x) + 1
+    plain = F.length(line) - F.length(F.replace(line, F.lit(","), F.lit(""))) + 1
+    return F.when(_has_quote(line), quoted).otherwise(plain)
 
 
 def parse_typed(value: Column, data_type: str, exponent: bool = False) -> Column:
