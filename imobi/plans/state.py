@@ -27,8 +27,11 @@ def upsert_into(spark: SparkSession, table_dir: str, listings: DataFrame,
     table = SnapshotTable(spark, table_dir)
     stored = table.read()
     if stored is None:
-        stored = C.fold(C.event_structs(C.base_events(listings)))
-    merged = C.merge_fold(stored, events)
+        # First merge: the listings' base rows and the events in one fold.
+        merged = C.fold(C.event_structs(C.base_events(listings))
+                        .unionByName(C.event_structs(C.event_columns(events))))
+    else:
+        merged = C.merge_fold(stored, events)
     last = table.latest_batch()
     table.commit(0 if last is None else last + 1,
                  merged.select(*C.state_columns(), *C.FOLD_COLUMNS), key="listing_id")
