@@ -191,3 +191,13 @@ def active_by_city(events: DataFrame) -> DataFrame:
         F.sum((~active).cast("long")).alias("delisted_listings"),
         F.bround(F.avg(F.when(active, F.col("price"))), 2).alias("mean_active_price"),
     )
+
+
+def market_time_by_city(events: DataFrame) -> DataFrame:
+    """Per city of the listing event that opened each spell: completed
+    spells, their mean and longest days on the market (mean rounded)."""
+    return market_spells(events).groupBy("city").agg(
+        F.count(F.lit(1)).alias("spells"),
+        F.bround(F.avg("days_on_market"), 2).alias("mean_days"),
+        F.max("days_on_market").alias("max_days"),
+    )

@@ -204,6 +204,17 @@ def monthly_price_by_city(listings: DataFrame) -> DataFrame:
                  round_half_even(F.avg("price"), 2).alias("mean_price")))
 
 
+def monthly_price_per_m2_by_city(listings: DataFrame) -> DataFrame:
+    """Per city and UTC month of listed_at: rows with a price and a positive
+    area, and their rounded mean price per square metre."""
+    rows = listings.where(F.col("price").isNotNull() & (F.col("area_m2") > 0))
+    return (rows.withColumn("month", utc_month_label("listed_at"))
+            .groupBy("city", "month")
+            .agg(F.count(F.lit(1)).alias("priced_listings"),
+                 round_half_even(F.avg(F.col("price") / F.col("area_m2")), 2)
+                 .alias("mean_price_m2")))
+
+
 def priciest_district_per_city(listings: DataFrame) -> DataFrame:
     """Per city, the district with the highest rounded mean price and the
     number of priced districts.

@@ -149,6 +149,12 @@ def monthly_price_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.monthly_price_by_city(read_listings(spark, data_dir))
 
 
+def monthly_price_per_m2_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and UTC month: priced rows with an area and their rounded mean
+    price per square metre."""
+    return R.monthly_price_per_m2_by_city(read_listings(spark, data_dir))
+
+
 def priciest_district_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, the district with the highest rounded mean price and the number of
     priced districts."""
@@ -365,6 +371,11 @@ def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.market_spells(read_listing_events(spark, data_dir))
 
 
+def time_on_market_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed spells on the market per city, with mean and longest days."""
+    return C.market_time_by_city(read_listing_events(spark, data_dir))
+
+
 def price_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing with at least one price change: the number of distinct price_changed
     events, the first and the latest price of its price events in (event_time,
