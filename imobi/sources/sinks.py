@@ -14,7 +14,8 @@ import re
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 class TableWriter:
@@ -137,3 +138,68 @@ class AppendTable:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+class KeyedTable:
+    """A table of one row per key, kept current by batches of changed rows.
+
+    ``upsert(batch, rows)`` appends only the rows of the keys the batch
+    changed, in a folder of their own, so the cost of a batch follows the
+    size of the change, not of the table.  Every ``compact_every`` change
+    batches the table is compacted: the newest row of every key is written
+    once as a full base snapshot, so a reader never combines more than that
+    many change folders with the base.  ``read()`` returns the newest row of
+    every key: the change rows of the latest batch win over older change rows
+    and over the base.
+
+    Each batch must hold at most one row per key (as a streaming aggregation
+    in update mode emits); a key then has at most ``compact_every`` change
+    rows to choose from, however hot it is.
+    """
+
+    BATCH = "_batch"
+
+    def __init__(self, spark: SparkSession, root: str, key: str, compact_every: int = 20):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.compact_every = compact_every
+        self.base = SnapshotTable(spark, f"{self.root}/base")
+        self.changes = AppendTable(spark, f"{self.root}/changes")
+
+    def _pending(self) -> tuple[tuple[int, str] | None, list[tuple[int, str]]]:
+        """The latest base snapshot and the change batches after it."""
+        done = self.base.committed()
+        base = done[-1] if done else None
+        after = -1 if base is None else base[0]
+        return base, [(b, p) for b, p in self.changes.committed() if b > after]
+
+    def upsert(self, batch: int, rows: DataFrame) -> None:
+        """Records the changed rows of ``batch``; a batch already recorded is
+        skipped, so a replayed micro-batch changes nothing."""
+        self.changes.append(batch, rows.withColumn(self.BATCH, F.lit(batch).cast("long")))
+        base, pending = self._pending()
+        if len(pending) >= self.compact_every:
+            self.base.commit(pending[-1][0], self._combine(base, pending), key=self.key)
+
+    def _combine(self, base: tuple[int, str] | None,
+                 pending: list[tuple[int, str]]) -> DataFrame | None:
+        if not pending:
+            return None if base is None else self.spark.read.parquet(base[1])
+        changed = self.spark.read.parquet(*[p for _, p in pending])
+        newest = Window.partitionBy(self.key).orderBy(F.col(self.BATCH).desc())
+        latest = (changed.withColumn("_newest", F.row_number().over(newest))
+                  .where(F.col("_newest") == 1).drop("_newest", self.BATCH))
+        if base is None:
+            return latest
+        kept = self.spark.read.parquet(base[1]).join(
+            latest.select(self.key), self.key, "left_anti")
+        return kept.unionByName(latest)
+
+    def read(self, schema: str | None = None) -> DataFrame | None:
+        """The newest row of every key; with ``schema``, an empty table of
+        that schema when nothing is recorded yet."""
+        df = self._combine(*self._pending())
+        if df is None and schema is not None:
+            return self.spark.createDataFrame([], schema)
+        return df

@@ -23,7 +23,7 @@ from imobi import schema as S
 from imobi.functions.expressions import price_band, utc_date
 from imobi.operators.changes import event_structs, state_aggregates, state_columns
 from imobi.sources import export_files as X
-from imobi.sources.sinks import AppendTable, SnapshotTable
+from imobi.sources.sinks import AppendTable, KeyedTable, SnapshotTable
 
 DEDUPE_DELAY = "1 day"
 
@@ -49,32 +49,22 @@ def distinct_events(events: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
 
 def start_current_listings(events: DataFrame, table_dir: str, checkpoint_dir: str,
                            available_now: bool = True,
-                           interval: str | None = None) -> StreamingQuery:
+                           interval: str | None = None,
+                           compact_every: int = 20) -> StreamingQuery:
     """Keeps a current-state table of listings up to date from the feed.
 
     A streaming aggregation holds, per listing, the maxima that define its
     state (see :mod:`imobi.operators.changes`); a late event older than the
     stored state cannot win a maximum, so it never overwrites newer values.
-    Each micro-batch emits the listings it changed, which replace their rows
-    in a new snapshot of the state table.
+    Each micro-batch emits only the listings it changed, one row each, and
+    appends them to a :class:`~imobi.sources.sinks.KeyedTable`: a batch
+    writes its change, not the whole table, and the table is compacted every
+    ``compact_every`` batches.
     """
-    spark = events.sparkSession
-    table = SnapshotTable(spark, table_dir)
+    table = KeyedTable(events.sparkSession, table_dir, "listing_id", compact_every)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
-            return
-        updates = batch.select(*state_columns()).persist()
-        try:
-            old = table.read()
-            if old is None:
-                new = updates
-            else:
-                new = (old.join(updates.select("listing_id"), "listing_id", "left_anti")
-                       .unionByName(updates))
-            table.commit(batch_id, new, key="listing_id")
-        finally:
-            updates.unpersist()
+        table.upsert(batch_id, batch.select(*state_columns()))
 
     agg = event_structs(events).groupBy("listing_id").agg(*state_aggregates())
     writer = (agg.writeStream.outputMode("update").foreachBatch(upsert)

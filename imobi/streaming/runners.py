@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from imobi import schema as S
 from imobi.session import new_run_dir
-from imobi.sources.sinks import AppendTable, SnapshotTable, is_folder
+from imobi.sources.sinks import AppendTable, KeyedTable, SnapshotTable, is_folder
 from imobi.sources.tables import LISTING_EVENTS, LISTING_FILES, table_path
 from imobi.streaming import jobs as SJ
 from imobi.streaming.sources import stream_parquet
@@ -36,7 +36,7 @@ def stream_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_current_listings")
     SJ.start_current_listings(_events(spark, data_dir), f"{run}/state",
                               f"{run}/checkpoint").awaitTermination()
-    return (SnapshotTable(spark, f"{run}/state").read(SJ.STATE_SCHEMA)
+    return (KeyedTable(spark, f"{run}/state", "listing_id").read(SJ.STATE_SCHEMA)
             .select("listing_id", "status", "price", "updated_at"))
 
 

@@ -17,7 +17,7 @@ from imobi import schema as S
 from imobi.operators import changes as C
 from imobi.plans import reports as R
 from imobi.sources import export_files as X
-from imobi.sources.sinks import AppendTable, SnapshotTable
+from imobi.sources.sinks import AppendTable, KeyedTable, SnapshotTable
 from imobi.sources.tables import read_listing_events, read_listing_files
 from imobi.streaming import jobs as SJ
 from imobi.streaming.sources import stream_parquet
@@ -56,10 +56,12 @@ def events_path():
     return os.path.join(data_root(), "sf0.01", "listing_events.parquet")
 
 
-def test_current_listings_stream(spark, scratch, events_path):
+@pytest.mark.parametrize("compact_every", [1, 3, 20])
+def test_current_listings_stream(spark, scratch, events_path, compact_every):
     _run_in_arrival_order(spark, scratch, events_path,
-               lambda s: SJ.start_current_listings(s, f"{scratch}/state", f"{scratch}/ckpt"))
-    got = SnapshotTable(spark, f"{scratch}/state").read()
+               lambda s: SJ.start_current_listings(s, f"{scratch}/state", f"{scratch}/ckpt",
+                                                   compact_every=compact_every))
+    got = KeyedTable(spark, f"{scratch}/state", "listing_id").read()
     events = read_listing_events(spark, os.path.dirname(events_path))
     want = C.current_state(events)
     assert sorted(map(tuple, got.select(*C.STATE_COLUMNS).collect())) == \
