@@ -24,7 +24,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="imobi-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="imobi-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
