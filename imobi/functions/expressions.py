@@ -113,3 +113,11 @@ def utc_month_label(ts: ColumnOrName) -> Column:
     """UTC year and month of a timestamp as 'YYYY-MM'."""
     d = utc_date(ts)
     return F.format_string("%04d-%02d", F.year(d), F.month(d))
+
+
+def utc_week_start(ts: ColumnOrName) -> Column:
+    """Monday of the UTC calendar week of a timestamp (weeks run Monday to
+    Sunday).  ``dayofweek`` counts Sunday as 1, so Monday is 0 days back and
+    Sunday 6."""
+    d = utc_date(ts)
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)

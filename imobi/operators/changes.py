@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from imobi import schema as S
+from imobi.functions.expressions import utc_week_start
 from imobi.operators.dedupe import latest_per_key
 
 # event_id given to a listing's base row: lower than every real event id,
@@ -130,6 +131,17 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
+def weekly_new_listings(events: DataFrame) -> DataFrame:
+    """Per city and UTC week (starting Monday) of event time: distinct
+    ``listed`` events and the rounded mean of their prices.  A listing put
+    back on the market is counted again in the week it returns."""
+    listed = distinct_events(events.where(F.col("kind") == S.LISTED)
+                             .select("event_id", "event_time", "city", "price"))
+    return (listed.groupBy("city", utc_week_start("event_time").alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("new_listings"),
+                 F.bround(F.avg("price"), 2).alias("mean_price")))
+
+
 def delivery_lateness(events: DataFrame, late_after_hours: float = 1.0) -> DataFrame:
     """Per kind: distinct events, those delivered more than
     ``late_after_hours`` after they happened, and the largest delay in hours."""

@@ -27,6 +27,7 @@ from imobi.functions.expressions import (
     utc_month_label,
     utc_year,
 )
+from imobi.operators.joins import join_small_side
 from imobi.operators import aggregates as A
 from imobi.operators import ordering as O
 from imobi.operators.dedupe import duplicate_rows, latest_per_key
@@ -232,6 +233,46 @@ def priciest_district_per_city(listings: DataFrame) -> DataFrame:
             .select("city", "district", "mean_price", "districts"))
 
 
+def district_price_rank_by_city(listings: DataFrame) -> DataFrame:
+    """Every priced district of every city with its priced rows, its rounded
+    mean price and its rank in the city, 1 for the priciest; districts with
+    the same rounded mean share a rank (dense ranking).
+
+    The ranking window runs over one row per (city, district) after the
+    aggregation, so a city holding many listings adds no rows to it.
+    """
+    groups = (listings.where(F.col("price").isNotNull())
+              .groupBy("city", "district")
+              .agg(F.count(F.lit(1)).alias("listings"),
+                   round_half_even(F.avg("price"), 2).alias("mean_price")))
+    w = Window.partitionBy("city").orderBy(F.col("mean_price").desc())
+    return groups.select("city", "district", "listings", "mean_price",
+                         F.dense_rank().over(w).cast("int").alias("price_rank"))
+
+
+def underpriced_listings(listings: DataFrame, ratio: float = 0.5) -> DataFrame:
+    """Listing rows priced under ``ratio`` times the mean price of their city
+    and bedroom band: bargains, or prices typed with a digit missing.
+
+    The means form one row per (city, band).  They are joined back to the
+    rows (null city matching null city) through a broadcast only after a
+    bounded count proves them few, else through a shuffle join, so no
+    window ever gathers a whole city into one task.  Returns the row, its
+    group mean and its price as a share of that mean (4 decimals).
+    """
+    priced = listings.where(F.col("price").isNotNull()).select(
+        "listing_id", "city", "district", bedroom_band().alias("bedroom_band"), "price")
+    means = (priced.groupBy("city", "bedroom_band").agg(F.avg("price").alias("_mean"))
+             .select(F.col("city").alias("_city"), F.col("bedroom_band").alias("_band"), "_mean"))
+    same_group = (F.col("city").eqNullSafe(F.col("_city"))
+                  & (F.col("bedroom_band") == F.col("_band")))
+    return (join_small_side(priced, means, same_group)
+            .where(F.col("price") < F.lit(ratio) * F.col("_mean"))
+            .select("listing_id", "city", "district", "bedroom_band", "price",
+                    round_half_even("_mean", 2).alias("group_mean_price"),
+                    round_half_even(F.col("price") / F.col("_mean"), 4).alias("price_ratio")))
+
+
 def price_band_share_by_city(listings: DataFrame, low: float = S.MID_PRICE_LOW,
                              high: float = S.MID_PRICE_HIGH) -> DataFrame:
     """Per city, the share of priced listings in each price band."""

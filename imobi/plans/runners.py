@@ -155,6 +155,16 @@ def monthly_price_per_m2_by_city(spark: SparkSession, data_dir: str) -> DataFram
     return R.monthly_price_per_m2_by_city(read_listings(spark, data_dir))
 
 
+def district_price_rank_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every priced district per city with its rounded mean price and dense price rank."""
+    return R.district_price_rank_by_city(read_listings(spark, data_dir))
+
+
+def underpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing rows priced under half the mean of their city and bedroom band."""
+    return R.underpriced_listings(read_listings(spark, data_dir))
+
+
 def priciest_district_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, the district with the highest rounded mean price and the number of
     priced districts."""
@@ -384,6 +394,11 @@ def price_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.price_changes(read_listing_events(spark, data_dir))
 
 
+def weekly_new_listings_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and UTC week: distinct listed events and their rounded mean price."""
+    return C.weekly_new_listings(read_listing_events(spark, data_dir))
+
+
 def late_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kind: distinct events, those delivered more than ``late_after_hours`` after
     they happened, and the largest delay in hours."""
