@@ -19,6 +19,7 @@ partitions and a lost executor does not change them.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +34,27 @@ SUMMARY_SCHEMA = ("part int, first_listing bigint, last_listing bigint, "
 SPELL_SCHEMA = "listing_id bigint, listed_us bigint, delisted_us bigint, city string"
 
 
+# Event kinds as small integers, computed on the JVM side before the scan.
+_OTHER, _LISTED, _DELISTED = 0, 1, 2
+
+
+def _city(value) -> str | None:
+    return value if isinstance(value, str) else None
+
+
 class _SpellScanner:
     """Scan state over one partition's sorted events.
 
     The state of a listing is its open spell start: the first 'listed' event
-    since its last delisting.  ``feed`` consumes one Arrow batch and returns
-    the spells it completes; only the state of the current listing is kept.
+    since its last delisting.  ``feed`` consumes one Arrow batch with array
+    operations and returns the spells it completes; between batches only the
+    state of the current listing is kept.
+
+    Within a batch the rows fall into runs: a run starts at a listing's first
+    row or right after a delisting, and ends with the next delisting or the
+    listing's last row.  The spell closed by a delisting starts at the first
+    'listed' row of its run -- or, for the batch's first run, at the spell
+    still open from the previous batch or partition, which is earlier.
     """
 
     def __init__(self, carry: dict | None):
@@ -48,38 +64,82 @@ class _SpellScanner:
         self.has_delisted = False
         self.open = None
 
-    def feed(self, pdf: pd.DataFrame) -> list[tuple]:
+    def _entry_state(self, lid: int) -> tuple[dict | None, bool]:
+        """Open spell and delisting flag of ``lid`` as the batch starts."""
+        if lid == self.listing:
+            return self.open, self.has_delisted
+        if self.first_listing is None:
+            self.first_listing = lid
+            carry = self.carry
+            if carry is not None and carry["listing"] == lid:
+                return carry, False
+        return None, False
+
+    def feed(self, pdf: pd.DataFrame) -> pd.DataFrame:
         ids = pdf["listing_id"].to_numpy()
-        kinds = pdf["kind"].to_numpy()
+        kinds = pdf["k"].to_numpy()
         times = pdf["t_us"].to_numpy()
         eids = pdf["event_id"].to_numpy()
-        cities = pdf["city"].to_numpy()
-        spells = []
-        for i in range(len(pdf)):
-            lid = int(ids[i])
-            if lid != self.listing:
-                if self.first_listing is None:
-                    self.first_listing = lid
-                    carry = self.carry
-                    self.open = carry if carry is not None and carry["listing"] == lid else None
-                else:
-                    self.open = None
-                self.listing = lid
-                self.has_delisted = False
-            kind = kinds[i]
-            if kind == S.LISTED:
-                if self.open is None:
-                    city = cities[i]
-                    self.open = {"listing": lid, "us": int(times[i]), "id": int(eids[i]),
-                                 "city": city if isinstance(city, str) else None}
-            elif kind == S.DELISTED:
-                self.has_delisted = True
-                if self.open is not None:
-                    spells.append((lid, self.open["us"], int(times[i]), self.open["city"]))
-                self.open = None
+        cities = pdf["city"].to_numpy(dtype=object)
+        n = len(ids)
+        open0, delisted0 = self._entry_state(int(ids[0]))
+
+        is_del = kinds == _DELISTED
+        new_listing = np.ones(n, dtype=bool)
+        new_listing[1:] = ids[1:] != ids[:-1]
+        run_start = new_listing.copy()
+        run_start[1:] |= is_del[:-1]
+        run = np.cumsum(run_start) - 1
+
+        # First 'listed' row of every run (-1 where a run has none); runs are
+        # ascending, so a run's first listed row is where the run number changes.
+        first_listed = np.full(int(run[-1]) + 1, -1, dtype=np.int64)
+        listed = np.flatnonzero(kinds == _LISTED)
+        if len(listed):
+            runs_of = run[listed]
+            head = np.ones(len(listed), dtype=bool)
+            head[1:] = runs_of[1:] != runs_of[:-1]
+            first_listed[runs_of[head]] = listed[head]
+
+        closing = np.flatnonzero(is_del)
+        start = first_listed[run[closing]]
+        carried = (run[closing] == 0) & (open0 is not None)
+        keep = carried | (start >= 0)
+        closing, start, carried = closing[keep], start[keep], carried[keep]
+        at = np.maximum(start, 0)
+        listed_us = times[at].copy()
+        city = cities[at].copy()
+        if carried.any():
+            listed_us[carried] = open0["us"]
+            city[carried] = open0["city"]
+        spells = pd.DataFrame({"listing_id": ids[closing], "listed_us": listed_us,
+                               "delisted_us": times[closing], "city": city})
+
+        last = n - 1
+        last_run = int(run[last])
+        self.listing = int(ids[last])
+        if is_del[last]:
+            self.open = None
+        elif last_run == 0 and open0 is not None:
+            self.open = open0
+        elif first_listed[last_run] >= 0:
+            j = int(first_listed[last_run])
+            self.open = {"listing": self.listing, "us": int(times[j]), "id": int(eids[j]),
+                         "city": _city(cities[j])}
+        else:
+            self.open = None
+        last_listing_start = int(np.flatnonzero(new_listing)[-1])
+        self.has_delisted = bool(is_del[last_listing_start:].any()) or (
+            last_listing_start == 0 and delisted0)
         return spells
 
 
+def _kind_code():
+    k = F.col("kind")
+    return (F.when(k == S.LISTED, F.lit(_LISTED)).when(k == S.DELISTED, F.lit(_DELISTED))
+            .otherwise(F.lit(_OTHER)).cast("byte"))
+
+
 def _ordered(events: DataFrame) -> DataFrame:
     spark = events.sparkSession
     ensure_spark_checkpoint_dir(spark)
@@ -88,7 +148,7 @@ def _ordered(events: DataFrame) -> DataFrame:
     ordered = (events.select("listing_id", "event_time", "event_id", "kind", "city")
                .repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                .select("listing_id", F.unix_micros("event_time").alias("t_us"),
-                       "event_id", "kind", "city"))
+                       "event_id", _kind_code().alias("k"), "city"))
     return ordered.checkpoint(eager=True)
 
 
@@ -144,8 +204,8 @@ def market_spells_scan(events: DataFrame) -> DataFrame:
             if scanner is None:
                 scanner = _SpellScanner(carries.get(int(pdf["_part"].iloc[0])))
             spells = scanner.feed(pdf)
-            if spells:
-                yield pd.DataFrame(spells, columns=["listing_id", "listed_us", "delisted_us", "city"])
+            if len(spells):
+                yield spells
 
     spells = with_part.mapInPandas(emit, SPELL_SCHEMA)
     return spells.select(

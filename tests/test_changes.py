@@ -138,3 +138,25 @@ def test_spells_of_a_hot_listing_span_partitions(spark):
     assert len(got) == len(want) and len(got) > 100
     for g, w in zip(got, want):
         assert g[:3] == w[:3] and g[3] == pytest.approx(w[3]) and g[4] == w[4]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_spells_across_small_arrow_batches(spark, folder):
+    """Tiny Arrow batches put batch boundaries inside runs and open spells;
+    the scan must carry its state across them and still match the replay."""
+    import os
+
+    from conftest import data_root
+
+    events = read_listing_events(spark, os.path.join(data_root(), folder))
+    want = sorted(spells([r.asDict() for r in events.collect()]))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        got = sorted(tuple(r) for r in C.market_spells(events).collect())
+    finally:
+        spark.conf.set(key, before)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:3] == w[:3] and g[3] == pytest.approx(w[3]) and g[4] == w[4]
