@@ -348,7 +348,7 @@ def price_by_bedroom_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ten jobs on one read of listings; one row count per job."""
+    """All ten jobs over one snapshot of the listings; one row count per job."""
     return J.run_all(read_listings(spark, data_dir), _writer(spark, "run_all_reports"))
 
 
