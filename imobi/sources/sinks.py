@@ -187,9 +187,13 @@ class KeyedTable:
         if not pending:
             return None if base is None else self.spark.read.parquet(base[1])
         changed = self.spark.read.parquet(*[p for _, p in pending])
-        newest = Window.partitionBy(self.key).orderBy(F.col(self.BATCH).desc())
-        latest = (changed.withColumn("_newest", F.row_number().over(newest))
-                  .where(F.col("_newest") == 1).drop("_newest", self.BATCH))
+        if len(pending) == 1:
+            # One batch holds at most one row per key: nothing to choose.
+            latest = changed.drop(self.BATCH)
+        else:
+            newest = Window.partitionBy(self.key).orderBy(F.col(self.BATCH).desc())
+            latest = (changed.withColumn("_newest", F.row_number().over(newest))
+                      .where(F.col("_newest") == 1).drop("_newest", self.BATCH))
         if base is None:
             return latest
         kept = self.spark.read.parquet(base[1]).join(
