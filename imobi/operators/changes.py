@@ -106,6 +106,24 @@ def event_columns(events: DataFrame) -> DataFrame:
                          *S.EVENT_ATTRIBUTES)
 
 
+def fold_onto_base(listings: DataFrame, events: DataFrame) -> DataFrame:
+    """Fold columns of the listings' base events merged with the feed's, one
+    row per listing in either.
+
+    Both sides are reduced to one row per listing first -- the listings by
+    their latest row, the feed by its fold -- and are then hash-partitioned
+    on ``listing_id`` already, so the full outer join that pairs them needs
+    no further shuffle.  The larger of the two values of every fold column
+    wins (``greatest`` skips a missing side), which equals folding all the
+    events at once.
+    """
+    base = event_structs(base_events(listings)).alias("b")
+    feed = fold(event_structs(event_columns(events))).alias("f")
+    return base.join(feed, "listing_id", "full_outer").select(
+        "listing_id", *[F.greatest(F.col(f"b.{c}"), F.col(f"f.{c}")).alias(c)
+                        for c in FOLD_COLUMNS])
+
+
 def upsert_state(listings: DataFrame, events: DataFrame) -> DataFrame:
     """Listings merged with the change feed: one row per listing in either.
 
@@ -113,7 +131,7 @@ def upsert_state(listings: DataFrame, events: DataFrame) -> DataFrame:
     applied on top.  Since the fold is a maximum, applying the same events a
     second time leaves the state unchanged.
     """
-    return current_state(base_events(listings).unionByName(event_columns(events)))
+    return fold_onto_base(listings, events).select(*state_columns())
 
 
 def merge_fold(stored: DataFrame | None, events: DataFrame) -> DataFrame:

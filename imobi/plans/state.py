@@ -27,9 +27,8 @@ def upsert_into(spark: SparkSession, table_dir: str, listings: DataFrame,
     table = SnapshotTable(spark, table_dir)
     stored = table.read()
     if stored is None:
-        # First merge: the listings' base rows and the events in one fold.
-        merged = C.fold(C.event_structs(C.base_events(listings))
-                        .unionByName(C.event_structs(C.event_columns(events))))
+        # First merge: the listings' base rows with the folded events.
+        merged = C.fold_onto_base(listings, events)
     else:
         merged = C.merge_fold(stored, events)
     last = table.latest_batch()
