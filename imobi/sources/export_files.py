@@ -144,11 +144,19 @@ def _data_lines(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "line"))
 
 
+def _position_column(header: str) -> str:
+    return "_at_" + S.HEADER_TO_COLUMN[header]
+
+
 def _bound_lines(lines: DataFrame, headers: DataFrame | None) -> DataFrame:
     """Non-empty data lines of files that have every required header, with
-    their header and both field counts."""
+    their header, both field counts and the position of every required
+    column in the file (looked up once per file, on the small side)."""
     headers, fresh = _headers(lines, headers)
-    complete = headers.where(F.size("missing") == 0).drop("missing")
+    complete = headers.where(F.size("missing") == 0).select(
+        "file_name", "header",
+        *[F.array_position("header", F.lit(h)).cast("int").alias(_position_column(h))
+          for h in REQUIRED_HEADERS])
     return (join_small_side(_data_lines(lines), complete, on="file_name", materialize=fresh)
             .withColumn("found", field_count(F.col("line")))
             .withColumn("expected", F.size("header")))
@@ -164,8 +172,7 @@ def load_export_rows(lines: DataFrame, headers: DataFrame | None = None) -> Data
     bound = _bound_lines(lines, headers).where(F.col("found") == F.col("expected"))
     fields = bound.withColumn("fields", split_csv_line(F.col("line")))
     typed = [
-        parse_typed(F.element_at(F.col("fields"),
-                                 F.array_position(F.col("header"), F.lit(header)).cast("int")),
+        parse_typed(F.element_at(F.col("fields"), F.col(_position_column(header))),
                     data_type).alias(name)
         for header, name, data_type in S.EXPORT_HEADERS
     ]
