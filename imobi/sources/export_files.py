@@ -198,13 +198,17 @@ def export_rejects(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     return files.unionByName(bad_lines)
 
 
-def _value_kind() -> Column:
-    """Narrowest type of one non-empty field: 1 int, 2 bigint, 3 double,
-    4 string."""
-    v = F.col("value")
-    return (F.when(v.rlike(INT_PATTERN) & v.try_cast("int").isNotNull(), F.lit(1))
-            .when(v.rlike(INT_PATTERN) & v.try_cast("bigint").isNotNull(), F.lit(2))
-            .when(v.rlike(DECIMAL_PATTERN), F.lit(3))
+def _value_kind(v: Column) -> Column:
+    """Narrowest type of one field: 1 int, 2 bigint, 3 double, 4 string;
+    null for an empty or missing field.  One pattern match per field: a
+    decimal number without a point is an integer, and its range decides
+    between int and bigint."""
+    decimal = v.rlike(DECIMAL_PATTERN)
+    integer = decimal & ~v.contains(".")
+    return (F.when(v.isNull() | (v == ""), F.lit(None).cast("int"))
+            .when(integer & v.try_cast("int").isNotNull(), F.lit(1))
+            .when(integer & v.try_cast("bigint").isNotNull(), F.lit(2))
+            .when(decimal, F.lit(3))
             .otherwise(F.lit(4)))
 
 
@@ -214,21 +218,31 @@ def export_schema_report(lines: DataFrame, headers: DataFrame | None = None) ->
     Looks at the field on every data line whose field count matches the
     header, ignoring empty values: 'int' if all fit 32-bit integers, 'bigint'
     if all fit 64-bit integers, 'double' if all are decimal numbers, else
-    'string'; a column without values is 'string'.  The widest kind per
-    column is one aggregate, combined map-side.
+    'string'; a column without values is 'string'.
+
+    Each line yields the kind of every field position up to the widest
+    header, as columns rather than exploded rows, and the widest kind per
+    file and position is one aggregate combined on every map task; the
+    header fields are matched to it on the small per-file side.
     """
-    headers, fresh = _headers(lines, headers)
+    if headers is None:
+        headers = materialized_headers(lines)
+    width = headers.agg(F.max(F.size("header"))).first()[0] or 0
     header_fields = headers.select("file_name", F.posexplode("header").alias("pos", "column_name"))
-    lines_ok = (join_small_side(_data_lines(lines), headers.select("file_name", "header"),
-                                "file_name", materialize=fresh)
-                .where(field_count(F.col("line")) == F.size("header"))
-                .select("file_name", F.posexplode(split_csv_line(F.col("line")))
-                        .alias("pos", "value"))
-                .where(F.col("value") != ""))
-    kinds = (lines_ok.withColumn("kind", _value_kind())
-             .groupBy("file_name", "pos").agg(F.max("kind").alias("kind")))
     names = F.when(F.col("kind") == 1, "int").when(F.col("kind") == 2, "bigint") \
         .when(F.col("kind") == 3, "double").otherwise("string")
-    return (header_fields.join(kinds, ["file_name", "pos"], "left")
-            .select("file_name", (F.col("pos") + 1).cast("int").alias("position"),
-                    "column_name", names.alias("data_type")))
+    if width == 0:
+        return header_fields.select("file_name", (F.col("pos") + 1).cast("int").alias("position"),
+                                    "column_name", F.lit("string").alias("data_type"))
+    fields = (join_small_side(_data_lines(lines), headers.select("file_name", "header"),
+                              "file_name", materialize=False)
+              .where(field_count(F.col("line")) == F.size("header"))
+              .select("file_name", split_csv_line(F.col("line")).alias("fields")))
+    kinds = (fields.groupBy("file_name")
+             .agg(*[F.max(_value_kind(F.try_element_at("fields", F.lit(i)))).alias(f"_k{i}")
+                    for i in range(1, width + 1)])
+             .select("file_name", F.array(*[f"_k{i}" for i in range(1, width + 1)]).alias("kinds")))
+    return (header_fields.join(kinds, "file_name", "left")
+            .select("file_name", (F.col("pos") + 1).cast("int").alias("position"), "column_name",
+                    F.element_at("kinds", F.col("pos") + 1).alias("kind"))
+            .select("file_name", "position", "column_name", names.alias("data_type")))
