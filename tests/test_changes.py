@@ -160,3 +160,58 @@ def test_spells_across_small_arrow_batches(spark, folder):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert g[:3] == w[:3] and g[3] == pytest.approx(w[3]) and g[4] == w[4]
+
+
+def listing_row(listing_id, hours, price, city, area=None):
+    """A made-up listings row at T + hours."""
+    return (listing_id, city, None, area, None, None, None, None, price, None,
+            T + dt.timedelta(hours=hours), "feed-a", None)
+
+
+# Made-up listings rows meeting FEED and extra events: a listing in both
+# whose latest row has no price, listings only in the table (a tie on
+# listed_at, a latest row without a price), a base row later than the feed,
+# and a feed event at the very time of a base row.
+LISTING_ROWS = [
+    listing_row(100, -2, 490000.0, "Rio", 79.0),
+    listing_row(100, -1, None, "Rio", 79.5),
+    listing_row(500, 0, 300000.0, "Lins", 50.0),
+    listing_row(500, 0, 310000.0, "Lins Velho", 51.0),
+    listing_row(600, 0, 200000.0, "Bauru"),
+    listing_row(600, 1, None, "Bauru"),
+    listing_row(700, 100, 999.0, "Late"),
+    listing_row(800, 5, 1000.0, "Base"),
+]
+EXTRA_EVENTS = [
+    ev(90, 700, "listed", 0, 1.0, "Early"),
+    ev(91, 700, "delisted", 50),
+    ev(99, 800, "price_changed", 5, 2000.0),
+]
+
+
+def test_merge_onto_listings_made_up(spark, scratch):
+    listings = spark.createDataFrame(LISTING_ROWS, S.LISTINGS_SCHEMA)
+    events = spark.createDataFrame(FEED + EXTRA_EVENTS, S.EVENTS_SCHEMA)
+    def at(h):
+        return T + dt.timedelta(hours=h)
+
+    want = {
+        100: ("active", 460000.0, "Rio Novo", 81.0, at(30)),
+        200: ("delisted", None, "Santos", None, at(2)),
+        300: ("active", 1.0, None, None, at(3)),
+        400: ("delisted", 10.0, "Lins", None, at(50)),
+        500: ("active", 310000.0, "Lins Velho", 51.0, at(0)),
+        600: ("active", None, "Bauru", None, at(1)),
+        700: ("active", 999.0, "Late", None, at(100)),
+        800: ("active", 2000.0, "Base", None, at(5)),
+    }
+    cols = ["listing_id", "status", "price", "city", "area_m2", "updated_at"]
+    got = {r[0]: tuple(r[1:]) for r in C.upsert_state(listings, events).select(*cols).collect()}
+    assert got == want
+    table = f"{scratch}/state"
+    first = {r[0]: tuple(r[1:]) for r in
+             upsert_into(spark, table, listings, events).select(*cols).collect()}
+    assert first == want
+    again = {r[0]: tuple(r[1:]) for r in
+             upsert_into(spark, table, listings, events).select(*cols).collect()}
+    assert again == want
