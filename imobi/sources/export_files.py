@@ -198,16 +198,29 @@ def export_rejects(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     return files.unionByName(bad_lines)
 
 
+def _significant_digits(v: Column) -> Column:
+    """Digits of an integer text without its sign and leading zeros."""
+    return F.length(F.ltrim(F.ltrim(v, F.lit("+-")), F.lit("0")))
+
+
 def _value_kind(v: Column) -> Column:
     """Narrowest type of one field: 1 int, 2 bigint, 3 double, 4 string;
-    null for an empty or missing field.  One pattern match per field: a
-    decimal number without a point is an integer, and its range decides
-    between int and bigint."""
+    null for an empty or missing field.
+
+    One pattern match per field: a decimal number without a point is an
+    integer.  Its count of significant digits settles the range -- up to 9
+    always fit an int, up to 18 a bigint -- and only the rare values of
+    exactly 10 or 19 digits are tried as casts, because a cast that fails is
+    far slower than one that succeeds.
+    """
     decimal = v.rlike(DECIMAL_PATTERN)
     integer = decimal & ~v.contains(".")
+    digits = _significant_digits(v)
+    fits_int = (digits <= 9) | ((digits == 10) & v.try_cast("int").isNotNull())
+    fits_bigint = (digits <= 18) | ((digits == 19) & v.try_cast("bigint").isNotNull())
     return (F.when(v.isNull() | (v == ""), F.lit(None).cast("int"))
-            .when(integer & v.try_cast("int").isNotNull(), F.lit(1))
-            .when(integer & v.try_cast("bigint").isNotNull(), F.lit(2))
+            .when(integer & fits_int, F.lit(1))
+            .when(integer & fits_bigint, F.lit(2))
             .when(decimal, F.lit(3))
             .otherwise(F.lit(4)))
 

@@ -101,3 +101,33 @@ def test_tables_load_like_csv_module(spark, folder):
     assert _norm(X.load_export_rows(lines).collect()) == _norm(rows)
     assert sorted(tuple(r) for r in X.export_rejects(lines).collect()) == sorted(rejects)
     assert sorted(tuple(r) for r in X.export_schema_report(lines).collect()) == sorted(schema_report(raw))
+
+
+def _python_kind(v):
+    import re
+
+    if v == "":
+        return None
+    if re.fullmatch(r"[+-]?[0-9]+", v):
+        n = int(v)
+        if -2**31 <= n < 2**31:
+            return 1
+        if -2**63 <= n < 2**63:
+            return 2
+    if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", v):
+        return 3
+    return 4
+
+
+def test_value_kinds_at_range_edges(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up field values at the edges of the int and bigint ranges.
+    values = ["", "0", "-0", "+7", "007", "123456789", "2147483647", "2147483648",
+              "-2147483648", "-2147483649", "0000000000000012", "9223372036854775807",
+              "9223372036854775808", "-9223372036854775808", "-9223372036854775809",
+              "00000000000000000000000001", "12345678901234567890", "1.5", "-0.25",
+              "1e5", "abc", "+", "-", "4000094436776"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = {r.v: r.k for r in df.select("v", X._value_kind(F.col("v")).alias("k")).collect()}
+    assert got == {v: _python_kind(v) for v in values}
