@@ -56,3 +56,29 @@ def test_keyed_table_batch_writes_only_its_rows(spark, scratch):
     change = sorted(glob.glob(f"{scratch}/t/changes/batch=*"))[-1]
     assert spark.read.parquet(change).count() == 1
     assert table.read().count() == 50
+
+
+def test_keyed_table_matches_a_dict_replay(spark):
+    """Random batches, compaction intervals and replays: the table always
+    reads as a dict updated batch by batch."""
+    import tempfile
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    batch = st.dictionaries(st.integers(0, 6), st.one_of(st.none(), st.text("ab", max_size=2)),
+                            min_size=1, max_size=4)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(batches=st.lists(batch, min_size=1, max_size=4), compact_every=st.integers(1, 3),
+           replay=st.booleans())
+    def check(batches, compact_every, replay):
+        table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), "k", compact_every)
+        for i, rows in enumerate(batches):
+            table.upsert(i, spark.createDataFrame(sorted(rows.items()), SCHEMA))
+            if replay:
+                table.upsert(i, spark.createDataFrame([(99, "replayed")], SCHEMA))
+        got = sorted(tuple(r) for r in table.read().select("k", "v").collect())
+        assert got == _newest([list(b.items()) for b in batches])
+
+    check()
