@@ -211,6 +211,30 @@ def market_spells(events: DataFrame) -> DataFrame:
     return market_spells_scan(ev)
 
 
+def relisting_gaps(events: DataFrame) -> DataFrame:
+    """Times off the market: one row per 'listed' event that follows a
+    delisting of the same listing with no listing in between, from the first
+    delisting after the listing was last on the market to its return, with
+    the city of the returning listed event.  Uses the same distributed
+    ordered scan as :func:`market_spells`."""
+    from imobi.operators.scans import relisting_gaps_scan
+
+    ev = distinct_events(events.select("event_id", "listing_id", "kind", "event_time", "city"))
+    return relisting_gaps_scan(ev)
+
+
+def relisted_by_city(events: DataFrame) -> DataFrame:
+    """Per city of the returning listed event: returns to the market, the
+    listings that returned, and the mean (rounded) and longest days they
+    were off the market."""
+    return relisting_gaps(events).groupBy("city").agg(
+        F.count(F.lit(1)).alias("relistings"),
+        F.countDistinct("listing_id").alias("listings"),
+        F.bround(F.avg("days_off_market"), 2).alias("mean_days_off"),
+        F.max("days_off_market").alias("max_days_off"),
+    )
+
+
 def active_by_city(events: DataFrame) -> DataFrame:
     """Per city of the listings' latest listed attributes: listings active
     and delisted now, and the mean current price of the active ones."""

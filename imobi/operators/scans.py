@@ -30,8 +30,9 @@ from imobi.session import ensure_spark_checkpoint_dir
 _MICROS_PER_DAY = 86_400_000_000
 
 SUMMARY_SCHEMA = ("part int, first_listing bigint, last_listing bigint, "
-                  "last_has_delisted boolean, open_us bigint, open_id bigint, open_city string")
-SPELL_SCHEMA = "listing_id bigint, listed_us bigint, delisted_us bigint, city string"
+                  "last_has_closed boolean, open_us bigint, open_id bigint, open_city string")
+INTERVAL_SCHEMA = ("listing_id bigint, start_us bigint, end_us bigint, "
+                   "start_city string, end_city string")
 
 
 # Event kinds as small integers, computed on the JVM side before the scan.
@@ -42,32 +43,37 @@ def _city(value) -> str | None:
     return value if isinstance(value, str) else None
 
 
-class _SpellScanner:
+class _IntervalScanner:
     """Scan state over one partition's sorted events.
 
-    The state of a listing is its open spell start: the first 'listed' event
-    since its last delisting.  ``feed`` consumes one Arrow batch with array
-    operations and returns the spells it completes; between batches only the
-    state of the current listing is kept.
+    An interval of a listing opens at the first event of kind ``opens`` since
+    the last event of kind ``closes`` and ends at the next ``closes`` event:
+    with the defaults, a spell on the market from a listing to a delisting.
+    The state of a listing is its open interval start.  ``feed`` consumes
+    one Arrow batch with array operations and returns the intervals it
+    completes; between batches only the state of the current listing is kept.
 
     Within a batch the rows fall into runs: a run starts at a listing's first
-    row or right after a delisting, and ends with the next delisting or the
-    listing's last row.  The spell closed by a delisting starts at the first
-    'listed' row of its run -- or, for the batch's first run, at the spell
-    still open from the previous batch or partition, which is earlier.
+    row or right after a closing row, and ends with the next closing row or
+    the listing's last row.  The interval closed by a closing row starts at
+    the first opening row of its run -- or, for the batch's first run, at the
+    interval still open from the previous batch or partition, which is
+    earlier.
     """
 
-    def __init__(self, carry: dict | None):
+    def __init__(self, carry: dict | None, opens: int = _LISTED, closes: int = _DELISTED):
         self.carry = carry
+        self.opens = opens
+        self.closes = closes
         self.first_listing = None
         self.listing = None
-        self.has_delisted = False
+        self.has_closed = False
         self.open = None
 
     def _entry_state(self, lid: int) -> tuple[dict | None, bool]:
-        """Open spell and delisting flag of ``lid`` as the batch starts."""
+        """Open interval and closing flag of ``lid`` as the batch starts."""
         if lid == self.listing:
-            return self.open, self.has_delisted
+            return self.open, self.has_closed
         if self.first_listing is None:
             self.first_listing = lid
             carry = self.carry
@@ -82,26 +88,26 @@ class _SpellScanner:
         eids = pdf["event_id"].to_numpy()
         cities = pdf["city"].to_numpy(dtype=object)
         n = len(ids)
-        open0, delisted0 = self._entry_state(int(ids[0]))
+        open0, closed0 = self._entry_state(int(ids[0]))
 
-        is_del = kinds == _DELISTED
+        is_close = kinds == self.closes
         new_listing = np.ones(n, dtype=bool)
         new_listing[1:] = ids[1:] != ids[:-1]
         run_start = new_listing.copy()
-        run_start[1:] |= is_del[:-1]
+        run_start[1:] |= is_close[:-1]
         run = np.cumsum(run_start) - 1
 
         # First 'listed' row of every run (-1 where a run has none); runs are
         # ascending, so a run's first listed row is where the run number changes.
         first_listed = np.full(int(run[-1]) + 1, -1, dtype=np.int64)
-        listed = np.flatnonzero(kinds == _LISTED)
+        listed = np.flatnonzero(kinds == self.opens)
         if len(listed):
             runs_of = run[listed]
             head = np.ones(len(listed), dtype=bool)
             head[1:] = runs_of[1:] != runs_of[:-1]
             first_listed[runs_of[head]] = listed[head]
 
-        closing = np.flatnonzero(is_del)
+        closing = np.flatnonzero(is_close)
         start = first_listed[run[closing]]
         carried = (run[closing] == 0) & (open0 is not None)
         keep = carried | (start >= 0)
@@ -112,13 +118,14 @@ class _SpellScanner:
         if carried.any():
             listed_us[carried] = open0["us"]
             city[carried] = open0["city"]
-        spells = pd.DataFrame({"listing_id": ids[closing], "listed_us": listed_us,
-                               "delisted_us": times[closing], "city": city})
+        spells = pd.DataFrame({"listing_id": ids[closing], "start_us": listed_us,
+                               "end_us": times[closing], "start_city": city,
+                               "end_city": cities[closing]})
 
         last = n - 1
         last_run = int(run[last])
         self.listing = int(ids[last])
-        if is_del[last]:
+        if is_close[last]:
             self.open = None
         elif last_run == 0 and open0 is not None:
             self.open = open0
@@ -129,8 +136,8 @@ class _SpellScanner:
         else:
             self.open = None
         last_listing_start = int(np.flatnonzero(new_listing)[-1])
-        self.has_delisted = bool(is_del[last_listing_start:].any()) or (
-            last_listing_start == 0 and delisted0)
+        self.has_closed = bool(is_close[last_listing_start:].any()) or (
+            last_listing_start == 0 and closed0)
         return spells
 
 
@@ -152,10 +159,10 @@ def _ordered(events: DataFrame) -> DataFrame:
     return ordered.checkpoint(eager=True)
 
 
-def market_spells_scan(events: DataFrame) -> DataFrame:
-    """Completed spells on the market of de-duplicated ``events``: one row per
-    delisting preceded by a listing with no other delisting in between.
-    Columns: listing_id, listed_at, delisted_at, days_on_market, city."""
+def _interval_scan(events: DataFrame, opens: int, closes: int) -> DataFrame:
+    """Completed intervals of de-duplicated ``events`` (see
+    :class:`_IntervalScanner`) as start and end in microseconds, with the
+    city of the opening and of the closing event."""
     ordered = _ordered(events)
 
     def summarize(it):
@@ -164,14 +171,14 @@ def market_spells_scan(events: DataFrame) -> DataFrame:
             if not len(pdf):
                 continue
             if scanner is None:
-                part, scanner = int(pdf["_part"].iloc[0]), _SpellScanner(None)
+                part, scanner = int(pdf["_part"].iloc[0]), _IntervalScanner(None, opens, closes)
             scanner.feed(pdf)
         if scanner is None:
             return
         o = scanner.open
         yield pd.DataFrame([{
             "part": part, "first_listing": scanner.first_listing,
-            "last_listing": scanner.listing, "last_has_delisted": scanner.has_delisted,
+            "last_listing": scanner.listing, "last_has_closed": scanner.has_closed,
             "open_us": None if o is None else o["us"],
             "open_id": None if o is None else o["id"],
             "open_city": None if o is None else o["city"],
@@ -187,7 +194,7 @@ def market_spells_scan(events: DataFrame) -> DataFrame:
         cin = carry if prev_last is not None and s.first_listing == prev_last else None
         if cin is not None:
             carries[s.part] = cin
-        if s.first_listing == s.last_listing and not s.last_has_delisted and cin is not None:
+        if s.first_listing == s.last_listing and not s.last_has_closed and cin is not None:
             carry = cin
         elif s.open_us is not None:
             carry = {"listing": s.last_listing, "us": s.open_us, "id": s.open_id,
@@ -202,16 +209,43 @@ def market_spells_scan(events: DataFrame) -> DataFrame:
             if not len(pdf):
                 continue
             if scanner is None:
-                scanner = _SpellScanner(carries.get(int(pdf["_part"].iloc[0])))
-            spells = scanner.feed(pdf)
-            if len(spells):
-                yield spells
+                scanner = _IntervalScanner(carries.get(int(pdf["_part"].iloc[0])), opens, closes)
+            intervals = scanner.feed(pdf)
+            if len(intervals):
+                yield intervals
+
+    return with_part.mapInPandas(emit, INTERVAL_SCHEMA)
+
+
+def _days(start: str, end: str):
+    return (F.col(end) - F.col(start)) / F.lit(_MICROS_PER_DAY)
+
 
-    spells = with_part.mapInPandas(emit, SPELL_SCHEMA)
+def market_spells_scan(events: DataFrame) -> DataFrame:
+    """Completed spells on the market of de-duplicated ``events``: one row per
+    delisting preceded by a listing with no other delisting in between.
+    Columns: listing_id, listed_at, delisted_at, days_on_market, city (of the
+    listing event)."""
+    spells = _interval_scan(events, _LISTED, _DELISTED)
     return spells.select(
         "listing_id",
-        F.timestamp_micros("listed_us").alias("listed_at"),
-        F.timestamp_micros("delisted_us").alias("delisted_at"),
-        ((F.col("delisted_us") - F.col("listed_us")) / F.lit(_MICROS_PER_DAY)).alias("days_on_market"),
-        "city",
+        F.timestamp_micros("start_us").alias("listed_at"),
+        F.timestamp_micros("end_us").alias("delisted_at"),
+        _days("start_us", "end_us").alias("days_on_market"),
+        F.col("start_city").alias("city"),
+    )
+
+
+def relisting_gaps_scan(events: DataFrame) -> DataFrame:
+    """Times off the market of de-duplicated ``events``: one row per 'listed'
+    event preceded by a delisting with no other listing in between, from the
+    first such delisting.  Columns: listing_id, delisted_at, relisted_at,
+    days_off_market, city (of the relisting event)."""
+    gaps = _interval_scan(events, _DELISTED, _LISTED)
+    return gaps.select(
+        "listing_id",
+        F.timestamp_micros("start_us").alias("delisted_at"),
+        F.timestamp_micros("end_us").alias("relisted_at"),
+        _days("start_us", "end_us").alias("days_off_market"),
+        F.col("end_city").alias("city"),
     )

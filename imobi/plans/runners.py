@@ -386,6 +386,11 @@ def time_on_market_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.market_time_by_city(read_listing_events(spark, data_dir))
 
 
+def relisted_listings_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: listings returning to the market after a delisting, and their days off it."""
+    return C.relisted_by_city(read_listing_events(spark, data_dir))
+
+
 def price_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing with at least one price change: the number of distinct price_changed
     events, the first and the latest price of its price events in (event_time,

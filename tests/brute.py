@@ -136,3 +136,24 @@ def spells(events):
                     out.append((lid, start["event_time"], e["event_time"], days, start["city"]))
                 start = None
     return out
+
+
+def gaps(events):
+    """Times off the market by a sequential replay: from the first delisting
+    after the listing was last listed to the next listed event."""
+    by_id = {}
+    for e in {e["event_id"]: e for e in events}.values():
+        by_id.setdefault(e["listing_id"], []).append(e)
+    out = []
+    for lid, evs in by_id.items():
+        evs.sort(key=lambda e: (e["event_time"], e["event_id"]))
+        start = None
+        for e in evs:
+            if e["kind"] == "delisted" and start is None:
+                start = e
+            elif e["kind"] == "listed":
+                if start is not None:
+                    days = (e["event_time"] - start["event_time"]).total_seconds() / 86400
+                    out.append((lid, start["event_time"], e["event_time"], days, e["city"]))
+                start = None
+    return out

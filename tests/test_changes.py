@@ -215,3 +215,36 @@ def test_merge_onto_listings_made_up(spark, scratch):
     again = {r[0]: tuple(r[1:]) for r in
              upsert_into(spark, table, listings, events).select(*cols).collect()}
     assert again == want
+
+
+@pytest.mark.parametrize("batch_rows", ["10000", "7"])
+def test_relisting_gaps_of_a_hot_listing(spark, batch_rows):
+    """Gaps off the market of a listing holding most events, spread over
+    range partitions and (with tiny Arrow batches) over batches, against a
+    sequential replay."""
+    import random
+
+    from brute import gaps
+
+    rnd = random.Random(11)
+    rows, eid = [], 0
+    for lid, n in ((5, 3000), (1, 40), (9, 60)):
+        for _ in range(n):
+            eid += 1
+            kind = rnd.choice(["listed", "delisted", "delisted", "price_changed"])
+            rows.append(ev(eid, lid, kind, rnd.randint(0, 5000), 100.0, f"c{eid % 7}"))
+    # A made-up redelivered copy and a tie on event_time.
+    rows.append(rows[20])
+    rows.append(ev(eid + 1, 5, "listed", 10, 5.0, "tie"))
+    events = spark.createDataFrame(rows, S.EVENTS_SCHEMA)
+    want = sorted(gaps([r.asDict() for r in events.collect()]))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, batch_rows)
+    try:
+        got = sorted(tuple(r) for r in C.relisting_gaps(events).collect())
+    finally:
+        spark.conf.set(key, before)
+    assert len(got) == len(want) and len(got) > 100
+    for g, w in zip(got, want):
+        assert g[:3] == w[:3] and g[3] == pytest.approx(w[3]) and g[4] == w[4]
