@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imobi.llm import minhash_dedup, packing, passage_dedup, quality_rules, source_mix
+from imobi.llm import embedding_links, minhash_dedup, packing, passage_dedup, quality_rules, source_mix
 from imobi.llm.tables import read_corpus_table
 
 
@@ -46,3 +46,8 @@ def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return passage_dedup.without_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding among those of its label."""
+    return embedding_links.embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
