@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imobi.llm import embedding_links, minhash_dedup, packing, passage_dedup, quality_rules, source_mix
+from imobi.llm import embedding_links, host_trust, html_text, minhash_dedup, packing, passage_dedup, quality_rules, source_mix
 from imobi.llm.tables import read_corpus_table
 
 
@@ -51,3 +51,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and group of every embedding among those of its label."""
     return embedding_links.embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def page_address_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether rules, or the links between hosts, allow each page."""
+    return host_trust.page_verdicts(read_corpus_table(spark, data_dir, "pages"))
+
+
+def visible_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text that a reader of each page sees."""
+    return html_text.page_texts(read_corpus_table(spark, data_dir, "pages"))
