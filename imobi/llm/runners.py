@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imobi.llm import embedding_links, host_trust, html_text, minhash_dedup, packing, passage_dedup, quality_rules, source_mix
+from imobi.llm import embedding_links, host_trust, html_text, minhash_dedup, packing, passage_dedup, quality_rules, source_mix, word_model
 from imobi.llm.tables import read_corpus_table
 
 
@@ -61,3 +61,8 @@ def page_address_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def visible_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that a reader of each page sees."""
     return html_text.page_texts(read_corpus_table(spark, data_dir, "pages"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a model of the training documents."""
+    return word_model.text_scores(read_corpus_table(spark, data_dir, "documents"))

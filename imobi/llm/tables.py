@@ -17,7 +17,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     it back: later steps see fixed rows, and a lost executor costs no
     recomputation."""
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
