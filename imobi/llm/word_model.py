@@ -29,7 +29,7 @@ from imobi.llm.text_arrays import mixed, text_bytes, text_slices, word_hashes, w
 
 FOLDS = 5
 TEST_FOLD, TUNE_FOLD = 1, 0
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_250_000
 RANGE_BYTES = 32 << 20
 END = np.uint64(2)  # stands for the end of a text among word hashes
 WORDS, PAIRS = 0, 1
@@ -179,33 +179,32 @@ def _counted(table: pa.Table) -> pa.Table:
 
 
 def _judge(tokens: int, distinct: int):
-    """Base scores of each document, and the evidence for each of its words."""
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(len(batch)):
-                row = batch.slice(at, 1).to_pylist()[0]
-                answers = sorted(row["answers"], key=lambda x: (x["kind"], x["part"]))
-                counts = [[np.concatenate([unpacked(x[c], 6) for x in answers if x["kind"] == kind]).astype(np.int64)
-                           for c in ("learned", "tuned")] for kind in (WORDS, PAIRS)]
-                sizes = unpacked(row["sizes"], 4).astype(np.int64)
-                ranked = unpacked(row["keys"], 8)
-                keys, rank = np.unique(ranked, return_inverse=True)
-                words = rank[unpacked(row["words"], 4).astype(np.int64)]
-                before, _, paired = _pairs(keys, words)
-                (learned, tuned), (pair_learned, pair_tuned) = counts
-                total = learned + tuned
-                doc = np.repeat(np.arange(len(sizes)), sizes)
-                base = np.log10((total + 0.5) / (tokens + 0.5 * (distinct + 1)))
-                held = np.repeat(np.array([fold(x) == TUNE_FOLD for x in row["ids"]]), sizes)
-                tune, amounts = np.unique(evidence(learned[before[held]], learned[words[held]], pair_learned[paired[held]]),
-                                          return_counts=True)
-                yield pa.record_batch({
-                    "ids": pa.array([row["ids"]], pa.list_(pa.int64())), "sizes": pa.array([row["sizes"]]),
-                    "known": pa.array([packed(np.bincount(doc, (total > 0)[words], len(sizes)), 4)]),
-                    "base": pa.array([np.bincount(doc, base[words], len(sizes)).tobytes()]),
-                    "seen": pa.array([packed(evidence(total[before], total[words], (pair_learned + pair_tuned)[paired]), 4)]),
-                    "tune": pa.array([tune], pa.list_(pa.int64())), "amounts": pa.array([amounts], pa.list_(pa.int64()))})
+    """Base scores of a block's documents, and the evidence for each of their words."""
+
+    def judge(block: pa.Table, answers: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        answers = answers.sort_by([("kind", "ascending"), ("part", "ascending")])
+        kinds = answers.column("kind").to_numpy()
+
+        def counts(name: str, kind: int) -> np.ndarray:
+            return np.concatenate([unpacked(x, 6) for x in answers.column(name).filter(pa.array(kinds == kind)).to_pylist()]).astype(np.int64)
+
+        sizes = unpacked(row["sizes"], 4).astype(np.int64)
+        keys, rank = np.unique(unpacked(row["keys"], 8), return_inverse=True)
+        words = rank[unpacked(row["words"], 4)]
+        before, _, paired = _pairs(keys, words)
+        learned, pair = counts("learned", WORDS), counts("learned", PAIRS)
+        held = np.repeat(np.array([fold(x) == TUNE_FOLD for x in row["ids"]]), sizes)
+        tune, amounts = np.unique(evidence(learned[before[held]], learned[words[held]], pair[paired[held]]), return_counts=True)
+        total, pair = learned + counts("tuned", WORDS), pair + counts("tuned", PAIRS)
+        doc = np.repeat(np.arange(len(sizes)), sizes)
+        base = np.log10((total + 0.5) / (tokens + 0.5 * (distinct + 1)))
+        return pa.table({
+            "ids": pa.array([row["ids"]], pa.list_(pa.int64())), "sizes": pa.array([row["sizes"]]),
+            "known": pa.array([packed(np.bincount(doc, (total > 0)[words], len(sizes)), 4)]),
+            "base": pa.array([np.bincount(doc, base[words], len(sizes)).tobytes()]),
+            "seen": pa.array([packed(evidence(total[before], total[words], pair[paired]), 4)]),
+            "tune": pa.array([tune], pa.list_(pa.int64())), "amounts": pa.array([amounts], pa.list_(pa.int64()))})
 
     return judge
 
@@ -248,10 +247,11 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     total = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_learned", "n_tuned", "distinct")]).first()
     tokens = total.n_learned + total.n_tuned
 
-    asked = answers.groupBy("block").agg(F.collect_list(F.struct("kind", "part", "learned", "tuned")).alias("answers"))
-    judged = stored(blocks.filter("kind = -1").select("block", "ids", "sizes", "words", "keys").join(asked, "block")
-                    .mapInArrow(_judge(tokens, total.distinct), "ids array<bigint>, sizes binary, known binary, base binary,"
-                                                                "seen binary, tune array<bigint>, amounts array<bigint>"), "word-evidence")
+    asked = answers.select("block", "kind", "part", "learned", "tuned").groupBy("block")
+    judged = stored(blocks.filter("kind = -1").select("block", "ids", "sizes", "words", "keys").groupBy("block").cogroup(asked)
+                    .applyInArrow(_judge(tokens, total.distinct), "ids array<bigint>, sizes binary, known binary, base binary,"
+                                                                  "seen binary, tune array<bigint>, amounts array<bigint>"),
+                    "word-evidence")
     # One row per kind of evidence: three counts in levels, however large the corpus.
     tune = (judged.select(F.explode(F.arrays_zip("tune", "amounts")).alias("x")).groupBy("x.tune")
             .agg(F.sum("x.amounts").alias("n")).toArrow())
