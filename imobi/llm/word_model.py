@@ -29,8 +29,8 @@ from imobi.llm.text_arrays import mixed, text_bytes, text_slices, word_hashes, w
 
 FOLDS = 5
 TEST_FOLD, TUNE_FOLD = 1, 0
-BLOCK_WORDS = 1_250_000
-RANGE_BYTES = 32 << 20
+BLOCK_WORDS = 800_000
+RANGE_BYTES = 16 << 20
 END = np.uint64(2)  # stands for the end of a text among word hashes
 WORDS, PAIRS = 0, 1
 KEY_BYTES = (7, 5)  # of a hash within its range
@@ -112,55 +112,69 @@ def _pairs(keys: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 _BINARY = pa.binary()
-_BLOCK = pa.schema([("block", pa.int64()), ("kind", pa.int64()), ("part", pa.int64()), ("keys", _BINARY), ("learned", _BINARY),
-                    ("tuned", _BINARY), ("ids", pa.list_(pa.int64())), ("sizes", _BINARY), ("words", _BINARY)])
-
-
-def _block_reader(range_bits: int):
-    """Turns documents into blocks: a row of kind -1 holds the documents, the
-    others their distinct words and pairs by range, with training counts."""
-
-    def block(number: int, pieces: list[tuple]) -> Iterator[dict]:
-        ids = [x for p in pieces for x in p[0]]
-        sizes = np.concatenate([p[1] for p in pieces])
-        keys, words = np.unique(np.concatenate([p[2] for p in pieces]), return_inverse=True)
-        folds = np.repeat(np.array([fold(x) for x in ids]), sizes)
-        learned, tuned = (folds != TUNE_FOLD) & (folds != TEST_FOLD), folds == TUNE_FOLD
-        order = np.argsort(-np.bincount(words), kind="stable")  # frequent words get small numbers
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        yield {"block": number, "kind": -1, "part": 0, "ids": ids, "sizes": packed(sizes, 4),
-               "words": packed(rank[words], 4), "keys": packed(keys[order], 8)}
-        _, pairs, paired = _pairs(keys, words)
-        for kind, own, nth in ((WORDS, keys, words), (PAIRS, pairs, paired)):
-            counts = [np.bincount(nth[which], minlength=len(own)) for which in (learned, tuned)]
-            part = own >> np.uint64(64 - range_bits) if range_bits else np.zeros(len(own), np.uint64)
-            inside = (own << np.uint64(range_bits)) >> np.uint64(8 * (8 - KEY_BYTES[kind]))
-            cuts = np.searchsorted(part, np.arange((1 << range_bits) + 1, dtype=np.uint64))
-            for at, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
-                if hi > lo:
-                    yield {"block": number, "kind": kind, "part": at, "keys": packed(inside[lo:hi], KEY_BYTES[kind]),
-                           "learned": packed(counts[0][lo:hi], 4), "tuned": packed(counts[1][lo:hi], 4)}
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, pieces, held = TaskContext.get().partitionId() << 32, [], 0
+_BLOCK = pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", _BINARY), ("words", _BINARY), ("keys", _BINARY)])
+_QUESTION = pa.schema([("block", pa.int64()), ("kind", pa.int64()), ("part", pa.int64()), ("keys", _BINARY),
+                       ("learned", _BINARY), ("tuned", _BINARY)])
+
+
+def _block_row(number: int, pieces: list[tuple]) -> pa.RecordBatch:
+    keys, words = np.unique(np.concatenate([p[2] for p in pieces]), return_inverse=True)
+    order = np.argsort(-np.bincount(words), kind="stable")  # frequent words get small numbers
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return pa.RecordBatch.from_pylist([{
+        "block": number, "ids": [x for p in pieces for x in p[0]], "sizes": packed(np.concatenate([p[1] for p in pieces]), 4),
+        "words": packed(rank[words], 4), "keys": packed(keys[order], 8)}], _BLOCK)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gathers documents into blocks of numbered words."""
+    number, pieces, held = TaskContext.get().partitionId() << 32, [], 0
+    for batch in batches:
+        for lo, hi in text_slices(batch.column("text")):
+            raw, offsets = text_bytes(batch.column("text").slice(lo, hi - lo))
+            begins, ends, owner = word_spans(raw, offsets)
+            stops = np.searchsorted(owner, np.arange(hi - lo), "right")
+            hashes = np.insert(np.maximum(word_hashes(raw, begins, ends), END + np.uint64(1)), stops, END)
+            pieces.append((batch.column("id").slice(lo, hi - lo).to_pylist(), np.bincount(owner, minlength=hi - lo) + 1, hashes))
+            held += len(hashes)
+            if held >= BLOCK_WORDS:
+                yield _block_row(number, pieces)
+                number, pieces, held = number + 1, [], 0
+    if pieces:
+        yield _block_row(number, pieces)
+
+
+def _read_block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted word hashes, each token's number among them, and the size and fold
+    of each document."""
+    keys, rank = np.unique(unpacked(row["keys"], 8), return_inverse=True)
+    folds = np.array([fold(x) for x in row["ids"]])
+    return keys, rank[unpacked(row["words"], 4)], unpacked(row["sizes"], 4).astype(np.int64), folds
+
+
+def _questions(range_bits: int):
+    """A block's distinct words and pairs by range, with its training counts."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi in text_slices(batch.column("text")):
-                raw, offsets = text_bytes(batch.column("text").slice(lo, hi - lo))
-                begins, ends, owner = word_spans(raw, offsets)
-                stops = np.searchsorted(owner, np.arange(hi - lo), "right")
-                hashes = np.insert(np.maximum(word_hashes(raw, begins, ends), END + np.uint64(1)), stops, END)
-                pieces.append((batch.column("id").slice(lo, hi - lo).to_pylist(), np.bincount(owner, minlength=hi - lo) + 1, hashes))
-                held += len(hashes)
-                if held >= BLOCK_WORDS:
-                    for row in block(number, pieces):
-                        yield pa.RecordBatch.from_pylist([row], _BLOCK)
-                    number, pieces, held = number + 1, [], 0
-        if pieces:
-            for row in block(number, pieces):
-                yield pa.RecordBatch.from_pylist([row], _BLOCK)
-
-    return read
+            for nth in range(len(batch)):
+                row = batch.slice(nth, 1).to_pylist()[0]
+                keys, words, sizes, folds = _read_block(row)
+                folds = np.repeat(folds, sizes)
+                _, pairs, paired = _pairs(keys, words)
+                for kind, own, of in ((WORDS, keys, words), (PAIRS, pairs, paired)):
+                    learned, tuned = (np.bincount(of[which], minlength=len(own))
+                                      for which in ((folds != TUNE_FOLD) & (folds != TEST_FOLD), folds == TUNE_FOLD))
+                    part = own >> np.uint64(64 - range_bits) if range_bits else np.zeros(len(own), np.uint64)
+                    inside = (own << np.uint64(range_bits)) >> np.uint64(8 * (8 - KEY_BYTES[kind]))
+                    cuts = np.searchsorted(part, np.arange((1 << range_bits) + 1, dtype=np.uint64))
+                    yield pa.RecordBatch.from_pylist([
+                        {"block": row["block"], "kind": kind, "part": at, "keys": packed(inside[lo:hi], KEY_BYTES[kind]),
+                         "learned": packed(learned[lo:hi], 4), "tuned": packed(tuned[lo:hi], 4)}
+                        for at, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])) if hi > lo], _QUESTION)
+
+    return ask
 
 
 def _counted(table: pa.Table) -> pa.Table:
@@ -189,12 +203,10 @@ def _judge(tokens: int, distinct: int):
         def counts(name: str, kind: int) -> np.ndarray:
             return np.concatenate([unpacked(x, 6) for x in answers.column(name).filter(pa.array(kinds == kind)).to_pylist()]).astype(np.int64)
 
-        sizes = unpacked(row["sizes"], 4).astype(np.int64)
-        keys, rank = np.unique(unpacked(row["keys"], 8), return_inverse=True)
-        words = rank[unpacked(row["words"], 4)]
+        keys, words, sizes, folds = _read_block(row)
         before, _, paired = _pairs(keys, words)
         learned, pair = counts("learned", WORDS), counts("learned", PAIRS)
-        held = np.repeat(np.array([fold(x) == TUNE_FOLD for x in row["ids"]]), sizes)
+        held = np.repeat(folds == TUNE_FOLD, sizes)
         tune, amounts = np.unique(evidence(learned[before[held]], learned[words[held]], pair[paired[held]]), return_counts=True)
         total, pair = learned + counts("tuned", WORDS), pair + counts("tuned", PAIRS)
         doc = np.repeat(np.arange(len(sizes)), sizes)
@@ -238,17 +250,17 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = stored(texts.mapInArrow(_block_reader((size // RANGE_BYTES).bit_length()),
-                                     "block bigint, kind bigint, part bigint, keys binary, learned binary, tuned binary,"
-                                     "ids array<bigint>, sizes binary, words binary"), "word-blocks")
-    answers = stored(blocks.filter("kind >= 0").drop("ids", "sizes", "words").groupBy("kind", "part")
+    blocks = stored(texts.mapInArrow(_blocks, "block bigint, ids array<bigint>, sizes binary, words binary, keys binary"), "word-blocks")
+    questions = blocks.mapInArrow(_questions((size // RANGE_BYTES).bit_length()),
+                                  "block bigint, kind bigint, part bigint, keys binary, learned binary, tuned binary")
+    answers = stored(questions.groupBy("kind", "part")
                      .applyInArrow(_counted, "block bigint, kind bigint, part bigint, learned binary, tuned binary,"
                                              "n_learned bigint, n_tuned bigint, distinct bigint"), "word-counts")
     total = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_learned", "n_tuned", "distinct")]).first()
     tokens = total.n_learned + total.n_tuned
 
     asked = answers.select("block", "kind", "part", "learned", "tuned").groupBy("block")
-    judged = stored(blocks.filter("kind = -1").select("block", "ids", "sizes", "words", "keys").groupBy("block").cogroup(asked)
+    judged = stored(blocks.groupBy("block").cogroup(asked)
                     .applyInArrow(_judge(tokens, total.distinct), "ids array<bigint>, sizes binary, known binary, base binary,"
                                                                   "seen binary, tune array<bigint>, amounts array<bigint>"),
                     "word-evidence")
