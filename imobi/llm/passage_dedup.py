@@ -19,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from imobi.llm.tables import stored
+from imobi.llm.tables import cut, stored
 from imobi.llm.text_arrays import span_hashes, text_bytes, text_slices, word_hashes, word_spans
 
 GEAR_WORDS = 4
 MEAN_CHUNK_WORDS = 5
 MIN_PASSAGE_WORDS = 18
 DIGEST_WORDS = 8
+MAX_BROADCAST_PASSAGES = 200_000  # a few megabytes
 
 def chunks(raw: np.ndarray, begins: np.ndarray, ends: np.ndarray,
            owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,9 +123,11 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """The rows of ``docs`` with each repeated passage left only where it stands
     first; see :func:`repeated_passages`.  All other columns stay as they are.
     """
-    spans = (repeated_passages(docs, id_col, text_col, min_words)
-             .groupBy(F.col(id_col).alias("span_id"))
-             .agg(F.collect_list(F.struct("start_word", "end_word", "check")).alias("spans")))
+    spans = cut(repeated_passages(docs, id_col, text_col, min_words)
+                .groupBy(F.col(id_col).alias("span_id"))
+                .agg(F.collect_list(F.struct("start_word", "end_word", "check")).alias("spans")))
+    if (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= MAX_BROADCAST_PASSAGES:
+        spans = F.broadcast(spans)  # documents stay where they lie
     names = docs.columns
     slots = [f"c{i}" for i in range(len(names))]
     id_slot, text_slot = slots[names.index(id_col)], slots[names.index(text_col)]
@@ -133,5 +136,5 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     others = [c for c in slots if c != text_slot]
     touched = rows.filter("spans is not null").select(F.struct(*others).alias("row"), F.col(text_slot).alias("text"), "spans")
     schema = touched.select("row", "text").schema
-    cut = touched.mapInArrow(_without_passages, schema).select("row.*", F.col("text").alias(text_slot))
-    return same.unionByName(cut).toDF(*names)
+    shortened = touched.mapInArrow(_without_passages, schema).select("row.*", F.col("text").alias(text_slot))
+    return same.unionByName(shortened).toDF(*names)
