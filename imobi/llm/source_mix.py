@@ -35,7 +35,7 @@ def word_count(text: Column) -> Column:
 
 def prose_weight(text: Column, size: Column) -> Column:
     """Quality weight: 1 for texts whose words have a usual mean length, else a half."""
-    return F.when(F.length(text) / size >= 4, F.when(F.length(text) / size <= 12, 1.0).otherwise(0.5)).otherwise(0.5)
+    return F.when((F.length(text) / F.greatest(size, F.lit(1))).between(4, 12), 1.0).otherwise(0.5)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS,
