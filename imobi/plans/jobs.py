@@ -135,18 +135,17 @@ JOBS: list[tuple[str, Callable[[DataFrame, TableWriter | None], DataFrame]]] = [
 def run_all(listings: DataFrame, writer: TableWriter, parallel_jobs: int = 4) -> DataFrame:
     """Runs the ten jobs on one read of ``listings``.
 
-    All jobs start from the same DataFrame, whose files were listed once when
-    it was read, so every report sees the same snapshot of the table even if
-    new files land in the meantime.  Each job's scan reads only the columns
-    and row groups it needs from the columnar source; no copy of the input is
-    written.  The jobs are independent, so up to ``parallel_jobs`` of them
-    are submitted at once and share the executors.  Returns one row per job
-    with the number of rows of its result, counted on the written tables.  A
-    failing job raises and fails the run.
+    The columns that reports use are read once and written as a narrow table
+    of the run, from which all jobs start: the listings are scanned once, and
+    every report sees the same rows even if new files land in the meantime.
+    The jobs are independent, so up to ``parallel_jobs`` of them are submitted
+    at once and share the executors.  Returns one row per job with the number
+    of rows of its result, counted on the written tables.  A failing job raises
+    and fails the run.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    base = listings.select(*REPORT_COLUMNS)
+    base = writer.write("report_listings", listings.select(*REPORT_COLUMNS))
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         futures = [(name, pool.submit(job, base, writer)) for name, job in JOBS]
         stored = [(name, future.result()) for name, future in futures]

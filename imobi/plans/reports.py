@@ -348,10 +348,10 @@ def approx_distinct_districts_by_city(listings: DataFrame, rsd: float = 0.01) ->
 
 
 def approx_distinct_listings_by_source(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per feed: exact rows and estimated distinct listing ids."""
+    """Per feed: exact rows and estimated distinct listing ids, at most the rows."""
     return listings.groupBy("source").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("listing_id", rsd).alias("distinct_listings"),
+        F.least(F.approx_count_distinct("listing_id", rsd), F.count(F.lit(1))).alias("distinct_listings"),
     )
 
 

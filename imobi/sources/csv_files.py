@@ -8,13 +8,15 @@ becomes null, so one stray 'N/A'
 cannot turn a whole column into text.  Reading every column as text first
 also avoids the extra pass that schema inference costs.
 
-All files of one read must share one header layout (Spark binds the columns
-of every file to the first file's header).  Folders whose files differ in
-column order are loaded per line with :mod:`imobi.sources.export_files`.
+Files may differ in column order: those with the same header line are read
+together, so every file is bound by its own header.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +31,21 @@ class MissingHeadersError(ValueError):
 def _reader(spark: SparkSession, encoding: str):
     return (spark.read.option("header", True).option("encoding", encoding)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "PERMISSIVE"))
+            .option("escape", '"').option("mode", "PERMISSIVE"))
+
+
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files at ``path``, grouped by their first line."""
+    lines = (spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+             .where("file_block_start = 0").withColumn("nth", F.monotonically_increasing_id()))
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "nth").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
+    return sorted([unquote(f) for f in row.files] for row in groups.collect())
 
 
-def raw_listing_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """The CSV columns as text, under their header names (a leading
-    byte-order mark removed from the first name)."""
+def raw_listing_csv(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
+    """The columns of CSV files with one header layout as text, under their
+    header names (a leading byte-order mark removed from the first name)."""
     raw = _reader(spark, encoding).option("inferSchema", False).csv(path)
     return raw.withColumnsRenamed({c: c.lstrip(BOM) for c in raw.columns if c.startswith(BOM)})
 
@@ -52,10 +63,12 @@ def rename_listing_columns(raw: DataFrame) -> DataFrame:
 
 def read_listing_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Typed listing rows of the CSV files at ``path``."""
-    renamed = rename_listing_columns(raw_listing_csv(spark, path, encoding))
-    return renamed.select(*[parse_typed(F.coalesce(F.col(name), F.lit("")), data_type,
-                                        exponent=True).alias(name)
-                            for _, name, data_type in S.EXPORT_HEADERS])
+    typed = [parse_typed(F.coalesce(F.col(name), F.lit("")), data_type, exponent=True).alias(name)
+             for _, name, data_type in S.EXPORT_HEADERS]
+    parts = [rename_listing_columns(raw_listing_csv(spark, files, encoding)).select(*typed)
+             for files in files_by_header(spark, path)]
+    return reduce(DataFrame.unionByName, parts) if parts else rename_listing_columns(
+        raw_listing_csv(spark, path, encoding)).select(*typed)
 
 
 def csv_schema_report(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
@@ -64,6 +77,9 @@ def csv_schema_report(spark: SparkSession, path: str, encoding: str = "UTF-8") -
     Inference is one distributed pass over the files; the report is the
     resulting schema as a table of (column_name, data_type).
     """
-    inferred = _reader(spark, encoding).option("inferSchema", True).csv(path)
-    fields = [(f.name.lstrip(BOM), f.dataType.simpleString()) for f in inferred.schema.fields]
+    parts = [_reader(spark, encoding).option("inferSchema", True).csv(files)
+             for files in files_by_header(spark, path) or [path]]
+    named = [p.toDF(*[c.lstrip(BOM) for c in p.columns]) for p in parts]
+    inferred = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    fields = [(f.name, f.dataType.simpleString()) for f in inferred.schema.fields]
     return spark.createDataFrame(fields, "column_name string, data_type string")

@@ -29,14 +29,14 @@ from imobi.operators.joins import join_small_side
 from imobi.session import ensure_spark_checkpoint_dir
 
 BOM = "\ufeff"
-# Stand-in for a comma inside quotes while a line is split on real commas;
-# NUL does not occur in CSV text.
-_PROTECTED_COMMA = "\u0000"
+# Stand-in for a comma inside quotes while a line is split on real commas: a
+# code point that Unicode sets aside and no text holds.
+_PROTECTED_COMMA = "\uffff"
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Decimal with an optional exponent, as Spark and most tools write doubles.
-FLOAT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+FLOAT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 MISSING_COLUMNS = "missing_columns"
 FIELD_COUNT = "field_count"

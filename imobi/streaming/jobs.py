@@ -7,10 +7,9 @@ where it left off.  Outputs are written so that a replayed micro-batch does
 not change them: the file sink's own commit log, or tables that skip a batch
 already committed (see :mod:`imobi.sources.sinks`).
 
-Redelivered events repeat the whole row, ingestion time included, and the
-feed arrives in ingestion order.  De-duplication therefore keys on event_id
-within a watermark on ingested_at: its state only has to cover the spread of
-arrival times, not the history of the feed.
+Events can arrive in any order, days late, and more than once.  Every event_id
+seen is therefore remembered: a watermark would bound that state but drop late
+events.  Keep the state on disk with the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -25,8 +24,6 @@ from imobi.operators.changes import event_structs, state_aggregates, state_colum
 from imobi.sources import export_files as X
 from imobi.sources.sinks import AppendTable, KeyedTable, SnapshotTable
 
-DEDUPE_DELAY = "1 day"
-
 STATE_SCHEMA = ("listing_id bigint, status string, price double, city string, "
                 "district string, area_m2 double, bedrooms int, bathrooms int, "
                 "year_built int, distance_km double, updated_at timestamp")
@@ -42,9 +39,9 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "10 seconds")
 
 
-def distinct_events(events: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def distinct_events(events: DataFrame) -> DataFrame:
     """Drops redelivered copies of an event (same event_id)."""
-    return events.withWatermark("ingested_at", delay).dropDuplicatesWithinWatermark(["event_id"])
+    return events.dropDuplicates(["event_id"])
 
 
 def start_current_listings(events: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -86,10 +83,10 @@ def _start_snapshot(result: DataFrame, table_dir: str, checkpoint_dir: str,
     return _trigger(writer, available_now, interval).start()
 
 
-def daily_event_counts(events: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def daily_event_counts(events: DataFrame) -> DataFrame:
     """Distinct events per UTC day of occurrence and kind; late events count
     toward the day they happened."""
-    return (distinct_events(events, delay)
+    return (distinct_events(events)
             .groupBy(utc_date("event_time").alias("day"), "kind")
             .agg(F.count(F.lit(1)).alias("events")))
 
@@ -101,10 +98,10 @@ def start_daily_event_counts(events: DataFrame, table_dir: str, checkpoint_dir:
                            available_now, interval)
 
 
-def listed_band_counts(events: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def listed_band_counts(events: DataFrame) -> DataFrame:
     """Newly listed properties per city and price band; the null city
     counts 0."""
-    listed = distinct_events(events.where(F.col("kind") == S.LISTED), delay)
+    listed = distinct_events(events.where(F.col("kind") == S.LISTED))
     return (listed.select("city", price_band("price").alias("price_band"))
             .where(F.col("price_band").isNotNull())
             .groupBy("city", "price_band").agg(F.count("city").alias("listing_count")))
@@ -121,12 +118,11 @@ ALERT_COLUMNS = ["event_id", "listing_id", "event_time", "city", "district", "ar
 
 
 def large_expensive_alerts(events: DataFrame, area_over: float = S.LARGE_AREA_OVER,
-                           price_over: float = S.EXPENSIVE_PRICE_OVER,
-                           delay: str = DEDUPE_DELAY) -> DataFrame:
+                           price_over: float = S.EXPENSIVE_PRICE_OVER) -> DataFrame:
     """One alert per newly listed property over the area and price bounds."""
     hits = events.where((F.col("kind") == S.LISTED) & (F.col("area_m2") > area_over)
                         & (F.col("price") > price_over))
-    return distinct_events(hits, delay).select(*ALERT_COLUMNS)
+    return distinct_events(hits).select(*ALERT_COLUMNS)
 
 
 def start_large_expensive_alerts(events: DataFrame, sink_dir: str, checkpoint_dir: str,

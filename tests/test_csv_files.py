@@ -72,3 +72,19 @@ def test_schema_report_infers_text_for_na(spark, scratch):
     folder = _write(os.path.join(scratch, "f"), "f.csv", HEADER + "\n" + "\n".join(BODY) + "\n")
     types = {r.column_name: r.data_type for r in csv_schema_report(spark, folder).collect()}
     assert types["ID"] == "int" and types["Preço"] == "string" and types["Área (m²)"] == "int"
+
+
+def test_doubled_quotes_keep_columns_in_place(spark, scratch):
+    # Made-up listing whose district holds quotes and a comma.
+    folder = _write(os.path.join(scratch, "q"), "a.csv",
+                    HEADER + '\n1,São Paulo,"Vila ""Nova"", 2",100,2,3,2016,4.9,1500000\n')
+    row = read_listing_csv(spark, folder).first()
+    assert (row.district, row.distance_km, row.price) == ('Vila "Nova", 2', 4.9, 1500000.0)
+
+
+def test_files_with_other_column_order_share_a_folder(spark, scratch):
+    line = "1,São Paulo,Centro,100,2,3,2016,4.9,1500000"
+    folder = _write(os.path.join(scratch, "mixed order"), "a.csv", HEADER + "\n" + line + "\n")
+    _write(folder, "b.csv", ",".join(reversed(HEADER.split(","))) + "\n" + ",".join(reversed(line.split(","))) + "\n")
+    rows = read_listing_csv(spark, folder).collect()
+    assert len(rows) == 2 and rows[0] == rows[1] and rows[0].city == "São Paulo" and rows[0].area_m2 == 100.0

@@ -188,3 +188,26 @@ def test_windows_close_after_lateness_bound(spark, scratch):
     # late; event 5 (hour 5.5, delivered twice) counts once.  File c moves the
     # watermark to 14.5 h and closes every window before it.
     assert got == {(0, "within"): 1, (1, "within"): 1, (5, "within"): 1, (10, "within"): 1}
+
+
+def test_events_that_arrive_days_late_are_counted_once(spark, scratch):
+    """Newest file first, one restart per file: nothing is lost or repeated."""
+    import datetime as dt
+
+    from imobi import schema as S
+    from imobi.streaming.jobs import daily_event_counts
+
+    day = dt.datetime(2024, 3, 1, 12)
+    folder = os.path.join(scratch, "late")
+    # Made-up events; event 2 is delivered twice.
+    for number, events in enumerate([[(3, 9), (2, 9)], [(1, 0), (2, 9)], [(4, 4)]]):
+        rows = [(i, i, S.DELISTED, day, day + dt.timedelta(days=late)) for i, late in events]
+        (spark.createDataFrame(rows, "event_id long, listing_id long, kind string, event_time timestamp, ingested_at timestamp")
+         .coalesce(1).write.mode("append").parquet(folder))
+        stream = spark.readStream.schema(S.EVENTS_SCHEMA).parquet(folder)
+        seen = []
+        query = (daily_event_counts(stream).writeStream.outputMode("complete")
+                 .foreachBatch(lambda batch, _: seen.extend(batch.collect()))
+                 .option("checkpointLocation", os.path.join(scratch, "progress")).trigger(availableNow=True).start())
+        query.awaitTermination()
+    assert [r.events for r in seen[-1:]] == [4]
