@@ -29,7 +29,7 @@ _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _is_price_event() -> Column:
+def is_price_event() -> Column:
     return F.col("kind").isin(S.LISTED, S.PRICE_CHANGED) & F.col("price").isNotNull()
 
 
@@ -43,7 +43,7 @@ def event_structs(events: DataFrame) -> DataFrame:
     return events.select(
         "listing_id",
         F.struct("event_time", "event_id", "kind").alias("_latest"),
-        F.when(_is_price_event(),
+        F.when(is_price_event(),
                F.struct("event_time", "event_id", "price")).alias("_priced"),
         F.when(F.col("kind") == S.LISTED,
                F.struct("event_time", "event_id", *S.EVENT_ATTRIBUTES)).alias("_listed"),
@@ -179,7 +179,7 @@ def price_changes(events: DataFrame) -> DataFrame:
     in (event_time, event_id) order, and the change between them in percent
     (null when the first price is 0)."""
     ev = distinct_events(events.select("event_id", "listing_id", "kind", "event_time", "price"))
-    price_struct = F.when(_is_price_event(), F.struct("event_time", "event_id", "price"))
+    price_struct = F.when(is_price_event(), F.struct("event_time", "event_id", "price"))
     agg = ev.groupBy("listing_id").agg(
         F.sum((F.col("kind") == S.PRICE_CHANGED).cast("long")).alias("changes"),
         F.min(price_struct).alias("_first"),

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from imobi.operators import changes as C
+from imobi.operators import history as H
+from imobi.operators import places as PL
 from imobi.plans import exports as EX
 from imobi.plans import jobs as J
 from imobi.plans import reports as R
@@ -352,6 +354,25 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.run_all(read_listings(spark, data_dir), _writer(spark, "run_all_reports"))
 
 
+# Places and properties ------------------------------------------------------
+
+def listings_with_standard_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the listings with one spelling per city and district, and returns the names."""
+    listings = PL.with_standard_places(read_listings(spark, data_dir))
+    stored = _writer(spark, "standard_places").write("listings", listings)
+    return stored.select("listing_id", "listed_at", "city", "district")
+
+
+def same_property_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings under different identifiers that offer the same property."""
+    return PL.same_properties(read_listings(spark, data_dir))
+
+
+def missing_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated asking prices of listings without one, from comparable ones in the city."""
+    return PL.missing_prices(read_listings(spark, data_dir))
+
+
 # Change feed ----------------------------------------------------------------
 
 def current_listings_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,6 +412,23 @@ def relisted_listings_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.relisted_by_city(read_listing_events(spark, data_dir))
 
 
+def price_drop_before_delisting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: how often listings leave the market below their opening price, and by
+    how much on average."""
+    return H.price_drops_before_delisting(read_listing_events(spark, data_dir))
+
+
+def month_end_stock_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings on the market at each month's end and their mean asking price, per city."""
+    return H.month_end_stock(read_listing_events(spark, data_dir))
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every past state of each listing with its period of validity and returns it."""
+    periods = H.listing_periods(read_listing_events(spark, data_dir))
+    return _writer(spark, "listing_history").write("listing_history", periods, key="listing_id")
+
+
 def price_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing with at least one price change: the number of distinct price_changed
     events, the first and the latest price of its price events in (event_time,
