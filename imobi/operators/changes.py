@@ -12,12 +12,14 @@ runs unchanged as a Structured Streaming state update.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from imobi import schema as S
 from imobi.functions.expressions import utc_week_start
-from imobi.operators.dedupe import latest_per_key
 
 # event_id given to a listing's base row: lower than every real event id,
 # so a real event at the same time wins the tie.
@@ -34,6 +36,7 @@ def is_price_event() -> Column:
 
 
 FOLD_COLUMNS = ["_latest", "_priced", "_listed"]
+PART_COLUMNS = ["_base", *FOLD_COLUMNS]
 
 
 def event_structs(events: DataFrame) -> DataFrame:
@@ -83,64 +86,52 @@ def current_state(events: DataFrame) -> DataFrame:
     return fold(event_structs(events)).select(*state_columns())
 
 
-def base_events(listings: DataFrame) -> DataFrame:
-    """Turns the listings table into one 'listed' event per listing.
-
-    Each listing's latest row (greatest listed_at, ties to the higher price,
-    a null price lowest) becomes an event at listed_at with an id below
-    every real event id.
-    """
-    latest = latest_per_key(listings, "listing_id", ["listed_at", "price"], S.EVENT_ATTRIBUTES)
-    return latest.select(
-        F.lit(BASE_EVENT_ID).cast("long").alias("event_id"),
-        "listing_id",
-        F.lit(S.LISTED).alias("kind"),
-        F.col("listed_at").alias("event_time"),
-        "price",
-        *S.EVENT_ATTRIBUTES,
-    )
-
-
 def event_columns(events: DataFrame) -> DataFrame:
     return events.select("event_id", "listing_id", "kind", "event_time", "price",
                          *S.EVENT_ATTRIBUTES)
 
 
-def fold_onto_base(listings: DataFrame, events: DataFrame) -> DataFrame:
-    """Fold columns of the listings' base events merged with the feed's, one
-    row per listing in either.
+def base_and_feed(listings: DataFrame, events: DataFrame) -> DataFrame:
+    """What a listing's state is made of, one row per listing in either table:
+    its latest row in the listings (greatest listed_at, ties to the higher
+    price, a null price lowest) and the fold of its events.
 
-    Both sides are reduced to one row per listing first -- the listings by
-    their latest row, the feed by its fold -- and are then hash-partitioned
-    on ``listing_id`` already, so the full outer join that pairs them needs
-    no further shuffle.  The larger of the two values of every fold column
-    wins (``greatest`` skips a missing side), which equals folding all the
-    events at once.
+    Both sides are reduced to one row per listing first and are then
+    partitioned by listing already, so the join needs no further shuffle.
     """
-    base = event_structs(base_events(listings)).alias("b")
-    feed = fold(event_structs(event_columns(events))).alias("f")
-    return base.join(feed, "listing_id", "full_outer").select(
-        "listing_id", *[F.greatest(F.col(f"b.{c}"), F.col(f"f.{c}")).alias(c)
-                        for c in FOLD_COLUMNS])
+    base = listings.groupBy("listing_id").agg(
+        F.max(F.struct("listed_at", "price", *S.EVENT_ATTRIBUTES)).alias("_base"))
+    return base.join(fold(event_structs(event_columns(events))), "listing_id", "full_outer")
+
+
+def newer_parts(stored: DataFrame, parts: DataFrame) -> DataFrame:
+    """The rows of ``parts`` that change what is ``stored``, merged with it."""
+    both = parts.alias("new").join(stored.alias("old"), "listing_id", "left")
+    merged = {c: F.greatest(f"new.{c}", f"old.{c}") for c in PART_COLUMNS}
+    same = [merged[c].eqNullSafe(F.col(f"old.{c}")) for c in PART_COLUMNS]
+    return (both.where(~reduce(and_, same))
+            .select("listing_id", *[value.alias(c) for c, value in merged.items()]))
+
+
+def merged_state(parts: DataFrame) -> DataFrame:
+    """State columns of :func:`base_and_feed` rows, with the parts themselves
+    in a column of their own.  The base row acts as a listed event at listed_at."""
+    at = [F.col("_base.listed_at").alias("event_time"), F.lit(BASE_EVENT_ID).cast("long").alias("event_id")]
+    base = {
+        "_latest": F.when(F.col("_base").isNotNull(), F.struct(*at, F.lit(S.LISTED).alias("kind"))),
+        "_priced": F.when(F.col("_base.price").isNotNull(), F.struct(*at, F.col("_base.price").alias("price"))),
+        "_listed": F.when(F.col("_base").isNotNull(),
+                          F.struct(*at, *[F.col(f"_base.{a}").alias(a) for a in S.EVENT_ATTRIBUTES])),
+    }
+    applied = parts.select("listing_id", F.struct(*PART_COLUMNS).alias("parts"),
+                           *[F.greatest(base[c], F.col(c)).alias(c) for c in FOLD_COLUMNS])
+    return applied.select(*state_columns(), "parts")
 
 
 def upsert_state(listings: DataFrame, events: DataFrame) -> DataFrame:
     """Listings merged with the change feed: one row per listing in either.
-
-    The listings table contributes a base event per listing; the feed is
-    applied on top.  Since the fold is a maximum, applying the same events a
-    second time leaves the state unchanged.
-    """
-    return fold_onto_base(listings, events).select(*state_columns())
-
-
-def merge_fold(stored: DataFrame | None, events: DataFrame) -> DataFrame:
-    """Folds new events into a stored fold (``listing_id`` plus the fold
-    columns).  Keeps the fold columns so the result can be merged again."""
-    structs = event_structs(event_columns(events))
-    if stored is not None:
-        structs = stored.select("listing_id", *FOLD_COLUMNS).unionByName(structs)
-    return fold(structs)
+    Applying the same events a second time leaves the state unchanged."""
+    return merged_state(base_and_feed(listings, events)).drop("parts")
 
 
 def distinct_events(events: DataFrame) -> DataFrame:

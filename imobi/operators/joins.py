@@ -11,12 +11,15 @@ from imobi.session import ensure_spark_checkpoint_dir
 
 # About 10 MB of narrow rows: the size Spark itself broadcasts by default.
 DEFAULT_MAX_BROADCAST_ROWS = 50_000
+# Header, fixed-width fields and hash table entry of a narrow row in memory.
+_ROW_OVERHEAD_BYTES = 80
 
 
 def join_small_side(big: DataFrame, small: DataFrame, on: str | Sequence[str] | Column,
                     how: str = "inner",
                     max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                    materialize: bool = True) -> DataFrame:
+                    materialize: bool = True,
+                    max_bytes: int | None = None) -> DataFrame:
     """Joins ``big`` with ``small``, broadcasting ``small`` only when it is
     proven small.
 
@@ -24,12 +27,17 @@ def join_small_side(big: DataFrame, small: DataFrame, on: str | Sequence[str] |
     folder (nothing stays cached in executor memory) and counted with a
     limit.  Within the bound it is broadcast and ``big`` is joined where it
     lies, without a shuffle; beyond it the join is an ordinary shuffle join,
-    where adaptive execution still splits skewed keys.  Pass
+    where adaptive execution still splits skewed keys.  For narrow rows,
+    ``max_bytes`` bounds their size instead of their number.  Pass
     ``materialize=False`` when ``small`` is already stored or checkpointed.
     """
     if materialize:
         ensure_spark_checkpoint_dir(small.sparkSession)
         small = small.checkpoint(eager=True)
-    rows = small.limit(max_rows + 1).count()
-    side = F.broadcast(small) if rows <= max_rows else small
+    if max_bytes is None:
+        fits = small.limit(max_rows + 1).count() <= max_rows
+    else:
+        text = F.octet_length(F.concat_ws("", *[F.col(c).cast("string") for c in small.columns]))
+        fits = (small.agg(F.sum(text + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= max_bytes
+    side = F.broadcast(small) if fits else small
     return big.join(side, on=on, how=how)

@@ -1,10 +1,9 @@
-"""The listings state table, kept current by merging the change feed.
+"""The listings state table, kept current by merging listings and change feed.
 
-The table stores, next to each listing's visible state, the three maxima the
-state is made of (see :mod:`imobi.operators.changes`).  Merging new events is
-then one more fold of the stored maxima with the events' values: listings
-named by the events are updated, new ones inserted, and events already
-merged change nothing.
+The table stores, next to each listing's visible state, what it is made of: the
+listing's latest base row and the three maxima of its events (see
+:mod:`imobi.operators.changes`).  The base row is kept apart, so that a newer
+one without a price does not revive the price of an older one.
 """
 
 from __future__ import annotations
@@ -12,26 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from imobi.operators import changes as C
-from imobi.sources.sinks import SnapshotTable
+from imobi.sources.sinks import KeyedTable
 
 
 def upsert_into(spark: SparkSession, table_dir: str, listings: DataFrame,
                 events: DataFrame) -> DataFrame:
-    """Merges ``events`` into the listings state stored under ``table_dir``
-    and returns the visible state columns of the new snapshot.
+    """Merges ``listings`` and ``events`` into the state stored under
+    ``table_dir`` and returns its visible columns.
 
-    The first merge seeds the state from the listings table (each listing's
-    latest row acting as a listed event).  Each merge is committed as the
-    next snapshot of the table.
+    Either table may hold everything so far or only what is new.  A merge
+    writes the listings it changed; what was merged before changes nothing.
     """
-    table = SnapshotTable(spark, table_dir)
+    table = KeyedTable(spark, table_dir, "listing_id")
+    parts = C.base_and_feed(listings, events)
     stored = table.read()
-    if stored is None:
-        # First merge: the listings' base rows with the folded events.
-        merged = C.fold_onto_base(listings, events)
-    else:
-        merged = C.merge_fold(stored, events)
-    last = table.latest_batch()
-    table.commit(0 if last is None else last + 1,
-                 merged.select(*C.state_columns(), *C.FOLD_COLUMNS), key="listing_id")
+    if stored is not None:
+        parts = C.newer_parts(stored.select("listing_id", "parts.*"), parts)
+    table.upsert(table.next_batch(), C.merged_state(parts))
     return table.read().select(*C.STATE_COLUMNS)

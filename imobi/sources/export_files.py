@@ -6,11 +6,11 @@ between files, so columns are bound by header name, never by position.
 
 The parse is written with built-in expressions only and is distributed by
 line, not by file: the header row of every file is extracted once and joined
-back to that file's data lines.  That join has one row per file on one side;
-it is broadcast after counting shows it small, so the lines are never
-shuffled, and otherwise it is a shuffle join whose skewed keys (one huge
-file) adaptive execution splits across tasks.  No file is ever gathered into
-a single task.
+back to that file's data lines.  Most files share one of a few headers, so the
+lines first look up the number of their file's header and then the header
+itself.  The file names are broadcast while they take at most 128 MB, so the
+lines are not shuffled; beyond that it is a shuffle join whose skewed keys (one
+huge file) adaptive execution splits across tasks.
 
 CSV rules: fields are separated by commas outside double quotes; a quoted
 field may contain commas, and a doubled quote stands for one quote.  A comma
@@ -38,6 +38,8 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Decimal with an optional exponent, as Spark and most tools write doubles.
 FLOAT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
+MAX_FILE_NAME_BYTES = 128 << 20
+
 MISSING_COLUMNS = "missing_columns"
 FIELD_COUNT = "field_count"
 
@@ -133,31 +135,24 @@ def materialized_headers(lines: DataFrame) -> DataFrame:
     return file_headers(lines).checkpoint(eager=True)
 
 
-def _headers(lines: DataFrame, headers: DataFrame | None) -> tuple[DataFrame, bool]:
-    if headers is None:
-        return file_headers(lines), True
-    return headers, False
-
-
 def _data_lines(lines: DataFrame) -> DataFrame:
     return (lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
             .select("file_name", "line_no", "line"))
 
 
-def _position_column(header: str) -> str:
-    return "_at_" + S.HEADER_TO_COLUMN[header]
+def _with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Non-empty data lines of the files in ``headers``, with their header."""
+    layout = F.xxhash64("header").alias("layout")
+    bound = join_small_side(_data_lines(lines), headers.select("file_name", layout), "file_name",
+                            materialize=False, max_bytes=MAX_FILE_NAME_BYTES)
+    layouts = headers.groupBy(layout).agg(F.first("header").alias("header"))
+    return join_small_side(bound, layouts, "layout").drop("layout")
 
 
-def _bound_lines(lines: DataFrame, headers: DataFrame | None) -> DataFrame:
+def _bound_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Non-empty data lines of files that have every required header, with
-    their header, both field counts and the position of every required
-    column in the file (looked up once per file, on the small side)."""
-    headers, fresh = _headers(lines, headers)
-    complete = headers.where(F.size("missing") == 0).select(
-        "file_name", "header",
-        *[F.array_position("header", F.lit(h)).cast("int").alias(_position_column(h))
-          for h in REQUIRED_HEADERS])
-    return (join_small_side(_data_lines(lines), complete, on="file_name", materialize=fresh)
+    their header and both field counts."""
+    return (_with_headers(lines, headers.where(F.size("missing") == 0))
             .withColumn("found", field_count(F.col("line")))
             .withColumn("expected", F.size("header")))
 
@@ -169,10 +164,12 @@ def load_export_rows(lines: DataFrame, headers: DataFrame | None = None) -> Data
     whose field count differs from the header's.  Repeated lines are kept.
     ``headers`` may pass :func:`materialized_headers` of the same lines.
     """
+    if headers is None:
+        headers = materialized_headers(lines)
     bound = _bound_lines(lines, headers).where(F.col("found") == F.col("expected"))
     fields = bound.withColumn("fields", split_csv_line(F.col("line")))
     typed = [
-        parse_typed(F.element_at(F.col("fields"), F.col(_position_column(header))),
+        parse_typed(F.element_at(F.col("fields"), F.array_position("header", F.lit(header)).cast("int")),
                     data_type).alias(name)
         for header, name, data_type in S.EXPORT_HEADERS
     ]
@@ -187,8 +184,9 @@ def export_rejects(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     joined by '|'; in other files each non-empty data line with a wrong field
     count gives one row whose detail is the count found.
     """
-    all_headers, _ = _headers(lines, headers)
-    files = (all_headers.where(F.size("missing") > 0)
+    if headers is None:
+        headers = materialized_headers(lines)
+    files = (headers.where(F.size("missing") > 0)
              .select("file_name", F.lit(1).alias("line_no"),
                      F.lit(MISSING_COLUMNS).alias("reason"),
                      F.array_join("missing", "|").alias("detail")))
@@ -233,29 +231,18 @@ def export_schema_report(lines: DataFrame, headers: DataFrame | None = None) ->
     if all fit 64-bit integers, 'double' if all are decimal numbers, else
     'string'; a column without values is 'string'.
 
-    Each line yields the kind of every field position up to the widest
-    header, as columns rather than exploded rows, and the widest kind per
-    file and position is one aggregate combined on every map task; the
-    header fields are matched to it on the small per-file side.
+    Fields become one row each, reduced on every map task to the widest kind
+    per file and position, so the plan does not depend on the headers' width.
     """
     if headers is None:
         headers = materialized_headers(lines)
-    width = headers.agg(F.max(F.size("header"))).first()[0] or 0
-    header_fields = headers.select("file_name", F.posexplode("header").alias("pos", "column_name"))
+    fields = (_with_headers(lines, headers)
+              .where(field_count(F.col("line")) == F.size("header"))
+              .select("file_name", F.posexplode(split_csv_line(F.col("line"))).alias("pos", "value")))
+    kinds = fields.groupBy("file_name", "pos").agg(F.max(_value_kind(F.col("value"))).alias("kind"))
     names = F.when(F.col("kind") == 1, "int").when(F.col("kind") == 2, "bigint") \
         .when(F.col("kind") == 3, "double").otherwise("string")
-    if width == 0:
-        return header_fields.select("file_name", (F.col("pos") + 1).cast("int").alias("position"),
-                                    "column_name", F.lit("string").alias("data_type"))
-    fields = (join_small_side(_data_lines(lines), headers.select("file_name", "header"),
-                              "file_name", materialize=False)
-              .where(field_count(F.col("line")) == F.size("header"))
-              .select("file_name", split_csv_line(F.col("line")).alias("fields")))
-    kinds = (fields.groupBy("file_name")
-             .agg(*[F.max(_value_kind(F.try_element_at("fields", F.lit(i)))).alias(f"_k{i}")
-                    for i in range(1, width + 1)])
-             .select("file_name", F.array(*[f"_k{i}" for i in range(1, width + 1)]).alias("kinds")))
-    return (header_fields.join(kinds, "file_name", "left")
+    return (headers.select("file_name", F.posexplode("header").alias("pos", "column_name"))
+            .join(kinds, ["file_name", "pos"], "left")
             .select("file_name", (F.col("pos") + 1).cast("int").alias("position"), "column_name",
-                    F.element_at("kinds", F.col("pos") + 1).alias("kind"))
-            .select("file_name", "position", "column_name", names.alias("data_type")))
+                    names.alias("data_type")))

@@ -73,36 +73,40 @@ def list_committed(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return sorted(found)
 
 
-class SnapshotTable:
-    """A table replaced as a whole by numbered, committed snapshots.
+class _Batches:
+    """Numbered batches, each committed once into a folder of its own.
 
-    ``commit(batch, df)`` writes ``df`` into a new folder for ``batch``;
-    committing a batch that is already committed does nothing, which makes a
-    re-run of a streaming micro-batch harmless.  ``read()`` returns the newest
-    committed snapshot.
+    A batch that is already committed is skipped, so a micro-batch that runs
+    again is harmless.  The writer of a table lists its folder once and then
+    remembers what it commits; readers list it anew.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[int, str] | None = None
 
     def committed(self) -> list[tuple[int, str]]:
         return list_committed(self.spark, self.root)
 
-    def is_committed(self, batch: int) -> bool:
-        return any(b == batch for b, _ in self.committed())
+    def known(self) -> dict[int, str]:
+        if self._known is None:
+            self._known = dict(self.committed())
+        return self._known
 
-    def commit(self, batch: int, df: DataFrame, key: str | None = None) -> None:
-        if self.is_committed(batch):
+    def _write(self, batch: int, df: DataFrame) -> None:
+        if batch in self.known():
             return
         path = f"{self.root}/batch={batch:012d}-{uuid.uuid4().hex[:8]}"
-        if key is not None:
-            df = df.sortWithinPartitions(key)
         df.write.mode("errorifexists").parquet(path)
+        self.known()[batch] = path
 
-    def latest_batch(self) -> int | None:
-        done = self.committed()
-        return done[-1][0] if done else None
+
+class SnapshotTable(_Batches):
+    """A table replaced as a whole by each batch; ``read()`` returns the newest."""
+
+    def commit(self, batch: int, df: DataFrame, key: str | None = None) -> None:
+        self._write(batch, df if key is None else df.sortWithinPartitions(key))
 
     def read(self, schema: str | None = None) -> DataFrame | None:
         done = self.committed()
@@ -113,25 +117,11 @@ class SnapshotTable:
         return self.spark.read.parquet(done[-1][1])
 
 
-class AppendTable:
-    """A table grown by committed batches; it reads as the union of them.
-
-    Each batch is written once into its own folder; a batch that is already
-    committed is skipped, so replaying a micro-batch adds no rows twice.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def committed(self) -> list[tuple[int, str]]:
-        return list_committed(self.spark, self.root)
+class AppendTable(_Batches):
+    """A table grown by committed batches; it reads as the union of them."""
 
     def append(self, batch: int, df: DataFrame) -> None:
-        if any(b == batch for b, _ in self.committed()):
-            return
-        path = f"{self.root}/batch={batch:012d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        self._write(batch, df)
 
     def read(self, schema: str) -> DataFrame:
         paths = [p for _, p in self.committed()]
@@ -167,18 +157,21 @@ class KeyedTable:
         self.base = SnapshotTable(spark, f"{self.root}/base")
         self.changes = AppendTable(spark, f"{self.root}/changes")
 
-    def _pending(self) -> tuple[tuple[int, str] | None, list[tuple[int, str]]]:
+    @staticmethod
+    def _pending(bases: list[tuple[int, str]], changes: list[tuple[int, str]]):
         """The latest base snapshot and the change batches after it."""
-        done = self.base.committed()
-        base = done[-1] if done else None
+        base = max(bases, default=None)
         after = -1 if base is None else base[0]
-        return base, [(b, p) for b, p in self.changes.committed() if b > after]
+        return base, [(b, p) for b, p in sorted(changes) if b > after]
+
+    def next_batch(self) -> int:
+        return max(self.changes.known(), default=-1) + 1
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Records the changed rows of ``batch``; a batch already recorded is
         skipped, so a replayed micro-batch changes nothing."""
         self.changes.append(batch, rows.withColumn(self.BATCH, F.lit(batch).cast("long")))
-        base, pending = self._pending()
+        base, pending = self._pending(list(self.base.known().items()), list(self.changes.known().items()))
         if len(pending) >= self.compact_every:
             self.base.commit(pending[-1][0], self._combine(base, pending), key=self.key)
 
@@ -203,7 +196,7 @@ class KeyedTable:
     def read(self, schema: str | None = None) -> DataFrame | None:
         """The newest row of every key; with ``schema``, an empty table of
         that schema when nothing is recorded yet."""
-        df = self._combine(*self._pending())
+        df = self._combine(*self._pending(self.base.committed(), self.changes.committed()))
         if df is None and schema is not None:
             return self.spark.createDataFrame([], schema)
         return df

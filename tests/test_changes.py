@@ -248,3 +248,26 @@ def test_relisting_gaps_of_a_hot_listing(spark, batch_rows):
     assert len(got) == len(want) and len(got) > 100
     for g, w in zip(got, want):
         assert g[:3] == w[:3] and g[3] == pytest.approx(w[3]) and g[4] == w[4]
+
+
+def test_later_merges_take_new_and_reposted_listings(spark, scratch):
+    """Made-up listings added and posted again between merges give the state
+    of one full rebuild, and a merge writes only the listings it changed."""
+    import glob
+
+    steps = [
+        ([listing_row(1, 0, 100.0, "Rio"), listing_row(2, 0, 50.0, "Bauru")], [ev(1, 1, "price_changed", 2, 90.0)]),
+        # Listing 3 is new; listing 2 is posted again without a price.
+        ([listing_row(2, 5, None, "Bauru"), listing_row(3, 1, 70.0, "Lins")], []),
+        ([listing_row(1, 9, 120.0, "Rio Novo")], [ev(2, 3, "delisted", 8), ev(1, 1, "price_changed", 2, 90.0)]),
+        ([listing_row(1, 9, 120.0, "Rio Novo")], [ev(2, 3, "delisted", 8)]),
+    ]
+    rows, events = [], []
+    for new_rows, new_events in steps:
+        rows, events = rows + new_rows, events + new_events
+        listings = spark.createDataFrame(rows, S.LISTINGS_SCHEMA)
+        got = upsert_into(spark, f"{scratch}/state", listings, spark.createDataFrame(new_events, S.EVENTS_SCHEMA))
+        want = C.upsert_state(listings, spark.createDataFrame(events, S.EVENTS_SCHEMA))
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    written = [spark.read.parquet(p).count() for p in sorted(glob.glob(f"{scratch}/state/changes/batch=*"))]
+    assert written == [2, 2, 2, 0]

@@ -131,3 +131,21 @@ def test_value_kinds_at_range_edges(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = {r.v: r.k for r in df.select("v", X._value_kind(F.col("v")).alias("k")).collect()}
     assert got == {v: _python_kind(v) for v in values}
+
+
+def test_one_wide_header_and_many_files(spark):
+    """A made-up junk header of 1,500 fields leaves the plan as it is, and many
+    files of one layout are loaded without a shuffle of their lines."""
+    from pyspark.sql import functions as F
+
+    wide = [("wide.csv", 1, ",".join(f"x{i}" for i in range(1500))), ("wide.csv", 2, ",".join(["7"] * 1500))]
+    lines = spark.createDataFrame(LINES + wide, "file_name string, line_no int, line string")
+    got = sorted(tuple(r) for r in X.export_schema_report(lines).collect())
+    assert got == sorted(schema_report(LINES + wide))
+
+    rows = spark.createDataFrame([(1, HEADER), (2, "1,Rio,Centro,100,2,2,2000,1,700000")], "line_no int, line string")
+    many = spark.range(60_000).select(F.concat(F.lit("f"), "id").alias("file_name")).crossJoin(F.broadcast(rows))
+    loaded = X.load_export_rows(many)
+    plan = loaded._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    assert loaded.count() == 60_000
