@@ -239,3 +239,20 @@ def test_word_model_beats_single_words_on_held_out_texts(spark):
     held = [r for r in got if r.held_out and r.doc_id is not None and r.doc_id < 400]
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
     assert word_model.text_scores(table.limit(0)).count() == 0
+
+
+def test_near_copies_among_documents_of_one_template_are_linked(spark):
+    """Made-up documents on one template, too different to be linked, each with a near copy."""
+    template, rows = prose(254).split(), []
+    for i in range(100):
+        own = template + prose(50).split()
+        copy = list(own)
+        for at in range(257, 298, 6):
+            copy[at] = prose(1)
+        rows += [(i, " ".join(own)), (1000 + i, " ".join(copy))]
+    sets = {i: shingles(text) for i, text in rows}
+    both = {(a, b): len(sets[a] & sets[b]) for a in sets for b in sets if a < b}
+    alike = {(a, b) for (a, b), n in both.items() if 100 * n >= 75 * (len(sets[a]) + len(sets[b]) - n)}
+    assert alike == {(i, 1000 + i) for i in range(100)}
+    got = minhash_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 1000 for i in sets}
