@@ -1,8 +1,9 @@
 """Removes passages that repeat across documents, by content-defined chunks.
 
 A gear hash rolls over the last four words of a text and ends a chunk where it
-falls below a threshold, on average every fifth word.  Chunk ends depend only
-on the words around them, so a passage is cut alike wherever it stands, and an
+falls below a threshold, on average every fifth word.  Where twelve words hold no
+such end, their smallest hash ends a chunk, each time it occurs, so lines that
+repeat are cut too.  Chunk ends depend only on the words around them, so a passage is cut alike wherever it stands, and an
 insertion changes only the chunks that it touches.  Chunks are compared by
 digest.  The document of smallest id keeps a chunk; a run of repeated chunks of
 at least 18 words in another document is a repeated passage.  A few words at
@@ -24,10 +25,29 @@ from imobi.llm.text_arrays import span_hashes, text_bytes, text_slices, word_has
 
 GEAR_WORDS = 4
 MEAN_CHUNK_WORDS = 5
+MAX_CHUNK_WORDS = 12
 MIN_PASSAGE_WORDS = 18
 DIGEST_WORDS = 8
 MAX_BROADCAST_PASSAGES = 200_000  # a few megabytes
 
+
+def _chunk_ends(rolled: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Whether a chunk ends with each word: at hashes below the threshold, and at
+    the smallest of every ``MAX_CHUNK_WORDS`` words of a text that have none."""
+    keys = (rolled >> np.uint64(32)).astype(np.uint32)
+    keys[keys < (1 << 32) // MEAN_CHUNK_WORDS] = 0
+    windows = len(keys) - MAX_CHUNK_WORDS + 1
+    bound = np.zeros(len(keys), np.uint32)
+    if windows > 0:
+        least = keys[:windows].copy()
+        for ahead in range(1, MAX_CHUNK_WORDS):
+            np.minimum(least, keys[ahead:ahead + windows], out=least)
+        least[owner[:windows] != owner[MAX_CHUNK_WORDS - 1:]] = 0
+        for ahead in range(MAX_CHUNK_WORDS):
+            np.maximum(bound[ahead:ahead + windows], least, out=bound[ahead:ahead + windows])
+    return keys == bound
+
+
 def chunks(raw: np.ndarray, begins: np.ndarray, ends: np.ndarray,
            owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, end word and digest of every chunk of the given words."""
@@ -37,7 +57,7 @@ def chunks(raw: np.ndarray, begins: np.ndarray, ends: np.ndarray,
     rolled = words.copy()
     for back in range(1, GEAR_WORDS):
         rolled[back:] += np.where(owner[back:] == owner[:-back], words[:-back] << np.uint64(back), np.uint64(0))
-    last = (rolled >> np.uint64(32)) < np.uint64((1 << 32) // MEAN_CHUNK_WORDS)
+    last = _chunk_ends(rolled, owner)
     last[:-1] |= owner[1:] != owner[:-1]
     last[-1] = True
     stop = np.flatnonzero(last) + 1

@@ -256,3 +256,13 @@ def test_near_copies_among_documents_of_one_template_are_linked(spark):
     assert alike == {(i, 1000 + i) for i in range(100)}
     got = minhash_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in got} == {i: i % 1000 for i in sets}
+
+
+def test_shared_passages_that_repeat_a_short_line_are_found(spark):
+    """Made-up texts: pairs of documents share one line, repeated, between other words."""
+    rows = []
+    for i in range(60):
+        shared = " ".join([prose(6)] * 12)
+        rows += [(k, f"{prose(30)} {shared} {prose(30)}") for k in (i, 1000 + i)]
+    got = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.first_id == r.doc_id - 1000} == {1000 + i for i in range(60)}
