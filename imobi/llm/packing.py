@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import base64
 import os
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -46,10 +45,9 @@ def encoder(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
-def _cutter(folder: str, window: int, with_ids: bool):
+def _cutter(folder: str, window: int):
     """Cuts the token ids of each text into windows and a numbered rest."""
-    half = window // 2
-    names = ["id", "start", "length", "crc", "crc_head", "crc_tail", "doc_tokens", "part", "nth", *["ids"] * with_ids]
+    names = ["id", "start", "length", "doc_tokens", "part", "nth", "ids"]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64)
@@ -63,8 +61,7 @@ def _cutter(folder: str, window: int, with_ids: bool):
                     for start in range(0, len(ids), window):
                         own = ids[start:start + window].tobytes()
                         n = len(own) // 4
-                        rows.append((key, start, n, zlib.crc32(own), zlib.crc32(own[:4 * half]),
-                                     zlib.crc32(own[4 * half:]), len(ids), part, int(seen[n]), *[own] * with_ids))
+                        rows.append((key, start, n, len(ids), part, int(seen[n]), own))
                         seen[n] += 1
                 yield pa.record_batch([pa.array(column) for column in zip(*rows)], names)
 
@@ -195,35 +192,28 @@ def _placer(plan: PackingPlan):
                 own = np.flatnonzero(lengths == n)
                 for which, begin, size, sequence, offset in plan.places(int(n), ranks[own]):
                     rows = batch.take(pa.array(own[which]))
-                    crc = "crc" if size == n else "crc_tail" if begin else "crc_head"
+                    ids = [x[4 * begin:4 * (begin + size)] for x in rows.column("ids").to_pylist()]
                     columns = {"id": rows.column("id"), "start": pa.array(rows.column("start").to_numpy() + begin),
-                               "length": pa.array(np.full(len(rows), size)), "ids_crc32": rows.column(crc),
-                               "doc_tokens": rows.column("doc_tokens"), "sequence_id": pa.array(sequence),
-                               "offset": pa.array(offset)}
-                    if "ids" in batch.schema.names:
-                        columns["ids"] = pa.array([x[4 * begin:4 * (begin + size)] for x in rows.column("ids").to_pylist()],
-                                                  pa.binary())
+                               "length": pa.array(np.full(len(rows), size)), "doc_tokens": rows.column("doc_tokens"),
+                               "sequence_id": pa.array(sequence), "offset": pa.array(offset), "ids": pa.array(ids, pa.binary())}
                     yield pa.record_batch(columns)
 
     return place
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col: str = "text",
-                  window: int = WINDOW_TOKENS, with_ids: bool = True) -> DataFrame:
+                  window: int = WINDOW_TOKENS) -> DataFrame:
     """Cuts and packs the token ids of all documents.
 
     One row per piece: the document's id, start (its ids before the piece),
     length, ids_crc32, doc_tokens (with the end id that closes each document),
-    sequence_id, offset in the sequence and, unless ``with_ids`` is false, ids
-    (little-endian unsigned 32-bit).  A null text is an empty one and gives one
+    sequence_id, offset in the sequence and ids (little-endian unsigned 32-bit).  A null text is an empty one and gives one
     piece with the end id.  Repeated rows are packed as often as they occur.
     Other columns are ignored.
     """
     kept = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    ids = ", ids binary" * with_ids
-    pieces = stored(kept.mapInArrow(_cutter(tokenizer_dir, window, with_ids),
-                                    "id bigint, start bigint, length bigint, crc bigint, crc_head bigint, crc_tail bigint,"
-                                    "doc_tokens bigint, part bigint, nth bigint" + ids), "token-pieces")
+    pieces = stored(kept.mapInArrow(_cutter(tokenizer_dir, window), "id bigint, start bigint, length bigint, doc_tokens bigint,"
+                                                                    "part bigint, nth bigint, ids binary"), "token-pieces")
 
     # Rank of a rest among all of its length: those of earlier tasks, then its
     # number within the task that cut it.
@@ -238,11 +228,11 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", t
 
     ranked = (join_small_side(pieces, parts.select("length", "part", earlier.alias("earlier")), ["length", "part"])
               .withColumn("rank", F.col("earlier") + F.col("nth")).drop("earlier", "nth", "part"))
-    out = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids]
-    whole = (ranked.filter(F.col("length") == window).withColumnRenamed("crc", "ids_crc32")
+    out = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
+    whole = (ranked.filter(F.col("length") == window).withColumn("ids_crc32", F.crc32("ids"))
              .withColumns({"sequence_id": F.col("rank"), "offset": F.lit(0).cast("bigint")}).select(out))
     rests = (ranked.filter(F.col("length") < window)
-             .mapInArrow(_placer(plan), "id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint,"
-                                        "sequence_id bigint, offset bigint" + ids)
-             .withColumn("sequence_id", F.col("sequence_id") + full).select(out))
+             .mapInArrow(_placer(plan), "id bigint, start bigint, length bigint, doc_tokens bigint,"
+                                        "sequence_id bigint, offset bigint, ids binary")
+             .withColumns({"sequence_id": F.col("sequence_id") + full, "ids_crc32": F.crc32("ids")}).select(out))
     return whole.unionByName(rests).withColumnRenamed("id", id_col)

@@ -34,9 +34,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
-    return packing.packed_pieces(read_corpus_table(spark, data_dir, "documents"),
-                                 os.environ["TOKENIZER_DIR"], with_ids=False)
+    """The token ids of every document in pieces, and where each lies in the training sequences."""
+    return packing.packed_pieces(read_corpus_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from imobi.llm import (chat_windows, embedding_links, host_trust, html_text, minhash_dedup, packing, passage_dedup,
-                       quality_rules, source_mix, word_model)
+                       quality_rules, runners, source_mix, word_model)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 RANDOM = np.random.default_rng(5)
@@ -266,3 +266,9 @@ def test_shared_passages_that_repeat_a_short_line_are_found(spark):
         rows += [(k, f"{prose(30)} {shared} {prose(30)}") for k in (i, 1000 + i)]
     got = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id for r in got if r.first_id == r.doc_id - 1000} == {1000 + i for i in range(60)}
+
+
+def test_stored_documents_are_packed_with_their_ids(spark, docs, scratch):
+    docs.write.parquet(os.path.join(scratch, "documents.parquet"))
+    rows = runners.packed_documents(spark, scratch).collect()
+    assert rows and all(zlib.crc32(bytes(r.ids)) == r.ids_crc32 and len(r.ids) == 4 * r.length for r in rows)
