@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imobi.llm import embedding_links, host_trust, html_text, minhash_dedup, packing, passage_dedup, quality_rules, source_mix, word_model
+from imobi.llm import (embedding_links, filter_audit, host_trust, html_text, minhash_dedup, packing, passage_dedup, quality_rules,
+                       source_divergence, source_mix, word_model)
 from imobi.llm.tables import read_corpus_table
 
 
@@ -65,3 +66,14 @@ def visible_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a model of the training documents."""
     return word_model.text_scores(read_corpus_table(spark, data_dir, "documents"))
+
+
+def document_filter_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document filter removes per source, in every order of the filters."""
+    lists = filter_audit.failing_ids(*[read_corpus_table(spark, data_dir, t) for t in ("documents", "labels")])
+    return filter_audit.filter_interactions(lists)
+
+
+def document_source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms typical of each."""
+    return source_divergence.source_divergence(read_corpus_table(spark, data_dir, "documents"))

@@ -52,12 +52,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin, end and text number of every word."""
+def word_spans(raw: np.ndarray, offsets: np.ndarray,
+               separator: np.ndarray = _SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end and text number of every word, or of every run of bytes that
+    ``separator``, a flag for each of the 256 byte values, does not hold."""
     if not len(raw):
         none = np.zeros(0, np.int64)
         return none, none, none
-    inside = ~_SEPARATOR[raw]
+    inside = ~separator[raw]
     before = np.empty(len(raw), bool)
     before[0], before[1:] = False, inside[:-1]
     after = np.empty(len(raw), bool)
@@ -96,9 +98,9 @@ def span_hashes(codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.n
     return mixed((sums[ends] - sums[begins]) * down[begins])
 
 
-def word_hashes(raw: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each word without regard to the case of A-Z."""
-    return span_hashes(_LOWER_CODES[raw], begins, ends)
+def word_hashes(raw: np.ndarray, begins: np.ndarray, ends: np.ndarray, with_case: bool = False) -> np.ndarray:
+    """A hash of each word, unless ``with_case`` without regard to the case of A-Z."""
+    return span_hashes((_BYTE_CODES if with_case else _LOWER_CODES)[raw], begins, ends)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
