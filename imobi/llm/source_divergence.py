@@ -24,7 +24,8 @@ from imobi.operators.joins import join_small_side
 
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
-SLICE = 1 << 22
+HELD_ROWS = 1_000_000  # terms counted in a task before they are passed on
+EMIT_ROWS = 50_000
 
 # Terms are runs of ASCII letters and of all characters beyond ASCII.
 _BETWEEN = np.zeros(256, dtype=bool)
@@ -39,29 +40,64 @@ def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
 
 
+class _TermCounts:
+    """Occurrences and documents of the terms of each source, added up in a task."""
+
+    def __init__(self):
+        self.groups: dict[tuple[str, str], int] = {}
+        self.held: list[tuple] = []
+
+    def add(self, langs: pa.Array, sources: pa.Array, texts: pa.Array) -> None:
+        group = np.array([self.groups.setdefault(names, len(self.groups)) for names in zip(langs.to_pylist(), sources.to_pylist())])
+        raw, offsets = text_bytes(texts)
+        begins, ends, owner = word_spans(raw, offsets, _BETWEEN)
+        if not len(begins):
+            return
+        terms = word_hashes(raw, begins, ends)
+        order, runs = _grouped(mixed(terms + owner.astype(np.uint64) * _OWNER))
+        one = order[runs]  # a row for each term of a document
+        times = np.diff(np.append(runs, len(order)))
+        keys = mixed(terms[one] + group[owner[one]].astype(np.uint64) * _GROUP)
+        order, runs = _grouped(keys)
+        first = order[runs]
+        text = raw.tobytes().lower()  # only A-Z change
+        names = pa.array([text[a:b] for a, b in zip(begins[one[first]], ends[one[first]])], pa.binary())
+        self.held.append((keys[first], group[owner[one[first]]], np.add.reduceat(times[order], runs),
+                          np.diff(np.append(runs, len(order))), names))
+
+    def rows(self) -> int:
+        return sum(len(keys) for keys, *_ in self.held)
+
+    def combine(self) -> None:
+        if len(self.held) > 1:
+            keys, group, times, docs = (np.concatenate(column) for column in list(zip(*self.held))[:4])
+            order, runs = _grouped(keys)
+            first = order[runs]
+            names = pa.concat_arrays([names for *_, names in self.held]).take(pa.array(first))
+            self.held = [(keys[first], group[first], np.add.reduceat(times[order], runs), np.add.reduceat(docs[order], runs), names)]
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        self.combine()
+        langs, sources = (pa.array(names, pa.string()) for names in zip(*self.groups)) if self.groups else (None, None)
+        for _, group, times, docs, names in self.held:
+            for lo in range(0, len(group), EMIT_ROWS):
+                part = slice(lo, lo + EMIT_ROWS)
+                yield pa.record_batch([langs.take(pa.array(group[part])), sources.take(pa.array(group[part])),
+                                       names[part].cast(pa.string()), pa.array(times[part]), pa.array(docs[part])],
+                                      ["lang", "source", "term", "n", "docs"])
+        self.held = []
+
+
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each term, added up over slices of the texts."""
+    counts = _TermCounts()
     for batch in batches:
-        for lo, hi in text_slices(batch.column("text"), SLICE):
-            part = batch.slice(lo, hi - lo)
-            raw, offsets = text_bytes(part.column("text"))
-            begins, ends, owner = word_spans(raw, offsets, _BETWEEN)
-            if not len(begins):
-                continue
-            names = [part.column(c).dictionary_encode() for c in ("lang", "source")]
-            group = names[0].indices.to_numpy() * len(names[1].dictionary) + names[1].indices.to_numpy()
-            terms = word_hashes(raw, begins, ends)
-            order, runs = _grouped(mixed(terms + owner.astype(np.uint64) * _OWNER))
-            one = order[runs]  # a row for each term of a document
-            times = np.diff(np.append(runs, len(order)))
-            order, runs = _grouped(mixed(terms[one] + group[owner[one]].astype(np.uint64) * _GROUP))
-            first = one[order[runs]]
-            text = raw.tobytes().lower()  # only A-Z change
-            yield pa.record_batch([
-                *[name.dictionary.take(name.indices.take(pa.array(owner[first]))) for name in names],
-                pa.array([text[a:b] for a, b in zip(begins[first], ends[first])], pa.binary()).cast(pa.string()),
-                pa.array(np.add.reduceat(times[order], runs)), pa.array(np.diff(np.append(runs, len(order))))],
-                ["lang", "source", "term", "n", "docs"])
+        for lo, hi in text_slices(batch.column("text")):
+            counts.add(*[batch.column(c).slice(lo, hi - lo) for c in ("lang", "source", "text")])
+            if counts.rows() > HELD_ROWS:
+                counts.combine()
+                if counts.rows() > HELD_ROWS // 2:
+                    yield from counts.batches()
+    yield from counts.batches()
 
 
 def _share(count: str, size: str, terms: str) -> Column:
@@ -70,8 +106,9 @@ def _share(count: str, size: str, terms: str) -> Column:
                   f"div cast({size} + {terms} as decimal(19, 0))")
 
 
-def _apart() -> Column:
-    return F.expr("(p - q) * (p - q) div q")
+def _apart(p: str, q: str) -> Column:
+    """How far share ``p`` lies from ``q``, in terms of ``q``."""
+    return F.expr(f"({p} - {q}) * ({p} - {q}) div {q}")
 
 
 def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
@@ -89,26 +126,28 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     """
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
                           for c, name in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))])
-    counts = (texts.mapInArrow(_term_counts, "lang string, source string, term string, n bigint, docs bigint")
-              .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    same_term = Window.partitionBy("lang", "term")  # one row per source
-    used = stored(counts.withColumns({"in_lang": F.sum("n").over(same_term), "in_docs": F.sum("docs").over(same_term),
-                                      "nth": F.row_number().over(same_term.orderBy("source"))})
-                  .filter(F.col("in_docs") >= MIN_DOCUMENTS).drop("docs", "in_docs"), "term-counts")
+    counts = texts.mapInArrow(_term_counts, "lang string, source string, term string, n bigint, docs bigint")
+    # Dealt out by term once: both sums then find their rows in place.
+    used = stored(counts.repartition("lang", "term").groupBy("lang", "source", "term")
+                  .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+                  .groupBy("lang", "term").agg(F.sum("n").alias("in_lang"), F.sum("docs").alias("docs"),
+                                               F.collect_list(F.struct("source", "n")).alias("uses"))
+                  .filter(F.col("docs") >= MIN_DOCUMENTS).drop("docs"), "term-counts")
+    uses = used.select("lang", "term", "in_lang", F.explode("uses").alias("use")).select("lang", "term", "in_lang", "use.*")
 
     # One row per source, those without terms included.
-    langs = used.groupBy("lang").agg(F.sum("n").alias("lang_size"), F.sum((F.col("nth") == 1).cast("bigint")).alias("terms"))
-    sizes = used.groupBy("lang", "source").agg(F.sum("n").alias("size"))
+    langs = used.groupBy("lang").agg(F.sum("in_lang").alias("lang_size"), F.count("*").alias("terms"))
+    sizes = uses.groupBy("lang", "source").agg(F.sum("n").alias("size"))
     sources = stored(texts.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(langs, "lang", "left")
                      .fillna(0, ["size", "lang_size", "terms"]), "source-sizes")
-    return _pairs(used, sources).unionByName(_terms(used, sources, top))
+    return _pairs(used, uses, sources).unionByName(_terms(uses, sources, top))
 
 
-def _terms(used: DataFrame, sources: DataFrame, top: int) -> DataFrame:
+def _terms(uses: DataFrame, sources: DataFrame, top: int) -> DataFrame:
     group = ["lang", "source"]
-    cells = (join_small_side(used.groupBy(*group, "n", "in_lang").agg(F.count("*").alias("members")), sources, group, materialize=False)
+    cells = (join_small_side(uses.groupBy(*group, "n", "in_lang").agg(F.count("*").alias("members")), sources, group, materialize=False)
              .withColumns({"p": _share("n", "size", "terms"), "q": _share("in_lang", "lang_size", "terms")})
-             .filter("p > q").select(*group, "n", "in_lang", "members", _apart().alias("value")))
+             .filter("p > q").select(*group, "n", "in_lang", "members", _apart("p", "q").alias("value")))
     cells = stored(cells, "term-cells")
     falling = Window.partitionBy(*group).orderBy(F.col("value").desc())
     # Each value has a member, so no more than the first ``top`` values can matter.
@@ -118,26 +157,24 @@ def _terms(used: DataFrame, sources: DataFrame, top: int) -> DataFrame:
     least = values.groupBy(*group).agg(F.min("value").alias("least"))
     reported = join_small_side(cells, least, group).filter("value >= least").select(*group, "n", "in_lang", "value")
     in_order = Window.partitionBy(*group).orderBy(F.col("value").desc(), "term")
-    return (join_small_side(used, reported, [*group, "n", "in_lang"])
+    return (join_small_side(uses, reported, [*group, "n", "in_lang"])
             .withColumn("rank", F.row_number().over(in_order)).filter(F.col("rank") <= top)
             .select(*group, F.lit("term").alias("part"), F.col("term").alias("item"), "value", "rank"))
 
 
-def _pairs(used: DataFrame, sources: DataFrame) -> DataFrame:
+def _pairs(used: DataFrame, uses: DataFrame, sources: DataFrame) -> DataFrame:
     """Cells of two sources hold the terms that occur a and b times in them.
 
     Terms of both are counted; how many only one of them has, or neither,
     follows from the terms of each and of the language.
     """
     pair = ["lang", "source", "item"]
-    by_term = used.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("uses"))
-    both = (by_term.select("lang", "uses", F.explode("uses").alias("x")).select("lang", "x", F.explode("uses").alias("y"))
-            .filter("x.source <> y.source")
-            .groupBy("lang", F.col("x.source").alias("source"), F.col("y.source").alias("item"), F.col("x.n").alias("a"), F.col("y.n").alias("b"))
-            .agg(F.count("*").alias("m")))
+    both = (used.select("lang", "uses", F.explode("uses").alias("x")).select("lang", "x.*", F.explode("uses").alias("y"))
+            .select("lang", "source", F.col("n").alias("a"), F.col("y.source").alias("item"), F.col("y.n").alias("b"))
+            .filter("source < item").groupBy(*pair, "a", "b").agg(F.count("*").alias("m")))
     others = sources.select("lang", F.col("source").alias("item"), F.col("size").alias("item_size"))
-    pairs = stored(sources.join(others, "lang").filter("source <> item"), "source-pairs")
-    single = used.groupBy("lang", "source", "n").agg(F.count("*").alias("m"))
+    pairs = stored(sources.join(others, "lang").filter("source < item"), "source-pairs")
+    single = uses.groupBy("lang", "source", "n").agg(F.count("*").alias("m"))
 
     def cells(df: DataFrame, *signed: tuple[str, str, str]) -> DataFrame:
         found = F.array(*[F.struct(F.expr(a).cast("bigint").alias("a"), F.expr(b).cast("bigint").alias("b"),
@@ -150,9 +187,12 @@ def _pairs(used: DataFrame, sources: DataFrame) -> DataFrame:
              .unionByName(cells(single.withColumnRenamed("source", "item").join(names, ["lang", "item"]), ("0", "n", "m"), ("0", "0", "-m")))
              .unionByName(cells(pairs, ("0", "0", "terms")))
              .groupBy(*pair, "a", "b").agg(F.sum("m").alias("m")).filter("m > 0"))
-    values = (join_small_side(every, pairs, pair, materialize=False)
-              .withColumns({"p": _share("a", "size", "terms"), "q": _share("b", "item_size", "terms")})
-              .groupBy(*pair).agg(F.sum(_apart() * F.col("m")).alias("value")))
+    apart = (join_small_side(every, pairs, pair, materialize=False)
+             .withColumns({"p": _share("a", "size", "terms"), "q": _share("b", "item_size", "terms")})
+             .groupBy(*pair).agg(F.sum(_apart("p", "q") * F.col("m")).alias("there"), F.sum(_apart("q", "p") * F.col("m")).alias("back")))
+    values = (names.join(apart, pair, "left").fillna(0, ["there", "back"])
+              .select("lang", F.explode(F.array(F.struct("source", "item", F.col("there").alias("value")),
+                                                F.struct(F.col("item").alias("source"), F.col("source").alias("item"), F.col("back").alias("value")))).alias("x"))
+              .select("lang", "x.*"))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "item"))
-    return (names.join(values, pair, "left").fillna(0, ["value"])
-            .select("lang", "source", F.lit("pair").alias("part"), "item", "value", rank.alias("rank")))
+    return values.select("lang", "source", F.lit("pair").alias("part"), "item", "value", rank.alias("rank"))
