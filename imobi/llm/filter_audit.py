@@ -113,24 +113,27 @@ def _range_lists(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([part]), *[pa.array([ids], pa.list_(pa.int64())) for ids in lists]], ["part", *_LISTS])
 
 
-def _posting_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _posting_lists(range_rows: int):
     """Cuts rows in order of id into ranges; no id lies in two of them."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= RANGE_ROWS:
-            rows = pa.Table.from_batches(held)
-            ids = rows.column("id").to_numpy()
-            upto = int(np.searchsorted(ids, ids[-1]))
-            if upto:
-                yield from _range_lists(rows.slice(0, upto))
-            held = rows.slice(upto).to_batches()
-    if held:
-        yield from _range_lists(pa.Table.from_batches(held))
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= range_rows:
+                rows = pa.Table.from_batches(held)
+                ids = rows.column("id").to_numpy()
+                upto = int(np.searchsorted(ids, ids[-1]))
+                if upto:
+                    yield from _range_lists(rows.slice(0, upto))
+                held = rows.slice(upto).to_batches()
+        if held:
+            yield from _range_lists(pa.Table.from_batches(held))
+
+    return lists
 
 
 def failing_ids(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                part_col: str = "source") -> DataFrame:
+                part_col: str = "source", range_rows: int = RANGE_ROWS) -> DataFrame:
     """Sorted id lists of every part and range of ids.
 
     One row per part and range, with columns part, documents (all ids), A to E
@@ -148,7 +151,7 @@ def failing_ids(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                 .filter("id is not null and marks > 0"))
     rows = failed.drop("digest").unionByName(firsts).unionByName(labelled)
     schema = "part string, " + ", ".join(f"{name} array<bigint>" for name in _LISTS)
-    return rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(_posting_lists, schema)
+    return rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(_posting_lists(range_rows), schema)
 
 
 _SIZES = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost"]

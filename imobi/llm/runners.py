@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imobi.llm import (embedding_links, filter_audit, host_trust, html_text, minhash_dedup, packing, passage_dedup, quality_rules,
-                       source_divergence, source_mix, word_model)
+                       shared_strings, source_divergence, source_mix, word_model)
 from imobi.llm.tables import read_corpus_table
 
 
@@ -77,3 +77,12 @@ def document_filter_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language lie apart, and the terms typical of each."""
     return source_divergence.source_divergence(read_corpus_table(spark, data_dir, "documents"))
+
+
+def documents_without_shared_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document earlier ones hold too, and a digest of the rest."""
+    rest = shared_strings.without_shared_strings(read_corpus_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.begin)
+    return (rest.withColumn("n_removed", removed)
+            .select("doc_id", (F.col("n_removed") + F.octet_length("kept")).alias("n_bytes"), "n_removed",
+                    F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))

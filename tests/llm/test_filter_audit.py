@@ -53,15 +53,14 @@ def made_up_documents():
 
 
 @pytest.mark.parametrize("range_rows", [16, 1 << 16])
-def test_audit_matches_counting_every_order(spark, monkeypatch, range_rows):
-    monkeypatch.setattr(filter_audit, "RANGE_ROWS", range_rows)
+def test_audit_matches_counting_every_order(spark, range_rows):
     documents = made_up_documents()
     labels = {i: (n % 3 % 2, n % 5 % 2) for n, (i, *_) in enumerate(documents) if n % 4}
     docs = (spark.createDataFrame([*documents, (None, "no id", "c")], "doc_id long, text string, source string")
             .withColumns({"part": F.lit("x"), "marks": F.lit(1), "id": F.lit(2)}).repartition(3))
     marked = spark.createDataFrame([(i, *x) for i, x in labels.items()] + [(None, 1, 1), (documents[0][0], None, None), (10**9, 1, 1)],
                                    "doc_id long, quality int, toxic int")
-    lists = filter_audit.failing_ids(docs, marked)
+    lists = filter_audit.failing_ids(docs, marked, range_rows=range_rows)
     got = {(r.part, r.filter_order, r.step): list(r[3:]) for r in filter_audit.filter_interactions(lists).collect()}
     assert got == overlaps(documents, labels)
 
