@@ -24,6 +24,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,7 +124,7 @@ class _Packer:
         times = np.diff(np.append(first, len(order)))
         key = (tasks * np.uint64(len(self.bounds) + 1) + batch.astype(np.uint64))[order[first]]
         cuts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
-        codec, out = pa.Codec("zstd", compression_level=3), []
+        codec, out = pa.Codec("zstd", compression_level=6), []
         for lo, hi in zip(cuts[:-1], cuts[1:]):
             own = order[first[lo:hi]]
             own_times = times[lo:hi]
@@ -209,12 +210,14 @@ class SuffixLevels:
         runs = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
         ids = new.ids[order]
         shared = np.minimum.reduceat(ids, runs) < np.maximum.reduceat(ids, runs)
-        known = []
-        for level_anchors, text, _ in self.levels:  # merge-scan
+        known, places = [], []
+        for level_anchors, text, level_places in self.levels:  # merge-scan
             begin, end = (np.searchsorted(level_anchors, anchors[runs], side) for side in ("left", "right"))
             shared |= end > begin
             sizes = end - begin
-            known.append(text[np.repeat(begin, sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)])
+            rows = np.repeat(begin, sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            known.append(text[rows])
+            places.append(level_places[rows])
         asked = np.zeros(len(order), bool)
         asked[order] = np.repeat(shared, np.diff(np.append(runs, len(order))))
         alone, asked = np.flatnonzero(~asked), np.flatnonzero(asked)
@@ -222,12 +225,17 @@ class SuffixLevels:
         text = np.concatenate([new.text[asked], *known])
         owners = np.concatenate([new.ids[asked], np.full(len(text) - len(asked), np.iinfo(np.int64).min)])
         distinct, least, number = _least(_whole(text), owners)
-        piece, string = np.nonzero(np.arange(STRINGS) < text[distinct, :1].astype(np.int64) - MATCH + 1)
-        flat = np.ascontiguousarray(text[distinct]).reshape(-1)
-        _, first, same = _least(_records(flat, piece * (PIECE + 1) + 1 + string, MATCH), least[piece])
-        holder = np.full((len(distinct), STRINGS), np.iinfo(np.int64).max)
-        holder[piece, string] = first[same]
-        found = holder[number[:len(asked)]] < new.ids[asked, None]
+        # Only pieces that differ around an equal anchor need a look at their strings.
+        places = np.concatenate([new.places[asked], *places])[distinct]
+        _, same_anchor, rivals = np.unique(_anchors(text[distinct], places), return_inverse=True, return_counts=True)
+        several = np.flatnonzero(rivals[same_anchor] > 1)
+        holder = np.repeat(least[:, None], STRINGS, axis=1)
+        piece, string = np.nonzero(np.arange(STRINGS) < text[distinct[several], :1].astype(np.int64) - MATCH + 1)
+        flat = text[distinct[several]].reshape(-1)
+        _, first, same = _least(_records(flat, piece * (PIECE + 1) + 1 + string, MATCH), least[several[piece]])
+        holder[several[piece], string] = first[same]
+        inside = np.arange(STRINGS) < new.text[asked, :1].astype(np.int64) - MATCH + 1
+        found = inside & (holder[number[:len(asked)]] < new.ids[asked, None])
         bits = (found * (1 << np.arange(STRINGS))).sum(axis=1)
 
         fresh = distinct[(distinct < len(asked)) & (least > np.iinfo(np.int64).min)]
@@ -266,29 +274,37 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["id", "place", "strings"])
 
 
-def _spans(tag: int, found: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+def _spans(tag: int, places: np.ndarray, strings: np.ndarray) -> np.ndarray:
     """Begin and end of every run of bytes that matches cover."""
-    places = np.array([x["place"] for x in found], np.int64)
-    strings = np.array([x["strings"] for x in found], np.int64)[places >> 32 == tag]  # others belong to a row of the same id
-    places = places[places >> 32 == tag] & 0xFFFFFFFF
-    piece, string = np.nonzero(strings[:, None] >> np.arange(STRINGS) & 1)
-    begins = np.unique(places[piece] + string)
-    if not len(begins):
-        return begins, begins
+    own = places >> 32 == tag  # others belong to another row of the same id
+    piece, string = np.nonzero(strings[own, None] >> np.arange(STRINGS) & 1)
+    begins = np.unique((places[own] & 0xFFFFFFFF)[piece] + string)
     apart = np.flatnonzero(begins[1:] > begins[:-1] + MATCH)
-    return begins[np.append(0, apart + 1)], begins[np.append(apart, len(begins) - 1)] + MATCH
+    first, last = (np.append(0, apart + 1), np.append(apart, len(begins) - 1)) if len(begins) else (apart, apart)
+    return np.stack([begins[first], begins[last] + MATCH], axis=1)
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codec = pa.Codec("zstd", compression_level=1)
+    for batch in batches:
+        texts = batch.column("text").cast(pa.binary()).fill_null(b"")
+        yield pa.record_batch([batch.column("id"), batch.column("tag"), pc.binary_length(texts).cast(pa.int64()),
+                               pa.array([codec.compress(text.as_buffer(), asbytes=True) for text in texts], pa.binary())],
+                              ["id", "tag", "size", "data"])
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codec, kind = pa.Codec("zstd"), pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
+        found = batch.column("found")
+        rows = np.concatenate([[0], np.cumsum(pc.list_value_length(found).fill_null(0).to_numpy(zero_copy_only=False))])
+        places, strings = (column.to_numpy(zero_copy_only=False) for column in pc.list_flatten(found).flatten())
         spans, kept = [], []
-        for text, tag, found in zip(batch.column("text"), batch.column("tag").to_pylist(), batch.column("found")):
-            data = (text.as_py() or "").encode()
-            begins, ends = _spans(tag, found.as_py() or [])
-            edges = [0, *np.stack([begins, ends], axis=1).ravel().tolist(), len(data)]
-            kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            spans.append([{"begin": a, "end": b} for a, b in zip(edges[1:-1:2], edges[2:-1:2])])
-        kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
+        for at, (size, tag, data) in enumerate(zip(*[batch.column(c).to_pylist() for c in ("size", "tag", "data")])):
+            text, own = codec.decompress(data, size, asbytes=True), slice(rows[at], rows[at + 1])
+            edges = _spans(tag, places[own], strings[own]).tolist() if rows[at] < rows[at + 1] else []
+            kept.append(b"".join(text[a:b] for (_, a), (b, _) in zip([(0, 0), *edges], [*edges, (size, size)])))
+            spans.append([{"begin": a, "end": b} for a, b in edges])
         yield pa.record_batch([batch.column("id"), pa.array(spans, kind), pa.array(kept, pa.binary())], ["id", "spans", "kept"])
 
 
@@ -310,9 +326,10 @@ def without_shared_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
         "id", [i / batches for i in range(1, batches)], 0.2 / batches)})
     found = (texts.filter(F.col("id").isNotNull() & (F.octet_length("text") >= MATCH))
              .mapInArrow(_packed_pieces(tasks, bounds), "task bigint, batch bigint, n bigint, places bigint, size bigint, data binary")
-             .repartition(tasks, "task").sortWithinPartitions("task", "batch")
+             .repartitionById(tasks, F.col("task").cast("int")).sortWithinPartitions("task", "batch")
              .mapInArrow(_matches, "id bigint, place bigint, strings bigint")
              .groupBy("id").agg(F.collect_list(F.struct("place", "strings")).alias("found")))
-    return (texts.join(found, "id", "left")
+    packed = texts.mapInArrow(_compressed, "id bigint, tag bigint, size bigint, data binary")
+    return (packed.join(found, "id", "left")
             .mapInArrow(_kept, "id bigint, spans array<struct<begin: bigint, end: bigint>>, kept binary")
             .withColumnRenamed("id", id_col))

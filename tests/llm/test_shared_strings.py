@@ -66,8 +66,8 @@ def test_long_texts_are_cut_in_blocks(monkeypatch):
     rows = pa.Table.from_batches(shared_strings._packed_pieces(3, [0, 40, 300])(table.to_batches()))
     found = pa.Table.from_batches(shared_strings._matches(rows.sort_by([("task", "ascending"), ("batch", "ascending")]).to_batches()))
     for i, spans, _ in expected(documents):
-        own = found.filter(pc.equal(found["id"], i)).to_pylist()
-        assert np.stack(shared_strings._spans(0, own), axis=1).tolist() == spans
+        own = found.filter(pc.equal(found["id"], i))
+        assert shared_strings._spans(0, own["place"].to_numpy(), own["strings"].to_numpy()).tolist() == spans
 
 
 def test_no_documents(spark):
