@@ -35,9 +35,10 @@ ANCHOR = 16
 STRINGS = MATCH - ANCHOR + 1  # at most so many strings share an anchor
 PIECE = MATCH + STRINGS - 1
 BLOCK = 1 << 20  # strings looked at together
-PACKED_BYTES = 24 << 20  # text of pieces that a task packs together
+PACKED_BYTES = 48 << 20  # text of pieces that a task packs together
 TASK_BYTES = 12 << 20  # document text that one task's pieces stand for
 MAX_TASKS = 50_000
+COMPARED = 20_000  # pieces whose strings are sorted together, or one anchor's
 BATCHES = 8
 BATCH_BYTES = 32 << 30
 
@@ -103,20 +104,20 @@ class _Packer:
             return
         owner = np.searchsorted(offsets, begins, "right") - 1
         text = _records(np.concatenate([raw, np.zeros(PIECE, np.uint8)]), begins, PIECE).view(np.uint8).reshape(-1, PIECE)
+        text[np.arange(PIECE) >= sizes[:, None]] = 0
+        digest = (text.view(np.uint32).astype(np.uint64) * _CODES[:PIECE // 4]).sum(axis=1)
+        digest = mixed(digest + (ids * 31 + tags)[owner].astype(np.uint64) * np.uint64(_FACTOR) + sizes.astype(np.uint64))
         batch = np.searchsorted(self.bounds, ids, "left")[owner]
-        self.held.append((hashes % np.uint64(self.tasks), batch, ids[owner], tags[owner], begins - offsets[owner] + before,
-                          sizes, places, text))
+        self.held.append((hashes % np.uint64(self.tasks), batch, digest, ids[owner], tags[owner].astype(np.uint16),
+                          begins - offsets[owner] + before, sizes.astype(np.uint8), places.astype(np.uint8), text))
         self.size += text.size
 
     def rows(self) -> Iterator[pa.RecordBatch]:
         if not self.held:
             return
-        tasks, batch, ids, tags, at, sizes, places, text = (np.concatenate(column) for column in zip(*self.held))
+        tasks, batch, digest, ids, tags, at, sizes, places, text = (np.concatenate(column) for column in zip(*self.held))
         self.held, self.size = [], 0
-        text[np.arange(PIECE) >= sizes[:, None]] = 0
         # Text that repeats itself has equal pieces: one is enough, with all its places.
-        digest = (text.view(np.uint32).astype(np.uint64) * _CODES[:PIECE // 4]).sum(axis=1)
-        digest = mixed(digest + ids.astype(np.uint64) * np.uint64(_FACTOR) + (tags.astype(np.uint64) << np.uint64(8)) + sizes.astype(np.uint64))
         order = np.lexsort((at, digest, batch, tasks))
         new = np.ones(len(order), bool)
         new[1:] = digest[order[1:]] != digest[order[:-1]]
@@ -134,8 +135,8 @@ class _Packer:
             every = order[np.repeat(begin, own_times) + np.arange(own_times.sum()) - np.repeat(np.cumsum(own_times) - own_times, own_times)]
             size = sizes[own]
             data = b"".join(x.tobytes() for x in (
-                np.diff(ids[own], prepend=0), tags[own].astype(np.uint16), own_times.astype(np.uint32), at[every].astype(np.uint32),
-                size.astype(np.uint8), places[own].astype(np.uint8), text[own][np.arange(PIECE) < size[:, None]]))
+                np.diff(ids[own], prepend=0), tags[own], own_times.astype(np.uint32), at[every].astype(np.uint32),
+                size, places[own], text[own][np.arange(PIECE) < size[:, None]]))
             out.append((int(tasks[own[0]]), int(batch[own[0]]), len(own), len(every), len(data), codec.compress(data, asbytes=True)))
         yield pa.record_batch([pa.array(column) for column in zip(*out)], ["task", "batch", "n", "places", "size", "data"])
 
@@ -228,12 +229,13 @@ class SuffixLevels:
         # Only pieces that differ around an equal anchor need a look at their strings.
         places = np.concatenate([new.places[asked], *places])[distinct]
         _, same_anchor, rivals = np.unique(_anchors(text[distinct], places), return_inverse=True, return_counts=True)
-        several = np.flatnonzero(rivals[same_anchor] > 1)
         holder = np.repeat(least[:, None], STRINGS, axis=1)
-        piece, string = np.nonzero(np.arange(STRINGS) < text[distinct[several], :1].astype(np.int64) - MATCH + 1)
-        flat = text[distinct[several]].reshape(-1)
-        _, first, same = _least(_records(flat, piece * (PIECE + 1) + 1 + string, MATCH), least[several[piece]])
-        holder[several[piece], string] = first[same]
+        several = np.argsort(same_anchor, kind="stable")
+        several = several[rivals[same_anchor[several]] > 1]
+        group = same_anchor[several]
+        block = np.searchsorted(group, group) // COMPARED  # an anchor's pieces stay together
+        for rows in np.split(several, np.flatnonzero(np.diff(block)) + 1):
+            self._compare(text[distinct[rows]], least[rows], holder, rows)
         inside = np.arange(STRINGS) < new.text[asked, :1].astype(np.int64) - MATCH + 1
         found = inside & (holder[number[:len(asked)]] < new.ids[asked, None])
         bits = (found * (1 << np.arange(STRINGS))).sum(axis=1)
@@ -242,6 +244,13 @@ class SuffixLevels:
         self._add(np.concatenate([alone, asked[fresh]]), new)
         return asked[bits > 0], bits[bits > 0]
 
+    @staticmethod
+    def _compare(text: np.ndarray, ids: np.ndarray, holder: np.ndarray, rows: np.ndarray) -> None:
+        """Sorts all strings of the pieces and notes the smallest id that holds each."""
+        piece, string = np.nonzero(np.arange(STRINGS) < text[:, :1].astype(np.int64) - MATCH + 1)
+        _, first, same = _least(_records(text.reshape(-1), piece * (PIECE + 1) + 1 + string, MATCH), ids[piece])
+        holder[rows[piece], string] = first[same]
+
     def _add(self, rows: np.ndarray, new: _Pieces) -> None:
         order = rows[np.argsort(new.anchors[rows], kind="stable")]
         level = new.anchors[order], new.text[order], new.places[order]

@@ -61,6 +61,7 @@ def test_removed_strings_match_a_table_of_all_strings(spark, monkeypatch, task_b
 def test_long_texts_are_cut_in_blocks(monkeypatch):
     monkeypatch.setattr(shared_strings, "BLOCK", 700)
     monkeypatch.setattr(shared_strings, "PACKED_BYTES", 20_000)
+    monkeypatch.setattr(shared_strings, "COMPARED", 5)
     documents = [(i, text) for i, text in made_up_documents() if i is not None and i < 5000]
     table = pa.table({"id": [i for i, _ in documents], "tag": [0] * len(documents), "text": [text for _, text in documents]})
     rows = pa.Table.from_batches(shared_strings._packed_pieces(3, [0, 40, 300])(table.to_batches()))
