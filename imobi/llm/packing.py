@@ -24,6 +24,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from imobi.llm.tables import stored
 from imobi.llm.text_arrays import text_slices
@@ -32,6 +33,7 @@ from imobi.operators.joins import join_small_side
 WINDOW_TOKENS = 1024
 END_ID = 0
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+VOCABULARY_FILE = "byte_bpe_50k.json"
 END_OF_TEXT = {"<|endoftext|>": 50256}
 # The vocabulary's own rule for splitting a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,19 +47,32 @@ def encoder(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
+@lru_cache(maxsize=1)
+def _patient_encoder(folder: str) -> Tokenizer:
+    """The same vocabulary for texts with very long white space, which overflow the faster encoder's stack."""
+    return Tokenizer.from_file(os.path.join(folder, VOCABULARY_FILE))
+
+
+def token_ids(text: str, folder: str) -> np.ndarray:
+    """The ids of a text of any kind and length, without a closing one."""
+    try:
+        return encoder(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_patient_encoder(folder).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def _cutter(folder: str, window: int):
     """Cuts the token ids of each text into windows and a numbered rest."""
     names = ["id", "start", "length", "doc_tokens", "part", "nth", "ids"]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64)
-        encode = encoder(folder).encode_to_numpy
         for batch in batches:
             for lo, hi in text_slices(batch.column("text")):
                 rows: list[tuple] = []
                 for key, text in zip(batch.column("id").slice(lo, hi - lo).to_pylist(),
                                      batch.column("text").slice(lo, hi - lo).to_pylist()):
-                    ids = np.append(encode(text or "", allowed_special="all"), END_ID).astype("<u4")
+                    ids = np.append(token_ids(text or "", folder), END_ID).astype("<u4")
                     for start in range(0, len(ids), window):
                         own = ids[start:start + window].tobytes()
                         n = len(own) // 4
@@ -208,7 +223,8 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", t
     One row per piece: the document's id, start (its ids before the piece),
     length, ids_crc32, doc_tokens (with the end id that closes each document),
     sequence_id, offset in the sequence and ids (little-endian unsigned 32-bit).  A null text is an empty one and gives one
-    piece with the end id.  Repeated rows are packed as often as they occur.
+    piece with the end id.  Rows without an id are packed too, and repeated rows
+    as often as they occur.
     Other columns are ignored.
     """
     kept = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))

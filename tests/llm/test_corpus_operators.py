@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from imobi.llm import (chat_windows, embedding_links, host_trust, html_text, minhash_dedup, packing, passage_dedup,
                        quality_rules, runners, source_mix, word_model)
@@ -272,3 +273,12 @@ def test_stored_documents_are_packed_with_their_ids(spark, docs, scratch):
     docs.write.parquet(os.path.join(scratch, "documents.parquet"))
     rows = runners.packed_documents(spark, scratch).collect()
     assert rows and all(zlib.crc32(bytes(r.ids)) == r.ids_crc32 and len(r.ids) == 4 * r.length for r in rows)
+
+
+@pytest.mark.parametrize("text", [" " * 1_500_000 + "end", "a" + "\n" * 1_500_000, "y" * 1_500_000, "one two <|endoftext|> \t\t three"])
+def test_texts_of_one_repeated_character_are_packed(spark, text):
+    folder = os.environ["TOKENIZER_DIR"]
+    want = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids + [0]
+    docs = spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string")
+    own = sorted((r.start, bytes(r.ids)) for r in packing.packed_pieces(docs, folder).collect() if r.doc_id == 1)
+    assert np.frombuffer(b"".join(ids for _, ids in own), "<u4").tolist() == want
