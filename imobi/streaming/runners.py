@@ -9,13 +9,18 @@ folder, so a job can be stopped and resumed from there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from imobi import schema as S
+from imobi.operators import event_follow_ups as follow_ups
 from imobi.session import new_run_dir
 from imobi.sources.sinks import AppendTable, KeyedTable, SnapshotTable, is_folder
 from imobi.sources.tables import LISTING_EVENTS, LISTING_FILES, table_path
 from imobi.streaming import jobs as SJ
+from imobi.streaming.corrections import CorrectedTable, start_corrected
 from imobi.streaming.sources import stream_parquet
 
 
@@ -75,3 +80,27 @@ def stream_export_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     SJ.start_export_files_load(lines, f"{run}/rows", f"{run}/rejects",
                                f"{run}/checkpoint").awaitTermination()
     return AppendTable(spark, f"{run}/rows").read(SJ.EXPORT_ROWS_SCHEMA)
+
+
+def _corrected(spark: SparkSession, data_dir: str, name: str, follow_up: Callable[[DataFrame], DataFrame]) -> CorrectedTable:
+    run = new_run_dir(spark, name)
+    table = CorrectedTable(spark, f"{run}/table", follow_up, S.EVENTS_SCHEMA)
+    start_corrected(_events(spark, data_dir), table, f"{run}/checkpoint").awaitTermination()
+    return table
+
+
+def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each price cut, corrected by late events."""
+    return _corrected(spark, data_dir, "stream_price_drop_alerts", follow_ups.price_drops).read()
+
+
+def stream_listing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each listed property left the market within 90 days."""
+    table = _corrected(spark, data_dir, "stream_listing_outcomes", follow_ups.delistings_in_time)
+    latest = F.broadcast(table.events().agg(F.max("event_time").alias("latest")))  # one row
+    return follow_ups.with_outcomes(table.read().join(latest), F.col("latest")).drop("latest")
+
+
+def stream_feed_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of events of one listing within days of each other."""
+    return _corrected(spark, data_dir, "stream_feed_bursts", follow_ups.bursts).read()
