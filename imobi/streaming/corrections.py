@@ -60,7 +60,9 @@ class CorrectedTable:
         if since == upto:
             return base
         newest = self._batches(self.log, since, upto).groupBy("listing_id").agg(F.max(BATCH).alias(BATCH))
-        rows = join_small_side(self._batches(self.rows, since, upto), newest, ["listing_id", BATCH], how="left_semi").drop(BATCH)
+        rows = self._batches(self.rows, since, upto)
+        columns = [name for name in rows.columns if name != BATCH]
+        rows = join_small_side(rows, newest, ["listing_id", BATCH], how="left_semi").select(columns)
         if base is None:
             return rows
         return join_small_side(base, newest.select("listing_id"), "listing_id", how="left_anti").unionByName(rows)
