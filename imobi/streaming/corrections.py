@@ -65,7 +65,7 @@ class CorrectedTable:
         rows = join_small_side(rows, newest, ["listing_id", BATCH], how="left_semi").select(columns)
         if base is None:
             return rows
-        return join_small_side(base, newest.select("listing_id"), "listing_id", how="left_anti").unionByName(rows)
+        return join_small_side(base, newest.select("listing_id"), "listing_id", how="left_anti").select(columns).unionByName(rows)
 
     def read(self) -> DataFrame:
         """The results that hold after the last finished batch."""
