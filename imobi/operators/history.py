@@ -123,3 +123,46 @@ def month_end_stock(events: DataFrame) -> DataFrame:
     return (stock.groupBy("month", "city")
             .agg(F.count(F.lit(1)).alias("active_listings"), F.avg("price").alias("mean_price"))
             .select(label.alias("month"), "city", "active_listings", "mean_price"))
+
+
+def prices_before_publication(listings: DataFrame, events: DataFrame) -> DataFrame:
+    """Every listings row with the price that the feed last gave before ``listed_at``.
+
+    Both tables are lined up by listing and time, a row before events of the
+    same moment, and each row takes the nearest price behind it.
+    """
+    no_quote = F.lit(None).cast("struct<price: double, at: timestamp>")
+    rows = listings.select("listing_id", F.col("listed_at").alias("at"), F.lit(0).alias("is_event"),
+                           F.lit(0).cast("bigint").alias("event_id"), "price", no_quote.alias("quote"))
+    quotes = events.where(is_price_event()).select(
+        "listing_id", F.col("event_time").alias("at"), F.lit(1).alias("is_event"), "event_id",
+        F.lit(None).cast("double").alias("price"), F.struct("price", F.col("event_time").alias("at")).alias("quote"))
+    return (with_nearest(rows.unionByName(quotes), ["at", "is_event", "event_id"], ["quote"]).where("is_event = 0")
+            .select("listing_id", F.col("at").alias("listed_at"), "price",
+                    F.col("before_quote.price").alias("previous_price"), F.col("before_quote.at").alias("previous_at")))
+
+
+def share_still_listed(events: DataFrame) -> DataFrame:
+    """Per city, the share of listings still on the market after each number of days
+    at which one left it.
+
+    Spells that have not ended count as long as they were seen: at every length,
+    the share that left is taken of the spells that lasted at least as long.
+    """
+    listed, delisted = F.col("kind") == S.LISTED, F.col("kind") == S.DELISTED
+    latest = F.lit(events.agg(F.max(F.unix_micros("event_time"))).first()[0]).cast("bigint")
+    marked = (distinct_events(events.select("event_id", "listing_id", "kind", "event_time", "city").where(listed | delisted))
+              .withColumn("delisting", F.when(delisted, F.col("event_id"))))
+    spells = (with_nearest(marked, ["event_time", "event_id"], ["delisting"])
+              .groupBy("listing_id", "before_delisting")
+              .agg(F.min(F.when(listed, F.struct("event_time", "event_id", "city"))).alias("opening"),
+                   F.max(F.when(delisted, F.unix_micros("event_time"))).alias("end"))
+              .where("opening is not null"))
+    micros = F.coalesce("end", latest) - F.unix_micros("opening.event_time")
+    lengths = (spells.select(F.col("opening.city").alias("city"), F.floor(micros / 86_400_000_000).cast("int").alias("day"), "end")
+               .groupBy("city", "day").agg(F.count(F.lit(1)).alias("spells"), F.count("end").alias("delisted")))
+    by_day = Window.partitionBy("city").orderBy("day")  # a row per length, however many spells
+    longer = by_day.rowsBetween(0, Window.unboundedFollowing)
+    return (lengths.withColumn("at_risk", F.sum("spells").over(longer)).where("delisted > 0")
+            .select("city", "day", "at_risk", "delisted",
+                    F.product(1 - F.col("delisted") / F.col("at_risk")).over(by_day).alias("share_still_listed")))

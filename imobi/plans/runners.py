@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from imobi.operators import changes as C
 from imobi.operators import history as H
+from imobi.operators import medians as M
 from imobi.operators import places as PL
+from imobi.operators.comparables import comparable_listings as find_comparables
+from imobi.operators.price_index import price_index
 from imobi.plans import exports as EX
 from imobi.plans import jobs as J
 from imobi.plans import reports as R
@@ -429,6 +432,31 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _writer(spark, "listing_history").write("listing_history", periods, key="listing_id")
 
 
+def price_before_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each published price beside the price that the feed last gave before then."""
+    return H.prices_before_publication(read_listings(spark, data_dir), read_listing_events(spark, data_dir))
+
+
+def share_still_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: the share of listings still on the market after a number of days."""
+    return H.share_still_listed(read_listing_events(spark, data_dir))
+
+
+def exact_median_price_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median price per city, and the median distance of its prices from it."""
+    return M.medians_and_deviations(read_listings(spark, data_dir), "city", "price").toDF("city", "median_price", "median_deviation")
+
+
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar priced listings in the city of every listing."""
+    return find_comparables(read_listings(spark, data_dir))
+
+
+def price_index_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price level per city and month, from repeated prices of the same listings."""
+    return price_index(read_listings(spark, data_dir), read_listing_events(spark, data_dir))
+
+
 def price_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing with at least one price change: the number of distinct price_changed
     events, the first and the latest price of its price events in (event_time,

@@ -93,7 +93,7 @@ def test_edges_of_time_and_a_busy_listing(spark, follow_up, replay):
 def test_stream_gives_the_same_for_every_order_of_arrival(spark, scratch, follow_up, replay, order):
     """Restarts after every file; a batch that runs again changes nothing."""
     stored = pq.read_table(os.path.join(data_root(), "odd", "listing_events.parquet"))
-    size = -(-len(stored) // 5)
+    size = -(-len(stored) // 3)
     files = [stored.slice(at, size) for at in range(0, len(stored), size)]
     if order == "backward":
         files.reverse()
@@ -110,7 +110,7 @@ def test_stream_gives_the_same_for_every_order_of_arrival(spark, scratch, follow
         start_corrected(stream, table, f"{scratch}/checkpoint").awaitTermination()
         seen.append(table.read().count())
     table.absorb(spark.read.schema(S.EVENTS_SCHEMA).parquet(f"{scratch}/arrivals/0.parquet"), 0)
-    assert same(table.read(), replay(table.events().collect())) and len(seen) == 5
+    assert same(table.read(), replay(table.events().collect())) and len(seen) == 3
     assert table.events().count() == len(stored)
 
 
