@@ -4,16 +4,16 @@ The files carry one header row naming the columns in Portuguese (see
 :data:`imobi.schema.EXPORT_HEADERS`).  Columns are bound by header name and
 typed by the rules of the raw-line loader (doubles may also carry an
 exponent): an empty field or a number that is not a number of its type
-becomes null, so one stray 'N/A'
-cannot turn a whole column into text.  Reading every column as text first
-also avoids the extra pass that schema inference costs.
+becomes null, so one stray 'N/A' cannot turn a whole column into text.
 
 Files may differ in column order: those with the same header line are read
-together, so every file is bound by its own header.
+together, so every file is bound by its own header.  Finding the headers reads
+the text once before.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from urllib.parse import unquote
 
@@ -40,7 +40,12 @@ def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
              .where("file_block_start = 0").withColumn("nth", F.monotonically_increasing_id()))
     headers = lines.groupBy("file_path").agg(F.min_by("value", "nth").alias("header"))
     groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
-    return sorted([unquote(f) for f in row.files] for row in groups.collect())
+    return sorted([_literal(unquote(f)) for f in row.files] for row in groups.collect())
+
+
+def _literal(path: str) -> str:
+    """The path with the characters that Spark takes for a pattern escaped."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
 def raw_listing_csv(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:

@@ -88,3 +88,11 @@ def test_files_with_other_column_order_share_a_folder(spark, scratch):
     _write(folder, "b.csv", ",".join(reversed(HEADER.split(","))) + "\n" + ",".join(reversed(line.split(","))) + "\n")
     rows = read_listing_csv(spark, folder).collect()
     assert len(rows) == 2 and rows[0] == rows[1] and rows[0].city == "São Paulo" and rows[0].area_m2 == 100.0
+
+
+def test_file_names_may_hold_pattern_characters(spark, scratch):
+    folder, names = os.path.join(scratch, "names"), ["export [2024].csv", "a{1,2}.csv", "what?.csv", "all*.csv", "50% é.csv", "back\\slash.csv"]
+    for i, name in enumerate(names):
+        _write(folder, name, HEADER + f"\n{i},São Paulo,Centro,100,2,3,2016,4.9,1500000\n")
+    assert sorted(r.listing_id for r in read_listing_csv(spark, folder).collect()) == list(range(len(names)))
+    assert csv_schema_report(spark, folder).count() == len(HEADER.split(","))
