@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,3 +41,25 @@ def join_small_side(big: DataFrame, small: DataFrame, on: str | Sequence[str] |
         fits = (small.agg(F.sum(text + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= max_bytes
     side = F.broadcast(small) if fits else small
     return big.join(side, on=on, how=how)
+
+
+# Keys with a larger share of the rows are joined without a shuffle; there are fewer than 1 / share of them.
+FREQUENT_SHARE = 0.002
+_SAMPLED = 0.02
+_SEEN = 20
+
+
+def join_group_values(rows: DataFrame, key: str, grouped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Joins ``rows`` with ``grouped(rows)``, which has at most one row for each ``key``.
+
+    The join would gather all rows of a key in one task.  Keys that hold a large
+    share of the rows are therefore looked for in a sample, and their few
+    values are broadcast.  The sample decides how rows are joined, never which.
+    ``rows`` is read several times and should be stored.
+    """
+    ensure_spark_checkpoint_dir(rows.sparkSession)
+    sample = rows.select(key).where(F.col(key).isNotNull()).sample(_SAMPLED, seed=1).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    total = sample.agg(F.sum("_n")).first()[0] or 0
+    frequent = F.broadcast(sample.where(F.col("_n") >= max(_SEEN, FREQUENT_SHARE * total)).select(key))
+    few, many = rows.join(frequent, key, "left_anti"), rows.join(frequent, key, "left_semi")
+    return few.join(grouped(few), key).unionByName(many.join(F.broadcast(grouped(many)), key))
