@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from imobi.llm.tables import cut, stored
 from imobi.llm.text_arrays import mixed, shingle_sets, text_slices
 from imobi.operators.components import components
-from imobi.operators.joins import join_small_side
+from imobi.operators.joins import join_group_values, join_small_side
 
 BINS = 128
 BAND_ROWS = 4
@@ -131,12 +131,13 @@ def _linked(table: pa.Table) -> pa.Table:
 
 def _bucket_members(classes: DataFrame) -> DataFrame:
     """Members of all buckets with two or more, and the centers of their stars."""
+    def centers(members: DataFrame) -> DataFrame:
+        drawn = F.min_by("v", F.xxhash64("bucket", "v"))
+        return (members.groupBy("bucket").agg(F.array(F.min("v"), drawn).alias("centers"), F.count("*").alias("n"))
+                .filter("n > 1").drop("n"))
+
     members = classes.select(F.col("rep").alias("v"), "n_bytes", F.explode("bands").alias("bucket"))
-    drawn = F.min_by("v", F.xxhash64("bucket", "v"))
-    centers = (members.groupBy("bucket")
-               .agg(F.array(F.min("v"), drawn).alias("centers"), F.count("*").alias("n"))
-               .filter("n > 1").drop("n"))
-    return members.join(centers, "bucket")
+    return join_group_values(members, "bucket", centers)
 
 
 def _candidates(members: DataFrame) -> DataFrame:

@@ -17,18 +17,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from imobi.llm.tables import cut, stored
 from imobi.llm.text_arrays import span_hashes, text_bytes, text_slices, word_hashes, word_spans
+from imobi.operators.joins import join_group_values
 
 GEAR_WORDS = 4
 MEAN_CHUNK_WORDS = 5
 MAX_CHUNK_WORDS = 12
 MIN_PASSAGE_WORDS = 18
 DIGEST_WORDS = 8
-MAX_BROADCAST_PASSAGES = 200_000  # a few megabytes
 
 
 def _chunk_ends(rolled: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -101,10 +103,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     found = stored(texts.mapInArrow(_chunk_rows, "digest bigint, id bigint, place bigint, again boolean"), "passage-chunks")
-    shared = (found.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-              .filter("first_id < last_id").drop("last_id"))
     columns = ["id", "place", "digest", "first_id"]
-    elsewhere = found.join(shared, "digest").filter("id > first_id").select(columns)
+
+    def shared(chunks: DataFrame) -> DataFrame:
+        return (chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+                .filter("first_id < last_id").drop("last_id"))
+
+    elsewhere = join_group_values(found.select("id", "place", "digest"), "digest", shared).filter("id > first_id").select(columns)
     within = found.filter("again").withColumn("first_id", F.col("id")).select(columns)
     repeats = (elsewhere.unionByName(within).groupBy("id", "place")
                .agg(F.min("first_id").alias("first_id"), F.min("digest").alias("digest"))
@@ -138,6 +143,25 @@ def _without_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codec = pa.Codec("zstd", compression_level=1)
+    for batch in batches:
+        texts = batch.column("text").cast(pa.binary())
+        data = [codec.compress(text.as_buffer(), asbytes=True) if text.is_valid else None for text in texts]
+        yield pa.record_batch([batch.column("row"), pc.binary_length(texts).cast(pa.int64()), pa.array(data, pa.binary())],
+                              ["row", "size", "data"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        sizes = batch.column("size").to_pylist()
+        texts = [None if size is None else codec.decompress(data.as_buffer(), size, asbytes=True)
+                 for size, data in zip(sizes, batch.column("data"))]
+        yield pa.record_batch([batch.column("row"), pa.array(texts, pa.binary()).cast(pa.string()), batch.column("spans")],
+                              ["row", "text", "spans"])
+
+
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                               min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
     """The rows of ``docs`` with each repeated passage left only where it stands
@@ -146,15 +170,14 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     spans = cut(repeated_passages(docs, id_col, text_col, min_words)
                 .groupBy(F.col(id_col).alias("span_id"))
                 .agg(F.collect_list(F.struct("start_word", "end_word", "check")).alias("spans")))
-    if (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= MAX_BROADCAST_PASSAGES:
-        spans = F.broadcast(spans)  # documents stay where they lie
     names = docs.columns
     slots = [f"c{i}" for i in range(len(names))]
     id_slot, text_slot = slots[names.index(id_col)], slots[names.index(text_col)]
-    rows = docs.toDF(*slots).join(spans, F.col(id_slot) == F.col("span_id"), "left").drop("span_id")
-    same = rows.filter("spans is null").select(*slots)
-    others = [c for c in slots if c != text_slot]
-    touched = rows.filter("spans is not null").select(F.struct(*others).alias("row"), F.col(text_slot).alias("text"), "spans")
-    schema = touched.select("row", "text").schema
-    shortened = touched.mapInArrow(_without_passages, schema).select("row.*", F.col("text").alias(text_slot))
-    return same.unionByName(shortened).toDF(*names)
+    row = F.struct(*[c for c in slots if c != text_slot]).alias("row")
+    rows = docs.toDF(*slots)
+    schema = rows.select(row, F.col(text_slot).cast("string").alias("text")).schema
+    packed = T.StructType([schema["row"], T.StructField("size", T.LongType()), T.StructField("data", T.BinaryType())])
+    return (rows.select(row, F.col(text_slot).alias("text")).mapInArrow(_packed, packed)
+            .join(spans, F.col(f"row.{id_slot}") == F.col("span_id"), "left").select("row", "size", "data", "spans")
+            .mapInArrow(lambda batches: _without_passages(_unpacked(batches)), schema)
+            .select("row.*", F.col("text").alias(text_slot)).select(*slots).toDF(*names))

@@ -39,12 +39,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.packed_pieces(read_corpus_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
 
 
-def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passages that documents share with a document of smaller id."""
-    return passage_dedup.repeated_passages(read_corpus_table(spark, data_dir, "documents"))
-
-
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without the passages that they share with a document of smaller id."""
     return passage_dedup.without_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
 
 
