@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from imobi.session import ensure_spark_checkpoint_dir
@@ -43,23 +43,28 @@ def join_small_side(big: DataFrame, small: DataFrame, on: str | Sequence[str] |
     return big.join(side, on=on, how=how)
 
 
-# Keys with a larger share of the rows are joined without a shuffle; there are fewer than 1 / share of them.
+# Keys with a larger share of the rows are looked up; there are fewer than 1 / share of them.
 FREQUENT_SHARE = 0.002
 _SAMPLED = 0.02
 _SEEN = 20
 
 
-def join_group_values(rows: DataFrame, key: str, grouped: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Joins ``rows`` with ``grouped(rows)``, which has at most one row for each ``key``.
+def with_group_least(rows: DataFrame, key: str, value: str, to: str) -> DataFrame:
+    """Adds the smallest ``value`` among all rows of the same ``key``.
 
-    The join would gather all rows of a key in one task.  Keys that hold a large
-    share of the rows are therefore looked for in a sample, and their few
-    values are broadcast.  The sample decides how rows are joined, never which.
-    ``rows`` is read several times and should be stored.
+    Rows meet by key in one shuffle.  That would gather all rows of a key in one
+    task, so keys that hold a large share of the rows are looked for in a
+    sample; their few values are added where the rows lie.  The sample decides
+    how a row gets its value, never which.  ``rows`` is read several times and
+    should be stored.  Rows without a key form a group like any other.
     """
-    ensure_spark_checkpoint_dir(rows.sparkSession)
-    sample = rows.select(key).where(F.col(key).isNotNull()).sample(_SAMPLED, seed=1).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
-    total = sample.agg(F.sum("_n")).first()[0] or 0
-    frequent = F.broadcast(sample.where(F.col("_n") >= max(_SEEN, FREQUENT_SHARE * total)).select(key))
-    few, many = rows.join(frequent, key, "left_anti"), rows.join(frequent, key, "left_semi")
-    return few.join(grouped(few), key).unionByName(many.join(F.broadcast(grouped(many)), key))
+    sample = rows.select(key).where(F.col(key).isNotNull()).sample(_SAMPLED, seed=1)
+    often = F.col("n") >= max(_SEEN, sample.count() * FREQUENT_SHARE)
+    keys = [row[0] for row in sample.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(often).collect()]
+    few = rows
+    if keys:
+        frequent = F.coalesce(F.col(key).isin(keys), F.lit(False))
+        few, many = rows.where(~frequent), rows.where(frequent)
+        least = F.create_map(*[F.lit(x) for row in many.groupBy(key).agg(F.min(value)).collect() for x in row])
+    few = few.withColumn(to, F.min(value).over(Window.partitionBy(key)))
+    return few.unionByName(many.withColumn(to, least[F.col(key)])) if keys else few

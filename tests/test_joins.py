@@ -1,18 +1,15 @@
-"""Joins of rows with values of their group, with keys that hold most rows."""
+"""Values of a row's group, with keys that hold most rows."""
 
 from pyspark.sql import functions as F
 
-from imobi.operators.joins import join_group_values
+from imobi.operators.joins import with_group_least
 
 
-def test_frequent_keys_join_like_others(spark):
-    rows = spark.range(40_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 2).otherwise(F.when(F.col("id") % 7 > 0, F.col("id"))).alias("k"), "id")
-
-    def sizes(part):
-        return part.groupBy("k").agg(F.count("*").alias("n"), F.max("id").alias("last")).where("n <> 3")
-
-    got = join_group_values(rows, "k", sizes)
-    want = rows.join(sizes(rows), "k")
-    assert got.columns == want.columns and got.exceptAll(want).count() == want.exceptAll(got).count() == 0
-    assert got.count() > 30_000
-    assert join_group_values(rows.limit(0), "k", sizes).count() == 0
+def test_frequent_keys_get_the_same_values_as_others(spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id") % 2).otherwise(F.when(F.col("id") % 7 > 0, F.col("id") % 9000))
+    rows = spark.range(40_000).select(key.alias("k"), (F.col("id") * 31 % 40_009).alias("v"))
+    least = rows.groupBy("k").agg(F.min("v").alias("least")).collect()
+    got = with_group_least(rows, "k", "v", "least")
+    assert got.count() == 40_000 and got.columns == ["k", "v", "least"]
+    assert {(r.k, r.least) for r in got.select("k", "least").distinct().collect()} == {(r.k, r.least) for r in least}
+    assert with_group_least(rows.limit(0), "k", "v", "least").count() == 0
