@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from imobi.llm.tables import cut, stored
 from imobi.llm.text_arrays import span_hashes, text_bytes, text_slices, word_hashes, word_spans
-from imobi.operators.joins import join_group_values
+from imobi.operators.joins import with_group_least
 
 GEAR_WORDS = 4
 MEAN_CHUNK_WORDS = 5
@@ -104,12 +104,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     found = stored(texts.mapInArrow(_chunk_rows, "digest bigint, id bigint, place bigint, again boolean"), "passage-chunks")
     columns = ["id", "place", "digest", "first_id"]
-
-    def shared(chunks: DataFrame) -> DataFrame:
-        return (chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-                .filter("first_id < last_id").drop("last_id"))
-
-    elsewhere = join_group_values(found.select("id", "place", "digest"), "digest", shared).filter("id > first_id").select(columns)
+    elsewhere = with_group_least(found.select("id", "place", "digest"), "digest", "id", "first_id").filter("id > first_id")
     within = found.filter("again").withColumn("first_id", F.col("id")).select(columns)
     repeats = (elsewhere.unionByName(within).groupBy("id", "place")
                .agg(F.min("first_id").alias("first_id"), F.min("digest").alias("digest"))
