@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,7 +20,12 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
-    r"|<[!?/][^>]*+>", re.S)
+    r"|<[!?/][^>]*+>|(?P<unended><[!?/a-zA-Z])", re.S)
+#: For the rest of a page once a tag has no end, as quotes cannot be trusted then.
+PLAIN_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>[^>]*+)>"
+    r"|<[!?/][^>]*+>|(?P<unended><[!?/a-zA-Z])", re.S)
 SPACE = re.compile(r"[ \t\n\f\r]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.I)
@@ -57,16 +63,21 @@ def parse(source: str) -> Element:
     """The tree of visible elements and texts."""
     root = Element("html")
     stack = [root]
+    opened: defaultdict[str, int] = defaultdict(int)
     hidden = 0  # depth of the outermost hidden element, 0 if none is open
     at = 0
 
     def close(upto: int) -> None:
         nonlocal hidden
+        for element in stack[upto:]:
+            opened[element.tag] -= 1
         del stack[upto:]
         if hidden and hidden >= len(stack):
             hidden = 0
 
     def end_open(tags: set[str], bounds: set[str]) -> None:
+        if not any(opened[tag] for tag in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in tags:
                 close(depth)
@@ -79,14 +90,20 @@ def parse(source: str) -> Element:
         if upto > at and not hidden:
             stack[-1].children.append(html.unescape(source[at:upto]))
 
-    while match := TOKEN.search(source, at):
+    token = TOKEN
+    while match := token.search(source, at):
+        if match["unended"]:
+            if token is PLAIN_TOKEN:
+                break
+            token = PLAIN_TOKEN
+            continue
         text(match.start())
         at = match.end()
         if not match["tag"]:
             continue
         tag = match["tag"].lower()
         if match["end"]:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[depth].tag == tag:
                     close(depth)
                     break
@@ -103,6 +120,7 @@ def parse(source: str) -> Element:
             row = Element("tr")
             stack[-1].children.append(row)
             stack.append(row)
+            opened["tr"] += 1
         attributes = match["attributes"]
         span = SPAN.search(attributes) if tag in CELLS else None
         element = Element(tag, max(1, int(span[1])) if span else 1)
@@ -121,12 +139,14 @@ def parse(source: str) -> Element:
                 stack[-1].children.append(element)
             at = after
             continue
-        if not hidden and not unseen:
+        if len(stack) >= MAX_DEPTH:  # deeper elements are followed, but laid out as one
+            element.children = stack[-1].children
+        elif not hidden and not unseen:
             stack[-1].children.append(element)
-        if len(stack) < MAX_DEPTH:
-            stack.append(element)
-            if unseen and not hidden:
-                hidden = len(stack) - 1
+        stack.append(element)
+        opened[tag] += 1
+        if unseen and not hidden:
+            hidden = len(stack) - 1
     text(len(source))
     return root
 

@@ -4,6 +4,7 @@ brute-force versions or round trips."""
 import math
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -190,6 +191,8 @@ def test_trust_follows_links_and_distrust_returns(spark):
     ("<table><tr><th>Name<th>N<tr><td>apples<td>3</table>", "Name    N\napples  3"),
     ("a<div hidden>no</div><i style='display:none'>no</i><script>'</p>'</script><!-- no -->&amp;b", "a&b"),
     ("<pre>  x\n y</pre>", "  x\n y"), ("", ""), (None, None), ("a < b <", "a < b <"), ("<div>" * 5000 + "deep", "deep"),
+    ("<div>" * 300 + "a<b hidden>no<i>no</i></b>c<div style='display:none'>no</div>" + "</div>" * 300 + "d", "ac\nd"),
+    ("x<a title='it's'>y</a> <b>z</b>", "xy z"), ("x<a y='", "x<a y='"),
 ])
 def test_visible_text(source, text):
     assert html_text.visible_text(source) == text
@@ -282,3 +285,10 @@ def test_texts_of_one_repeated_character_are_packed(spark, text):
     docs = spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string")
     own = sorted((r.start, bytes(r.ids)) for r in packing.packed_pieces(docs, folder).collect() if r.doc_id == 1)
     assert np.frombuffer(b"".join(ids for _, ids in own), "<u4").tolist() == want
+
+
+def test_unfinished_tags_take_linear_time():
+    for part in ("<a x='", "<a x=\"'", "<!", "</a ", "<a "):
+        began = time.process_time()
+        html_text.visible_text(part * (1_000_000 // len(part)))
+        assert time.process_time() - began < 5
