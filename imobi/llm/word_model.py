@@ -4,7 +4,7 @@ A word's probability after another mixes two maximum-likelihood estimates: the
 pair's share of the first word's occurrences, and the word's share of all.  The
 mixture weights depend on how often the first word was seen.  Expectation
 maximisation learns them on one fold of the training documents with counts from
-the others; the final counts take all.  All words never seen in training are one
+the others, rounded above 16; scores take exact counts of all.  All words never seen in training are one
 further outcome, whose probability is learned from the same fold.
 
 Counts are exact and cover every training document.  Documents are read in
@@ -66,8 +66,19 @@ def level_counts(level: np.ndarray) -> np.ndarray:
     return np.where(level < EXACT_COUNTS, level, EXACT_COUNTS * 2.0 ** ((level - EXACT_COUNTS) / LEVELS_PER_DOUBLING))
 
 
+def coded(counts: np.ndarray) -> tuple[bytes, bytes]:
+    """The distinct counts, and the number of each count among them."""
+    known, nth = np.unique(counts, return_inverse=True)
+    return packed(known, 6), packed(nth, 4)
+
+
+def decoded(known: bytes, nth: bytes) -> np.ndarray:
+    return unpacked(known, 6).astype(np.int64)[unpacked(nth, 4)]
+
+
 def evidence(context: np.ndarray, word: np.ndarray, pair: np.ndarray) -> np.ndarray:
-    """What the model knows of a word in its context, as one number."""
+    """What the model knows of a word in its context, as one number: three
+    rounded counts, so that few numbers sum up a corpus of any size."""
     return (levels(context) << 2 * LEVEL_BITS) | (levels(word) << LEVEL_BITS) | levels(pair)
 
 
@@ -76,12 +87,12 @@ class Interpolation:
 
     def __init__(self, seen: np.ndarray, amounts: np.ndarray, tokens: int):
         """``seen`` and ``amounts``: evidence of held-out words and its counts."""
-        word = (seen >> LEVEL_BITS) & (1 << LEVEL_BITS) - 1
-        total = amounts.sum()
-        self.unseen = float(min(max((amounts[word == 0].sum() + 0.5) / (total + 1), 1e-6), 0.5))
+        mask = (1 << LEVEL_BITS) - 1
+        context, word, pair = (level_counts(x) for x in (seen >> 2 * LEVEL_BITS, (seen >> LEVEL_BITS) & mask, seen & mask))
+        self.unseen = float(min(max((amounts[word == 0].sum() + 0.5) / (amounts.sum() + 1), 1e-6), 0.5))
         self.weights = np.full((1 << LEVEL_BITS, 2), 0.5)
         if len(seen):
-            bucket, parts = self._parts(seen, tokens)
+            bucket, parts = self._parts(context, word, pair, tokens)
             for _ in range(50):
                 share = parts * self.weights[bucket]
                 share *= (amounts / share.sum(axis=1))[:, None]
@@ -89,16 +100,17 @@ class Interpolation:
                 self.weights = new / new.sum(axis=1, keepdims=True)
         self.weights[0] = 0, 1  # nothing is known to follow an unseen word
 
-    def _parts(self, seen: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray]:
-        mask = (1 << LEVEL_BITS) - 1
-        context, word, pair = seen >> 2 * LEVEL_BITS, (seen >> LEVEL_BITS) & mask, seen & mask
-        single = np.where(word > 0, (1 - self.unseen) * level_counts(word) / max(tokens, 1), self.unseen)
-        after = np.minimum(level_counts(pair) / np.maximum(level_counts(context), 1), 1)
-        bucket = np.where(context < EXACT_COUNTS, context, EXACT_COUNTS + (context - EXACT_COUNTS) // LEVELS_PER_DOUBLING)
+    def _parts(self, context: np.ndarray, word: np.ndarray, pair: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray]:
+        """The weights' row for each context, and both estimates of the word."""
+        single = np.where(word > 0, (1 - self.unseen) * word / max(tokens, 1), self.unseen)
+        after = np.minimum(pair / np.maximum(context, 1), 1)
+        level = levels(context)
+        bucket = np.where(level < EXACT_COUNTS, level, EXACT_COUNTS + (level - EXACT_COUNTS) // LEVELS_PER_DOUBLING).astype(np.int64)
         return bucket, np.stack([after, single], axis=1)
 
-    def log10(self, seen: np.ndarray, tokens: int) -> np.ndarray:
-        bucket, parts = self._parts(seen, tokens)
+    def log10(self, context: np.ndarray, word: np.ndarray, pair: np.ndarray, tokens: int) -> np.ndarray:
+        """Of words with these exact counts among ``tokens`` training tokens."""
+        bucket, parts = self._parts(context, word, pair, tokens)
         return np.log10(np.maximum((parts * self.weights[bucket]).sum(axis=1), 1e-300))
 
 
@@ -211,11 +223,14 @@ def _judge(tokens: int, distinct: int):
         total, pair = learned + counts("tuned", WORDS), pair + counts("tuned", PAIRS)
         doc = np.repeat(np.arange(len(sizes)), sizes)
         base = np.log10((total + 0.5) / (tokens + 0.5 * (distinct + 1)))
+        word_counts, word_nth = coded(total[words])
+        pair_counts, pair_nth = coded(pair[paired])
         return pa.table({
             "ids": pa.array([row["ids"]], pa.list_(pa.int64())), "sizes": pa.array([row["sizes"]]),
             "known": pa.array([packed(np.bincount(doc, (total > 0)[words], len(sizes)), 4)]),
             "base": pa.array([np.bincount(doc, base[words], len(sizes)).tobytes()]),
-            "seen": pa.array([packed(evidence(total[before], total[words], pair[paired]), 4)]),
+            "word_counts": pa.array([word_counts]), "word_nth": pa.array([word_nth]),
+            "pair_counts": pa.array([pair_counts]), "pair_nth": pa.array([pair_nth]),
             "tune": pa.array([tune], pa.list_(pa.int64())), "amounts": pa.array([amounts], pa.list_(pa.int64()))})
 
     return judge
@@ -227,8 +242,10 @@ def _scorer(model: Interpolation, tokens: int):
             for at in range(len(batch)):
                 row = batch.slice(at, 1).to_pylist()[0]
                 sizes = unpacked(row["sizes"], 4).astype(np.int64)
-                seen, nth = np.unique(unpacked(row["seen"], 4).astype(np.int64), return_inverse=True)
-                scores = np.bincount(np.repeat(np.arange(len(sizes)), sizes), model.log10(seen, tokens)[nth], len(sizes))
+                word = decoded(row["word_counts"], row["word_nth"])
+                # A block's last token is an end, as is the one before its first.
+                logs = model.log10(np.roll(word, 1), word, decoded(row["pair_counts"], row["pair_nth"]), tokens)
+                scores = np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs, len(sizes))
                 yield pa.record_batch({
                     "id": pa.array(row["ids"], pa.int64()), "held_out": pa.array([fold(x) == TEST_FOLD for x in row["ids"]]),
                     "n_tokens": pa.array(sizes), "n_known": pa.array(unpacked(row["known"], 4).astype(np.int64)),
@@ -262,7 +279,8 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     asked = answers.select("block", "kind", "part", "learned", "tuned").groupBy("block")
     judged = stored(blocks.groupBy("block").cogroup(asked)
                     .applyInArrow(_judge(tokens, total.distinct), "ids array<bigint>, sizes binary, known binary, base binary,"
-                                                                  "seen binary, tune array<bigint>, amounts array<bigint>"),
+                                                                  "word_counts binary, word_nth binary, pair_counts binary, pair_nth binary,"
+                                                                  "tune array<bigint>, amounts array<bigint>"),
                     "word-evidence")
     # One row per kind of evidence: three counts in levels, however large the corpus.
     tune = (judged.select(F.explode(F.arrays_zip("tune", "amounts")).alias("x")).groupBy("x.tune")

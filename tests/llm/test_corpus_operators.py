@@ -6,6 +6,7 @@ import os
 import re
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -220,6 +221,51 @@ def test_windows_read_back_as_the_conversation(spark):
     assert chat_windows.training_windows(table.limit(0)).count() == 0
 
 
+def interpolated(rows):
+    """log10 probabilities by a plain model of words and word pairs."""
+    def counts(folds):
+        words, pairs = Counter(), Counter()
+        for i, text in rows:
+            if word_model.fold(i) in folds:
+                tokens = [None, *WORD.findall(text or ""), None]  # an end also stands before the first word
+                words.update(tokens[1:])
+                pairs.update(zip(tokens, tokens[1:]))
+        return words, pairs
+
+    def level(n):
+        return round(8 * math.log2(n / 16))
+
+    def bucket(n):
+        return n if n < 16 else 16 + level(n) // 8
+
+    def rounded(n):
+        return n if n < 16 else 16 * 2 ** (level(n) / 8)
+
+    (words, pairs), tuned = counts({2, 3, 4}), counts({0})[1]
+    total, weights = sum(words.values()), {}
+    unseen = (sum(n for (_, w), n in tuned.items() if not words[w]) + 0.5) / (sum(tuned.values()) + 1)
+    for _ in range(50):
+        shares = {}
+        for (a, w), n in tuned.items():
+            after = min(rounded(pairs[a, w]) / max(rounded(words[a]), 1), 1)
+            single = (1 - unseen) * rounded(words[w]) / total if words[w] else unseen
+            weight, share = weights.get(bucket(words[a]), 0.5), shares.setdefault(bucket(words[a]), [0.01, 0.01])
+            both = weight * after + (1 - weight) * single
+            share[0] += n * weight * after / both
+            share[1] += n * (1 - weight) * single / both
+        weights = {b: x / (x + y) for b, (x, y) in shares.items()}
+    weights[0] = 0
+    words, pairs = counts({0, 2, 3, 4})
+    total = sum(words.values())
+
+    def log10(a, w):
+        weight = weights.get(bucket(words[a]), 0.5)
+        single = (1 - unseen) * words[w] / total if words[w] else unseen
+        return math.log10(weight * pairs[a, w] / max(words[a], 1) + (1 - weight) * single)
+
+    return {i: sum(map(log10, [None, *tokens], [*tokens, None])) for i, text in rows for tokens in [WORD.findall(text or "")]}
+
+
 def test_word_model_beats_single_words_on_held_out_texts(spark):
     # Made-up language in which each word has few successors.
     words = [prose(1) for _ in range(60)]
@@ -240,6 +286,8 @@ def test_word_model_beats_single_words_on_held_out_texts(spark):
     total = sum(counts.values())
     base = {i: sum(math.log10((counts.get(w, 0) + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in WORD.findall(t or "") + [0]) for i, t in rows}
     assert len(got) == len(rows) and all(r.train_tokens == total and math.isclose(r.base_score, base[r.doc_id], rel_tol=1e-9) for r in got)
+    plain = interpolated(rows)
+    assert all(math.isclose(r.score, plain[r.doc_id], rel_tol=1e-9) for r in got)
     held = [r for r in got if r.held_out and r.doc_id is not None and r.doc_id < 400]
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
     assert word_model.text_scores(table.limit(0)).count() == 0
