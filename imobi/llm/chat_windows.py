@@ -2,8 +2,9 @@
 
 Each turn becomes a marked block.  Running sums of turn lengths choose spans of
 whole turns that fit a window; a turn that crosses a border between windows, or
-is longer than one, gets a window of its own.  Windows after the first repeat
-the system turn and the turn before them as context.  The loss mask covers the
+is longer than one, gets a window of its own.  Windows after the first repeat the
+system turn and, as context, as many whole turns right before them as fit the
+share of the window kept for history.  The loss mask covers the
 texts of the assistant where they stand first, never repeated ones.
 
 Texts may hold the marks themselves.  Every mark begins with ``<|`` and goes on
@@ -73,7 +74,7 @@ def training_windows(turns: DataFrame, conv_col: str = "conv_id", turn_col: str
 
     system = (placed.filter("role = 'system'").groupBy("conv")
               .agg(F.min(F.struct("begin", "tokens", "piece")).alias("system")))
-    placed = placed.join(system.select("conv", F.col("system.tokens").alias("kept")), "conv", "left")
+    placed = placed.join(system.select("conv", F.col("system.tokens").alias("kept"), F.col("system.begin").alias("kept_at")), "conv", "left")
     room = F.greatest(window - history - F.coalesce("kept", F.lit(0)), F.lit(window // 4))
     cell, last = F.floor(F.col("begin") / room), F.floor((F.col("begin") + F.col("tokens") - 1) / room)
     placed = placed.withColumn("span", 2 * cell + (cell != last).cast("int"))
@@ -81,14 +82,21 @@ def training_windows(turns: DataFrame, conv_col: str = "conv_id", turn_col: str
     fresh = (placed.groupBy("conv", "span")
              .agg(F.min("begin").alias("begin"), F.min("at").alias("at"), F.count("*").alias("n_turns"),
                   F.array_sort(F.collect_list(F.struct("begin", "at", "piece", "skip", "body_chars", "role"))).alias("turns")))
-    before = (placed.filter(F.col("tokens") <= history).filter("coalesce(role, '') <> 'system'")
-              .select("conv", (F.col("begin") + F.col("tokens")).alias("begin"), F.col("piece").alias("earlier")))
+    # Turns and window starts meet in cells as long as the history, so each
+    # window looks at two cells only.
+    cell_of = lambda begin: F.floor(F.col(begin) / max(history, 1))
+    starts = (placed.groupBy("conv", "span").agg(F.min("begin").alias("start"))
+              .withColumn("cell", F.explode(F.array(cell_of("start"), cell_of("start") - 1))))
+    before = (placed.filter(F.col("tokens") <= history).filter("kept_at is null or begin <> kept_at")
+              .select("conv", "begin", "piece", cell_of("begin").alias("cell")).join(starts, ["conv", "cell"])
+              .filter((F.col("begin") < F.col("start")) & (F.col("begin") >= F.col("start") - history))
+              .groupBy("conv", "span").agg(F.array_sort(F.collect_list(F.struct("begin", "piece"))).alias("earlier")))
     again = F.when(F.col("system.begin") < F.col("begin"), F.col("system.piece"))
-    context = F.concat(F.coalesce(again, F.lit("")), F.coalesce("earlier", F.lit("")))
+    context = F.concat(F.coalesce(again, F.lit("")), F.coalesce(F.array_join("earlier.piece", ""), F.lit("")))
     learned = F.filter("turns", lambda x: (x.role == "assistant") & (x.body_chars > 0))
     loss = F.transform(learned, lambda x: F.struct((F.col("fresh_from") + x["at"] - F.col("at") + x.skip).alias("start"),
                                                    x.body_chars.alias("length")))
-    return (fresh.join(before, ["conv", "begin"], "left").join(system, "conv", "left")
+    return (fresh.join(before, ["conv", "span"], "left").join(system, "conv", "left")
             .withColumn("context", context).withColumn("fresh_from", F.length("context"))
             .select(F.col("conv.id").alias(conv_col), F.col("span").alias("nth"),
                     F.concat("context", F.array_join(F.transform("turns", lambda x: x.piece), "")).alias("text"),

@@ -7,6 +7,7 @@ import re
 import time
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -218,6 +219,22 @@ def test_windows_read_back_as_the_conversation(spark):
         assert "".join(r.learned for r in rows if r.conv_id == conv) == "".join(t for role, t in own if role == "assistant")
     first = [r for r in rows if r.conv_id == 1]
     assert len(first) > 10 and all("Be brief." in r.text and len(r.text) <= 1200 for r in first)
+
+    pieces = [p + chat_windows.END for p in "".join(r.text[r.fresh_from:] for r in first).split(chat_windows.END)[:-1]]
+    at = 0
+    for r in first:
+        fits, room = at, 60
+        while fits > 1 and (room := room - math.ceil(len(pieces[fits - 1]) / 4)) >= 0:
+            fits -= 1
+        assert r.text[:r.fresh_from] == "".join(pieces[:min(at, 1)] + pieces[fits:at])
+        at += len(r.turns)
+
+    digests = {r.conv_id: r for r in chat_windows.conversation_digests(windows).collect()}
+    for conv in (1, 2, None, 3):
+        own = [(role or "", text or "") for i, _, role, text in turns if i == conv]
+        learned = "".join(text for role, text in own if role == "assistant")
+        assert digests[conv][1:5] == (len(own), sha256("".join(f"{role}\n{text}\n" for role, text in own).encode()).hexdigest(),
+                                      len(learned), sha256(learned.encode()).hexdigest())
     assert chat_windows.training_windows(table.limit(0)).count() == 0
 
 
