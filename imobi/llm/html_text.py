@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+import textwrap
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -29,7 +30,7 @@ PLAIN_TOKEN = re.compile(
 SPACE = re.compile(r"[ \t\n\f\r]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.I)
-SPAN = re.compile(r"colspan\s*=\s*[\"']?(\d{1,3})", re.I)
+SPANS = {name: re.compile(rf"{name}\s*=\s*[\"']?(\d{{1,5}})", re.I) for name in ("colspan", "rowspan")}
 
 #: Elements that are read up to their own end tag, without tags inside.
 RAW = {"script", "style", "title", "textarea", "noscript", "iframe", "noembed", "noframes"}
@@ -50,13 +51,21 @@ ENDS = ({"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd
 P_BOUNDS = CELLS | {"table", "caption", "button"}
 MAX_DEPTH = 200
 MAX_COLUMN = 40
+#: Columns in which cells over several rows keep their place in the rows below.
+SPANNED_COLUMNS = 200
 
 
 class Element:
-    __slots__ = ("tag", "children", "span")
+    __slots__ = ("tag", "children", "span", "rows")
 
-    def __init__(self, tag: str, span: int = 1):
-        self.tag, self.children, self.span = tag, [], span
+    def __init__(self, tag: str, span: int = 1, rows: int = 1):
+        self.tag, self.children, self.span, self.rows = tag, [], span, rows
+
+
+def cell_spans(attributes: str) -> tuple[int, int]:
+    """Columns and rows that a cell takes.  No rows means all that follow."""
+    columns, rows = (int(found[1]) if (found := SPANS[name].search(attributes)) else 1 for name in ("colspan", "rowspan"))
+    return min(max(columns, 1), 1000), rows or 1 << 30
 
 
 def parse(source: str) -> Element:
@@ -122,8 +131,7 @@ def parse(source: str) -> Element:
             stack.append(row)
             opened["tr"] += 1
         attributes = match["attributes"]
-        span = SPAN.search(attributes) if tag in CELLS else None
-        element = Element(tag, max(1, int(span[1])) if span else 1)
+        element = Element(tag, *cell_spans(attributes)) if tag in CELLS else Element(tag)
         unseen = tag in UNSEEN or "hid" in attributes.lower() and (
             HIDDEN_ATTRIBUTE.search(re.sub(r"\"[^\"]*\"|'[^']*'", "", attributes)) or HIDDEN_STYLE.search(attributes)
         ) or "none" in attributes.lower() and HIDDEN_STYLE.search(attributes)
@@ -221,9 +229,18 @@ def lay_out(element: Element, lines: Lines, pre: bool = False) -> None:
             lay_out(child, lines, pre)
 
 
+def wrapped(lines: list[str]) -> list[str]:
+    """Lines that fit a column; only a longer word exceeds it."""
+    return [part for line in lines for part in (
+        [line] if len(line) <= MAX_COLUMN else
+        textwrap.wrap(line, MAX_COLUMN, expand_tabs=False, replace_whitespace=False, break_long_words=False, break_on_hyphens=False))]
+
+
 def lay_out_table(table: Element, lines: Lines) -> None:
-    """Cells side by side.  Texts too long for a column don't widen it."""
+    """Cells side by side.  Long texts are wrapped within their column, but for
+    the last of a row, which has nothing beside it."""
     rows: list[list[tuple[int, list[str]]]] = []
+    taken: dict[int, tuple[int, int]] = {}  # first column of a cell: its first free row and column
     parts = [table]
     while parts:
         part = parts.pop()
@@ -232,14 +249,22 @@ def lay_out_table(table: Element, lines: Lines) -> None:
             for cell in part.children:
                 own = Lines()
                 box = Element("tr")
-                box.children = cell.children if isinstance(cell, Element) and cell.tag in CELLS else [cell]
+                is_cell = isinstance(cell, Element) and cell.tag in CELLS
+                box.children = cell.children if is_cell else [cell]
                 lay_out(box, own)
                 own.line()
-                if own.done or isinstance(cell, Element) and cell.tag in CELLS:
+                if own.done or is_cell:
+                    while column in taken and taken[column][0] > len(rows):
+                        column = taken[column][1]
                     row.append((column, own.done))
-                    column += cell.span if isinstance(cell, Element) else 1
-            rows.append(row)
+                    span = cell.span if is_cell else 1
+                    if is_cell and cell.rows > 1 and column < SPANNED_COLUMNS:
+                        taken[column] = len(rows) + cell.rows, column + span
+                    column += span
+            last = max((nth for nth, (_, cell) in enumerate(row) if cell), default=0)
+            rows.append([(column, wrapped(cell) if nth < last else cell) for nth, (column, cell) in enumerate(row)])
             continue
+        taken.clear()  # no cell reaches into the next group of rows
         loose = [c for c in part.children if isinstance(c, str) or c.tag not in PARTS | {"tr"}]
         if loose:  # a caption, or text outside of cells, stands before the rows
             box = Element("div")

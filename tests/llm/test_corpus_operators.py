@@ -191,6 +191,11 @@ def test_trust_follows_links_and_distrust_returns(spark):
     ("<title>no</title><p>One  <b>two</b>three<p>Four<br>five", "One twothree\n\nFour\nfive"),
     ("<ul><li>a<li>b<ol><li>x</ol></ul>c", "- a\n- b\n  1. x\n\nc"),
     ("<table><tr><th>Name<th>N<tr><td>apples<td>3</table>", "Name    N\napples  3"),
+    ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f</table>", "a  b  c\n   d  e\nf"),
+    ("<table><tr><td rowspan=0 colspan=2>a<td>b<tr><td>c<tbody><tr><td>d</table>", "a  b\n   c\nd"),
+    (f"<table><tr><td>{'word ' * 12}<td>x<tr><td>a<td>{'long ' * 12}</table>",
+     f"{'word ' * 8} x\n{('word ' * 4).strip()}\na{' ' * 40}{('long ' * 12).strip()}"),
+    (f"<table><tr><td>{'w' * 50} a<td>x<tr><td>b<td>y</table>", f"{'w' * 50}  x\na\nb  y"),
     ("a<div hidden>no</div><i style='display:none'>no</i><script>'</p>'</script><!-- no -->&amp;b", "a&b"),
     ("<pre>  x\n y</pre>", "  x\n y"), ("", ""), (None, None), ("a < b <", "a < b <"), ("<div>" * 5000 + "deep", "deep"),
     ("<div>" * 300 + "a<b hidden>no<i>no</i></b>c<div style='display:none'>no</div>" + "</div>" * 300 + "d", "ac\nd"),
