@@ -172,20 +172,17 @@ def start_export_files_load(lines: DataFrame, rows_dir: str, rejects_dir: str,
     Every batch is parsed with the batch loader; its typed rows are appended
     to the rows table and its rejects to the quarantine table.  Both skip a
     batch they already hold, and the file source never hands out a finished
-    file again, so no file contributes rows twice.
+    file again, so no file contributes rows twice.  Nothing is cached: each
+    step reads the batch's files anew, so a lost executor costs no lines.
     """
     spark = lines.sparkSession
     rows_table = AppendTable(spark, rows_dir)
     rejects_table = AppendTable(spark, rejects_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            headers = X.materialized_headers(batch)
-            rejects_table.append(batch_id, X.export_rejects(batch, headers))
-            rows_table.append(batch_id, X.load_export_rows(batch, headers))
-        finally:
-            batch.unpersist()
+        headers = X.materialized_headers(batch)
+        rejects_table.append(batch_id, X.export_rejects(batch, headers))
+        rows_table.append(batch_id, X.load_export_rows(batch, headers))
 
     writer = (lines.writeStream.foreachBatch(load)
               .option("checkpointLocation", checkpoint_dir))

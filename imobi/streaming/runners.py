@@ -24,13 +24,17 @@ from imobi.streaming.corrections import CorrectedTable, start_corrected
 from imobi.streaming.sources import stream_parquet
 
 
-def _table_stream(spark: SparkSession, data_dir: str, table: str, schema) -> DataFrame:
+# A long backlog of export files is loaded in batches of this size.
+EXPORT_BATCH_BYTES = 256 << 30
+
+
+def _table_stream(spark: SparkSession, data_dir: str, table: str, schema, max_bytes: int | None = None) -> DataFrame:
     """Streams a stored table: a folder of Parquet files, or a single file
     next to the other tables."""
     path = table_path(data_dir, table)
     if is_folder(spark, path):
-        return stream_parquet(spark, path, schema)
-    return stream_parquet(spark, data_dir, schema, f"{table}.parquet")
+        return stream_parquet(spark, path, schema, max_bytes_per_trigger=max_bytes)
+    return stream_parquet(spark, data_dir, schema, f"{table}.parquet", max_bytes_per_trigger=max_bytes)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +80,7 @@ def stream_windowed_band_counts_watermark(spark: SparkSession, data_dir: str) ->
 
 def stream_export_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_export_files_load")
-    lines = _table_stream(spark, data_dir, LISTING_FILES, S.EXPORT_LINES_SCHEMA)
+    lines = _table_stream(spark, data_dir, LISTING_FILES, S.EXPORT_LINES_SCHEMA, EXPORT_BATCH_BYTES)
     SJ.start_export_files_load(lines, f"{run}/rows", f"{run}/rejects",
                                f"{run}/checkpoint").awaitTermination()
     return AppendTable(spark, f"{run}/rows").read(SJ.EXPORT_ROWS_SCHEMA)

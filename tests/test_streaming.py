@@ -151,6 +151,18 @@ def test_export_files_stream(spark, scratch):
     assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, X.export_rejects(lines).collect()))
 
 
+def test_batches_take_files_up_to_a_size(spark, scratch):
+    """Made-up files of one row each."""
+    spark.range(6).repartition(6).write.parquet(f"{scratch}/in")
+    spark.range(6, 12).repartition(6).write.mode("append").parquet(f"{scratch}/in")
+    sizes = [f.stat().st_size for f in os.scandir(f"{scratch}/in") if f.name.endswith(".parquet")]
+    batches = []
+    stream = stream_parquet(spark, f"{scratch}/in", spark.range(0).schema, max_bytes_per_trigger=3 * max(sizes))
+    (stream.writeStream.foreachBatch(lambda batch, _: batches.append([r.id for r in batch.collect()]))
+     .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start().awaitTermination())
+    assert sorted(x for b in batches for x in b) == list(range(12)) and len(batches) >= 3
+
+
 def test_windows_close_after_lateness_bound(spark, scratch):
     """Made-up listed events: one arrives far later than the 6-hour bound and
     is not counted; one arrives within the bound and is."""
