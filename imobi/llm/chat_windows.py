@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from imobi.llm.tables import stored
+
 WINDOW_TOKENS = 2048
 HISTORY_TOKENS = 256
 BYTES_PER_TOKEN = 4
@@ -62,42 +64,50 @@ def training_windows(turns: DataFrame, conv_col: str = "conv_id", turn_col: str
     marked = _marked(turns, conv_col, turn_col, role_col, text_col)
 
     # Sums run within blocks of turns and over block totals, so a conversation
-    # of any length is spread over many tasks.
+    # of any length is spread over many tasks.  Each block also knows the first
+    # system turn of its conversation.
     in_block = Window.partitionBy("conv", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     over_blocks = Window.partitionBy("conv").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    totals = marked.groupBy("conv", "block").agg(F.sum("tokens").alias("t"), F.sum("chars").alias("c"))
-    totals = totals.select("conv", "block", *[F.coalesce(F.sum(x).over(over_blocks), F.lit(0)).alias(x) for x in ("t", "c")])
-    placed = (marked.withColumns({"begin": F.coalesce(F.sum("tokens").over(in_block), F.lit(0)),
-                                  "at": F.coalesce(F.sum("chars").over(in_block), F.lit(0))})
-              .join(totals, ["conv", "block"])
-              .withColumns({"begin": F.col("begin") + F.col("t"), "at": F.col("at") + F.col("c")}))
-
-    system = (placed.filter("role = 'system'").groupBy("conv")
-              .agg(F.min(F.struct("begin", "tokens", "piece")).alias("system")))
-    placed = placed.join(system.select("conv", F.col("system.tokens").alias("kept"), F.col("system.begin").alias("kept_at")), "conv", "left")
-    room = F.greatest(window - history - F.coalesce("kept", F.lit(0)), F.lit(window // 4))
+    totals = marked.groupBy("conv", "block").agg(
+        F.sum("tokens").alias("t"), F.sum("chars").alias("c"),
+        F.min(F.when(F.col("role") == "system", F.struct("place", "tokens", "piece"))).alias("system"))
+    blocks = stored(totals.select("conv", "block", F.min("system").over(Window.partitionBy("conv")).alias("system"),
+                                  *[F.coalesce(F.sum(x).over(over_blocks), F.lit(0)).alias(x) for x in ("t", "c")]), "chat-blocks")
+    first_system = F.col("first.place")
+    placed = stored(marked.withColumns({"begin": F.coalesce(F.sum("tokens").over(in_block), F.lit(0)),
+                                        "at": F.coalesce(F.sum("chars").over(in_block), F.lit(0))})
+                    .join(blocks.select("conv", "block", "t", "c", F.struct("system.place", "system.tokens").alias("first")), ["conv", "block"])
+                    .select("conv", "block", "piece", "skip", "body_chars", "role", "tokens", (F.col("begin") + F.col("t")).alias("begin"),
+                            (F.col("at") + F.col("c")).alias("at"), F.coalesce("first.tokens", F.lit(0)).alias("kept"),
+                            F.col("place").eqNullSafe(first_system).alias("is_first_system"),
+                            F.coalesce(F.col("place") > first_system, F.lit(False)).alias("after_system")), "chat-turns")
+
+    room = F.greatest(window - history - F.col("kept"), F.lit(window // 4))
     cell, last = F.floor(F.col("begin") / room), F.floor((F.col("begin") + F.col("tokens") - 1) / room)
     placed = placed.withColumn("span", 2 * cell + (cell != last).cast("int"))
-
     fresh = (placed.groupBy("conv", "span")
-             .agg(F.min("begin").alias("begin"), F.min("at").alias("at"), F.count("*").alias("n_turns"),
+             .agg(F.min("at").alias("at"), F.count("*").alias("n_turns"),
                   F.array_sort(F.collect_list(F.struct("begin", "at", "piece", "skip", "body_chars", "role"))).alias("turns")))
+
     # Turns and window starts meet in cells as long as the history, so each
     # window looks at two cells only.
     cell_of = lambda begin: F.floor(F.col(begin) / max(history, 1))
-    starts = (placed.groupBy("conv", "span").agg(F.min("begin").alias("start"))
-              .withColumn("cell", F.explode(F.array(cell_of("start"), cell_of("start") - 1))))
-    before = (placed.filter(F.col("tokens") <= history).filter("kept_at is null or begin <> kept_at")
-              .select("conv", "begin", "piece", cell_of("begin").alias("cell")).join(starts, ["conv", "cell"])
+    starts = placed.groupBy("conv", "span").agg(F.min("begin").alias("start"), F.min("block").alias("block"),
+                                                F.min("after_system").alias("after_system"))
+    before = (placed.filter(F.col("tokens") <= history).filter(~F.col("is_first_system"))
+              .select("conv", "begin", "piece", cell_of("begin").alias("cell"))
+              .join(starts.select("conv", "span", "start", F.explode(F.array(cell_of("start"), cell_of("start") - 1)).alias("cell")),
+                    ["conv", "cell"])
               .filter((F.col("begin") < F.col("start")) & (F.col("begin") >= F.col("start") - history))
               .groupBy("conv", "span").agg(F.array_sort(F.collect_list(F.struct("begin", "piece"))).alias("earlier")))
-    again = F.when(F.col("system.begin") < F.col("begin"), F.col("system.piece"))
+    again = F.when(F.col("after_system"), F.col("system.piece"))
     context = F.concat(F.coalesce(again, F.lit("")), F.coalesce(F.array_join("earlier.piece", ""), F.lit("")))
+    contexts = (starts.join(blocks.select("conv", "block", "system"), ["conv", "block"])
+                .join(before, ["conv", "span"], "left").select("conv", "span", context.alias("context")))
     learned = F.filter("turns", lambda x: (x.role == "assistant") & (x.body_chars > 0))
     loss = F.transform(learned, lambda x: F.struct((F.col("fresh_from") + x["at"] - F.col("at") + x.skip).alias("start"),
                                                    x.body_chars.alias("length")))
-    return (fresh.join(before, ["conv", "span"], "left").join(system, "conv", "left")
-            .withColumn("context", context).withColumn("fresh_from", F.length("context"))
+    return (fresh.join(contexts, ["conv", "span"]).withColumn("fresh_from", F.length("context"))
             .select(F.col("conv.id").alias(conv_col), F.col("span").alias("nth"),
                     F.concat("context", F.array_join(F.transform("turns", lambda x: x.piece), "")).alias("text"),
                     "fresh_from", "n_turns", loss.alias("loss")))
