@@ -23,8 +23,9 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type, in any direction and with
     repeats.  Returns node, root for every node that some link joins to a
     smaller one; all other nodes are their own root.  Rounds of large and
-    small stars point all neighbours of a node to the smallest of them, so a
-    node with many links is reduced before the shuffle and never gathered.
+    small stars point all neighbours of a node to the smallest of them.  That
+    smallest one is found before the shuffle; the join that hands it to the
+    neighbours does bring all links of a node together.
     """
     a, b = links.columns
     links = _cut(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
