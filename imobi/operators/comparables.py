@@ -1,17 +1,23 @@
 """The most similar priced listings of every listing, without comparing a whole city.
 
 Listings of one city are points, and their difference is the sum of the
-distances along each attribute.  Two points never differ by less than their
-coordinate sums do, so all points within a radius lie in the same or a
-neighbouring cell of a grid of that size.  The search begins with cells that
-hold a few points each, and widens them for the listings that have not found
-enough neighbours yet.  Listings with equal attributes are one point, so any number of
-them costs no more than one.
+distances along each attribute.  Points are dealt to tiles, rectangles of area
+and distance from the center that hold about equally many priced points.  Every
+point is first compared with those of its own tile.  What it finds there bounds
+how far its comparables can be, so a second comparison with just the other tiles
+within that reach completes them, however unevenly the listings are spread.
+Listings with equal attributes are one point, so any number of them costs no
+more than one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from imobi.operators.joins import join_small_side
@@ -20,21 +26,86 @@ from imobi.session import ensure_spark_checkpoint_dir
 
 ATTRIBUTES = ["area_m2", "bedrooms", "bathrooms", "distance_km"]
 COMPARABLES = 5
-PER_CELL = 4
-WIDEN = 3
-ROUNDING = 1e-6  # differences are compared after rounding to six decimals
+AREA_UNIT = 10  # m2 that count as much as one room or kilometre
+TILE_POINTS = 1000
+MOST_CUTS = 256  # strips of a city, and tiles of a strip
+ROUNDING = 2e-6  # differences are compared after rounding to six decimals
+_COMPARED_AT_ONCE = 1 << 16
+
+_POINT = ["city_key", *ATTRIBUTES]
+_NEAREST = "nearest array<struct<difference: double, comparable_id: bigint, comparable_price: double>>"
 
 
 def latest_versions(listings: DataFrame) -> DataFrame:
     """Each listing's latest row; ties go to the greatest values, nulls being the least."""
-    columns = ["listed_at", "price", "city", *ATTRIBUTES]
+    columns = ["listed_at", "price", "city", *ATTRIBUTES, "city_key"]
     return listings.groupBy("listing_id").agg(F.max(F.struct(*columns)).alias("latest")).select("listing_id", "latest.*")
 
 
-def _cells(points: DataFrame, cities: DataFrame) -> DataFrame:
-    """Adds the grid cell of each point; ``cities`` gives the size of a cell."""
-    return (join_small_side(points, cities, "city_key", materialize=False)
-            .withColumns({"cell_u": F.floor(F.col("u") / F.col("radius")), "cell_v": F.floor(F.col("v") / F.col("radius"))}))
+def _cuts(points: DataFrame, keys: list[str], column: str, parts: Column) -> DataFrame:
+    """Per ``keys``, the values that split ``column`` into ``parts`` of about equal size, none of them empty."""
+    shares = [i / MOST_CUTS for i in range(1, MOST_CUTS)]
+    wanted = F.least(F.ceil(parts), F.lit(MOST_CUTS))
+
+    def needed(value: Column, i: Column) -> Column:
+        return (F.floor((i + 1) * F.col("parts") / MOST_CUTS) > F.floor(i * F.col("parts") / MOST_CUTS)) & (value < F.col("top"))
+
+    return (points.groupBy(*keys).agg(F.percentile_approx(column, shares).alias("values"), F.max(column).alias("top"), F.count("*").alias("n"))
+            .withColumn("parts", wanted).select(*keys, F.array_distinct(F.filter("values", needed)).alias(f"{column}_cuts")).checkpoint())
+
+
+def _part(value: Column, cuts: str) -> Column:
+    """The number of the part that holds ``value``."""
+    return F.size(F.filter(cuts, lambda cut: cut < value))
+
+
+def _beyond(value: Column, cuts: str, part: str) -> Column:
+    """How far ``value`` lies outside of a part."""
+    return F.greatest(F.lit(0.0), F.get(cuts, F.col(part) - 1) - value, value - F.get(cuts, F.col(part)))
+
+
+def _nearest(count: int) -> Callable[[pa.Table], pa.Table]:
+    """Finds the ``count`` nearest offers in a tile for its rows with a reach, none beyond it."""
+    def nearest(tile: pa.Table) -> pa.Table:
+        asking = tile.filter(pc.is_valid(tile["reach"]))
+        offering = tile.filter(pc.greater(pc.list_value_length(tile["offers"]), 0))
+        offers = offering["offers"].combine_chunks()
+        held = pc.list_value_length(offers).to_numpy(zero_copy_only=False)
+        starts = np.cumsum(held) - held
+        ids, prices = (part.to_numpy(zero_copy_only=False) for part in offers.flatten().flatten())
+        theirs = [offering[name].to_numpy() for name in ATTRIBUTES]
+        reach = asking["reach"].to_numpy()
+        own = [asking[name].to_numpy() for name in ATTRIBUTES]
+        sizes, parts = [], []
+        step = max(1, _COMPARED_AT_ONCE // max(1, len(held)))
+        for first in range(0, len(reach), step):
+            some = slice(first, first + step)
+            apart = np.abs(own[0][some, None] - theirs[0]) / AREA_UNIT
+            for a, b in zip(own[1:], theirs[1:]):
+                apart += np.abs(a[some, None] - b)
+            within = reach[some]
+            if len(held) > count and np.isinf(within).any():
+                # The least of each of several heaps bound the nearest offers as well, and are fewer to order.
+                heaps = max(count, len(held) // 16)
+                least = apart[:, :len(held) // heaps * heaps].reshape(len(apart), -1, heaps).min(axis=1)
+                within = np.minimum(within, np.partition(least, count - 1, axis=1)[:, count - 1])
+            row, point = np.nonzero(apart <= within[:, None] + ROUNDING)
+            # Every offer of the points found, as their ties go to the smallest identifier.
+            each = np.repeat(np.arange(len(row)), held[point])
+            nth = np.arange(len(each)) - np.repeat(np.cumsum(held[point]) - held[point], held[point])
+            offer = starts[point][each] + nth
+            difference = np.floor(apart[row, point] * 1e6 + 0.5)[each] / 1e6
+            order = np.lexsort((ids[offer], difference, row[each]))
+            found = np.bincount(row[each], minlength=len(within))
+            best = order[np.arange(len(order)) - np.repeat(np.cumsum(found) - found, found) < count]
+            sizes.append(np.minimum(found, count))
+            parts.append((difference[best], ids[offer[best]], prices[offer[best]]))
+        ends = np.cumsum(np.concatenate([[0], *sizes])).astype(np.int32)
+        values = [np.concatenate(column) for column in zip(*parts)] or [np.zeros(0), np.zeros(0, np.int64), np.zeros(0)]
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
+            [pa.array(column) for column in values], ["difference", "comparable_id", "comparable_price"]))
+        return asking.select([*_POINT, "strip", "tile"]).append_column("nearest", lists)
+    return nearest
 
 
 def comparable_listings(listings: DataFrame, count: int = COMPARABLES) -> DataFrame:
@@ -46,50 +117,46 @@ def comparable_listings(listings: DataFrame, count: int = COMPARABLES) -> DataFr
     Returns listing_id, rank, comparable_id, difference and comparable_price.
     """
     ensure_spark_checkpoint_dir(listings.sparkSession)
-    rows = (with_place_keys(latest_versions(listings), ("city",)).dropna(subset=["city_key", *ATTRIBUTES])
-            .select("listing_id", "price", "city_key", *ATTRIBUTES)
-            .withColumn("point", F.xxhash64("city_key", *ATTRIBUTES)).checkpoint())
+    rows = (latest_versions(with_place_keys(listings, ("city",))).dropna(subset=_POINT)
+            .select("listing_id", F.when(F.col("price") > 0, F.col("price")).alias("price"), *_POINT).checkpoint())
     # A point offers its smallest identifiers: one more than wanted, as a listing is not its own comparable.
-    of_point = Window.partitionBy("point", "city_key", *ATTRIBUTES).orderBy("listing_id")
-    offers = (rows.where("price > 0").withColumn("nth", F.row_number().over(of_point)).where(F.col("nth") <= count + 1)
-              .groupBy("point", "city_key", *ATTRIBUTES).agg(F.collect_list(F.struct("listing_id", "price")).alias("offers")))
-    area = F.col("area_m2") / 10
-    others = F.col("bedrooms") + F.col("bathrooms")
-    sums = {"u": area + others + F.col("distance_km"), "v": area + others - F.col("distance_km")}
-    offers = offers.withColumns(sums).checkpoint()
-    waiting = rows.select("point", "city_key", *ATTRIBUTES).distinct().withColumns(sums).checkpoint()
-
-    spread = F.greatest(F.max("u") - F.min("u"), F.max("v") - F.min("v"))
-    deviation = F.sqrt(F.coalesce(F.stddev("u") * F.stddev("v"), F.lit(0.0)))
-    cities = (waiting.groupBy("city_key").agg(spread.alias("spread"), deviation.alias("deviation"), F.count("*").alias("n"))
-              .select("city_key", "spread", F.greatest(F.col("deviation") * F.sqrt(PER_CELL / F.col("n")), F.lit(0.01)).alias("radius")).checkpoint())
-    found = None
-    nearby = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    theirs = [F.col(name).alias(f"their_{name}") for name in ATTRIBUTES]
-    while not waiting.isEmpty():
-        asking = (_cells(waiting, cities).withColumn("step", F.explode(nearby))
-                  .withColumns({"cell_u": F.col("cell_u") + F.col("step.a"), "cell_v": F.col("cell_v") + F.col("step.b")}))
-        cells = _cells(offers, cities).select("city_key", "cell_u", "cell_v", "offers", *theirs)
-        apart = [F.abs(F.col(name) - F.col(f"their_{name}")) / (10 if name == "area_m2" else 1) for name in ATTRIBUTES]
-        nearest = Window.partitionBy("point", *ATTRIBUTES, "city_key").orderBy("difference", "comparable_id")
-        ranked = (asking.join(cells, ["city_key", "cell_u", "cell_v"])
-                  .select("point", "city_key", *ATTRIBUTES, "radius", "spread", F.round(sum(apart[1:], apart[0]), 6).alias("difference"),
-                          F.explode("offers").alias("offer"))
-                  .select("*", F.col("offer.listing_id").alias("comparable_id"), F.col("offer.price").alias("comparable_price")).drop("offer")
-                  .withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= count + 1).checkpoint())
-        # Nothing outside the cells is nearer than the radius.
-        sure = ((F.col("nth") == count + 1) & (F.col("difference") <= F.col("radius") - ROUNDING)) | (F.col("radius") > F.col("spread"))
-        done = ranked.where(sure).select("point", "city_key", *ATTRIBUTES).distinct().checkpoint()
-        new = ranked.join(done, ["point", "city_key", *ATTRIBUTES], "left_semi").select(
-            "point", "city_key", *ATTRIBUTES, "difference", "comparable_id", "comparable_price")
-        found = new if found is None else found.unionByName(new)
-        waiting = (join_small_side(waiting, cities.where("radius <= spread").select("city_key"), "city_key", "left_semi", materialize=False)
-                   .join(done, ["point", "city_key", *ATTRIBUTES], "left_anti").checkpoint())
-        cities = cities.withColumn("radius", F.col("radius") * WIDEN).checkpoint()
-    if found is None:
-        found = rows.select("point", "city_key", *ATTRIBUTES, F.lit(0.0).alias("difference"),
-                            F.col("listing_id").alias("comparable_id"), F.col("price").alias("comparable_price"))
-    rank = F.row_number().over(Window.partitionBy("listing_id").orderBy("difference", "comparable_id"))
-    return (rows.select("listing_id", "point", "city_key", *ATTRIBUTES).join(found, ["point", "city_key", *ATTRIBUTES])
-            .where("listing_id <> comparable_id").withColumn("rank", rank).where(F.col("rank") <= count)
-            .select("listing_id", "rank", "comparable_id", "difference", "comparable_price"))
+    wanted = count + 1
+    of_point = Window.partitionBy(*_POINT).orderBy(F.col("price").isNull(), "listing_id")
+    offer = F.when(F.col("price").isNotNull(), F.struct("listing_id", "price"))
+    points = (rows.withColumn("nth", F.row_number().over(of_point)).where(F.col("nth") <= wanted)
+              .groupBy(*_POINT).agg(F.collect_list(offer).alias("offers")).checkpoint())
+
+    offering = points.where(F.size("offers") > 0)
+    strips = _cuts(offering, ["city_key"], "area_m2", F.sqrt(F.col("n") / TILE_POINTS))
+    in_strips = join_small_side(points, strips, "city_key", materialize=False).withColumn("strip", _part(F.col("area_m2"), "area_m2_cuts"))
+    tiles = _cuts(in_strips.where(F.size("offers") > 0), ["city_key", "strip"], "distance_km", F.col("n") / TILE_POINTS)
+    placed = (join_small_side(in_strips, tiles, ["city_key", "strip"], materialize=False)
+              .withColumn("tile", _part(F.col("distance_km"), "distance_km_cuts"))
+              .select(*_POINT, "strip", "tile", "offers", F.lit(float("inf")).alias("reach")))
+
+    columns = ", ".join(f"{name} {kind}" for name, kind in placed.select(*_POINT, "strip", "tile").dtypes)
+
+    def compared(dealt: DataFrame) -> DataFrame:
+        return dealt.groupBy("city_key", "strip", "tile").applyInArrow(_nearest(wanted), f"{columns}, {_NEAREST}")
+
+    near = compared(placed).checkpoint()
+    reach = F.coalesce(F.get("nearest", F.lit(count))["difference"], F.lit(float("inf"))) + ROUNDING
+    asking = near.select(*_POINT, F.col("strip").alias("own_strip"), F.col("tile").alias("own_tile"), reach.alias("reach"))
+    area, distance = F.col("area_m2"), F.col("distance_km")
+    wide, left = F.col("reach") * AREA_UNIT, F.col("reach") - _beyond(area, "area_m2_cuts", "strip") / AREA_UNIT
+    visits = (join_small_side(asking, strips, "city_key", materialize=False)
+              .withColumn("strip", F.explode(F.sequence(_part(area - wide, "area_m2_cuts"), _part(area + wide, "area_m2_cuts"))))
+              .withColumn("left", left))
+    visits = (join_small_side(visits, tiles, ["city_key", "strip"], materialize=False)
+              .withColumn("tile", F.explode(F.sequence(_part(distance - F.col("left"), "distance_km_cuts"),
+                                                       _part(distance + F.col("left"), "distance_km_cuts"))))
+              .where((F.col("strip") != F.col("own_strip")) | (F.col("tile") != F.col("own_tile"))))
+    others = placed.where(F.size("offers") > 0).withColumn("reach", F.lit(None).cast("double"))
+    farther = compared(others.unionByName(visits.select(*_POINT, "strip", "tile", "reach"), allowMissingColumns=True))
+
+    found = (near.select(*_POINT, "nearest").unionByName(farther.select(*_POINT, "nearest"))
+             .groupBy(*_POINT).agg(F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, wanted).alias("nearest")))
+    other = F.filter("nearest", lambda near: near["comparable_id"] != F.col("listing_id"))
+    return (rows.select("listing_id", *_POINT).join(found, _POINT)
+            .select("listing_id", F.posexplode(F.slice(other, 1, count)).alias("nth", "near"))
+            .select("listing_id", (F.col("nth") + 1).alias("rank"), "near.comparable_id", "near.difference", "near.comparable_price"))

@@ -8,6 +8,7 @@ import pytest
 from conftest import data_root
 from pyspark.sql import functions as F
 
+from imobi.operators import comparables
 from imobi.operators.comparables import ATTRIBUTES, comparable_listings
 from imobi.operators.places import place_key
 from imobi.sources.tables import read_listings
@@ -61,3 +62,32 @@ def test_many_equal_listings_and_lone_ones(spark):
     listings = listings.withColumn("listed_at", F.lit("2024-01-01").cast("timestamp"))
     check(listings)
     assert comparable_listings(listings.limit(0)).count() == 0
+
+
+def made_up(spark, rows):
+    listings = spark.createDataFrame(rows, "listing_id long, city string, area_m2 double, bedrooms int, bathrooms int, distance_km double, price double")
+    return listings.withColumn("listed_at", F.lit("2024-01-01").cast("timestamp"))
+
+
+def test_comparables_across_many_tiles(spark, monkeypatch):
+    """Made-up listings: a dense and a sparse part, few values of some attributes, and many without a price."""
+    monkeypatch.setattr(comparables, "TILE_POINTS", 6)
+    draw = random.Random(4)
+    rows = [(i, draw.choice("AAB"), draw.choice([50.0, 60.0, 60.0 + draw.randrange(9), draw.random() * 900]), draw.randrange(5), draw.randrange(3),
+             draw.choice([1.0, 2.0, draw.random() * 30]), draw.choice([None, 0.0, 7.0])) for i in range(900)]
+    check(made_up(spark, rows))
+
+
+def test_a_far_listing_adds_no_rounds(spark):
+    """Made-up listings: however far one lies from the others, all are found in the same number of jobs."""
+    def jobs(farthest):
+        rows = [(i, "A", 50.0 + i % 17, i % 4, 1, i / 10, 7.0) for i in range(200)] + [(200, "A", farthest, 1, 1, 1.0, 7.0)]
+        group = f"comparables-{farthest}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            assert comparable_listings(made_up(spark, rows)).count() == 5 * 201
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs(9e7) <= jobs(70.0) + 3
