@@ -6,6 +6,7 @@ and distance from the center that hold about equally many priced points.  Every
 point is first compared with those of its own tile.  What it finds there bounds
 how far its comparables can be, so a second comparison with just the other tiles
 within that reach completes them, however unevenly the listings are spread.
+Points whose reach ends in their own tile are done after the first comparison.
 Listings with equal attributes are one point, so any number of them costs no
 more than one.
 """
@@ -38,7 +39,7 @@ _NEAREST = "nearest array<struct<difference: double, comparable_id: bigint, comp
 
 def latest_versions(listings: DataFrame) -> DataFrame:
     """Each listing's latest row; ties go to the greatest values, nulls being the least."""
-    columns = ["listed_at", "price", "city", *ATTRIBUTES, "city_key"]
+    columns = ["listed_at", "price", "city", *ATTRIBUTES]
     return listings.groupBy("listing_id").agg(F.max(F.struct(*columns)).alias("latest")).select("listing_id", "latest.*")
 
 
@@ -59,9 +60,9 @@ def _part(value: Column, cuts: str) -> Column:
     return F.size(F.filter(cuts, lambda cut: cut < value))
 
 
-def _beyond(value: Column, cuts: str, part: str) -> Column:
-    """How far ``value`` lies outside of a part."""
-    return F.greatest(F.lit(0.0), F.get(cuts, F.col(part) - 1) - value, value - F.get(cuts, F.col(part)))
+def _to_border(value: Column, cuts: str, part: str) -> Column:
+    """How far ``value`` lies from the nearest end of a part, negative outside of it; null if the part has no end."""
+    return F.least(value - F.get(cuts, F.col(part) - 1), F.get(cuts, F.col(part)) - value)
 
 
 def _nearest(count: int) -> Callable[[pa.Table], pa.Table]:
@@ -104,7 +105,8 @@ def _nearest(count: int) -> Callable[[pa.Table], pa.Table]:
         values = [np.concatenate(column) for column in zip(*parts)] or [np.zeros(0), np.zeros(0, np.int64), np.zeros(0)]
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
             [pa.array(column) for column in values], ["difference", "comparable_id", "comparable_price"]))
-        return asking.select([*_POINT, "strip", "tile"]).append_column("nearest", lists)
+        listing_ids = asking["listing_ids"].cast(pa.list_(pa.int64()))
+        return asking.select([*_POINT, "strip", "tile", "margin"]).append_column("listing_ids", listing_ids).append_column("nearest", lists)
     return nearest
 
 
@@ -117,33 +119,41 @@ def comparable_listings(listings: DataFrame, count: int = COMPARABLES) -> DataFr
     Returns listing_id, rank, comparable_id, difference and comparable_price.
     """
     ensure_spark_checkpoint_dir(listings.sparkSession)
-    rows = (latest_versions(with_place_keys(listings, ("city",))).dropna(subset=_POINT)
-            .select("listing_id", F.when(F.col("price") > 0, F.col("price")).alias("price"), *_POINT).checkpoint())
+    latest = latest_versions(listings).checkpoint()
+    rows = (with_place_keys(latest, ("city",)).dropna(subset=_POINT)
+            .select("listing_id", F.when(F.col("price") > 0, F.col("price")).alias("price"), *_POINT))
     # A point offers its smallest identifiers: one more than wanted, as a listing is not its own comparable.
     wanted = count + 1
-    of_point = Window.partitionBy(*_POINT).orderBy(F.col("price").isNull(), "listing_id")
+    of_point = Window.partitionBy(*_POINT).orderBy("unpriced", "listing_id")
+    first = of_point.rowsBetween(Window.currentRow, count)
     offer = F.when(F.col("price").isNotNull(), F.struct("listing_id", "price"))
-    points = (rows.withColumn("nth", F.row_number().over(of_point)).where(F.col("nth") <= wanted)
-              .groupBy(*_POINT).agg(F.collect_list(offer).alias("offers")).checkpoint())
+    points = (rows.withColumn("unpriced", F.col("price").isNull())
+              .withColumn("nth", F.row_number().over(of_point)).where(F.col("nth") <= wanted)
+              .select(*_POINT, "nth", F.collect_list("listing_id").over(first).alias("listing_ids"),
+                      F.collect_list(offer).over(first).alias("offers"))
+              .where("nth = 1").drop("nth").checkpoint())
 
     offering = points.where(F.size("offers") > 0)
     strips = _cuts(offering, ["city_key"], "area_m2", F.sqrt(F.col("n") / TILE_POINTS))
     in_strips = join_small_side(points, strips, "city_key", materialize=False).withColumn("strip", _part(F.col("area_m2"), "area_m2_cuts"))
     tiles = _cuts(in_strips.where(F.size("offers") > 0), ["city_key", "strip"], "distance_km", F.col("n") / TILE_POINTS)
+    area, distance, reach = F.col("area_m2"), F.col("distance_km"), F.col("reach")
+    margin = F.least(_to_border(area, "area_m2_cuts", "strip") / AREA_UNIT, _to_border(distance, "distance_km_cuts", "tile"))
     placed = (join_small_side(in_strips, tiles, ["city_key", "strip"], materialize=False)
-              .withColumn("tile", _part(F.col("distance_km"), "distance_km_cuts"))
-              .select(*_POINT, "strip", "tile", "offers", F.lit(float("inf")).alias("reach")))
+              .withColumn("tile", _part(distance, "distance_km_cuts"))
+              .select(*_POINT, "strip", "tile", margin.alias("margin"), "listing_ids", "offers", F.lit(float("inf")).alias("reach")))
 
-    columns = ", ".join(f"{name} {kind}" for name, kind in placed.select(*_POINT, "strip", "tile").dtypes)
+    columns = ", ".join(f"{name} {kind}" for name, kind in placed.drop("offers", "reach").dtypes)
 
     def compared(dealt: DataFrame) -> DataFrame:
         return dealt.groupBy("city_key", "strip", "tile").applyInArrow(_nearest(wanted), f"{columns}, {_NEAREST}")
 
     near = compared(placed).checkpoint()
-    reach = F.coalesce(F.get("nearest", F.lit(count))["difference"], F.lit(float("inf"))) + ROUNDING
-    asking = near.select(*_POINT, F.col("strip").alias("own_strip"), F.col("tile").alias("own_tile"), reach.alias("reach"))
-    area, distance = F.col("area_m2"), F.col("distance_km")
-    wide, left = F.col("reach") * AREA_UNIT, F.col("reach") - _beyond(area, "area_m2_cuts", "strip") / AREA_UNIT
+    farthest = F.coalesce(F.get("nearest", F.lit(count))["difference"], F.lit(float("inf"))) + ROUNDING
+    complete = F.coalesce(farthest < F.col("margin"), F.lit(True))
+    asking = near.where(~complete).select(*_POINT, F.col("strip").alias("own_strip"), F.col("tile").alias("own_tile"), farthest.alias("reach"))
+    wide = reach * AREA_UNIT
+    left = reach - F.greatest(F.lit(0.0), -_to_border(area, "area_m2_cuts", "strip") / AREA_UNIT)
     visits = (join_small_side(asking, strips, "city_key", materialize=False)
               .withColumn("strip", F.explode(F.sequence(_part(area - wide, "area_m2_cuts"), _part(area + wide, "area_m2_cuts"))))
               .withColumn("left", left))
@@ -151,12 +161,21 @@ def comparable_listings(listings: DataFrame, count: int = COMPARABLES) -> DataFr
               .withColumn("tile", F.explode(F.sequence(_part(distance - F.col("left"), "distance_km_cuts"),
                                                        _part(distance + F.col("left"), "distance_km_cuts"))))
               .where((F.col("strip") != F.col("own_strip")) | (F.col("tile") != F.col("own_tile"))))
-    others = placed.where(F.size("offers") > 0).withColumn("reach", F.lit(None).cast("double"))
+    nothing = {name: F.lit(None).cast(kind) for name, kind in [("reach", "double"), ("margin", "double"), ("listing_ids", "array<bigint>")]}
+    others = placed.where(F.size("offers") > 0).withColumns(nothing)
     farther = compared(others.unionByName(visits.select(*_POINT, "strip", "tile", "reach"), allowMissingColumns=True))
 
-    found = (near.select(*_POINT, "nearest").unionByName(farther.select(*_POINT, "nearest"))
-             .groupBy(*_POINT).agg(F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, wanted).alias("nearest")))
+    # Only lists that another tile can change are brought together.
+    lists = [*_POINT, "listing_ids", "nearest"]
+    merged = (near.where(~complete).select(lists).unionByName(farther.where(F.size("nearest") > 0).select(lists))
+              .groupBy(*_POINT).agg(F.first("listing_ids", ignorenulls=True).alias("listing_ids"),
+                                    F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, wanted).alias("nearest")))
+    found = near.where(complete).select(lists).unionByName(merged)
+    # A point names all of its listings unless it has very many equal ones; those are looked up.
+    named = F.size("listing_ids") < wanted
+    many = join_small_side(rows.select("listing_id", *_POINT), points.where(~named).select(_POINT), _POINT, how="left_semi", materialize=False)
+    of_listing = (found.where(named).select(F.explode("listing_ids").alias("listing_id"), "nearest")
+                  .unionByName(many.join(found.where(~named), _POINT).select("listing_id", "nearest")))
     other = F.filter("nearest", lambda near: near["comparable_id"] != F.col("listing_id"))
-    return (rows.select("listing_id", *_POINT).join(found, _POINT)
-            .select("listing_id", F.posexplode(F.slice(other, 1, count)).alias("nth", "near"))
+    return (of_listing.select("listing_id", F.posexplode(F.slice(other, 1, count)).alias("nth", "near"))
             .select("listing_id", (F.col("nth") + 1).alias("rank"), "near.comparable_id", "near.difference", "near.comparable_price"))

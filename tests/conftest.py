@@ -14,6 +14,22 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def shuffled_rows(df) -> int:
+    """Rows that the last step of ``df`` sends through shuffles."""
+    def sent(node):
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return sent(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return sent(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+        children = node.children()
+        return own + sum(sent(children.apply(i)) for i in range(children.size()))
+
+    df.collect()
+    return sent(df._jdf.queryExecution().executedPlan())
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (SparkSession.builder.master("local[4]")

@@ -5,7 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
-from conftest import data_root
+from conftest import data_root, shuffled_rows
 from pyspark.sql import functions as F
 
 from imobi.operators import comparables
@@ -91,3 +91,15 @@ def test_a_far_listing_adds_no_rounds(spark):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert 0 < jobs(9e7) <= jobs(70.0) + 3
+
+
+def test_lists_within_one_tile_stay_there(spark):
+    """Made-up listings, all different: once compared, neither they nor their comparables are shuffled again."""
+    rows = [(i, "A", 50.0 + i % 17, i % 4, 1, i / 10, 7.0) for i in range(200)]
+    assert shuffled_rows(comparable_listings(made_up(spark, rows))) <= len(rows)
+
+
+def test_points_with_about_as_many_listings_as_they_name(spark):
+    """Made-up listings: properties offered 1 to 9 times, some without a price, and zeros of either sign."""
+    rows = [(100 * n + i, "A", 50.0 + 3 * n, 2, 1, -0.0 if i % 2 else 0.0, None if i % 3 == 2 else 7.0) for n in range(1, 10) for i in range(n)]
+    check(made_up(spark, rows))
