listing_history: shuffle the events once, and spread only busy listings over days

Symptom: listing_history wrote 102 MB and read 118 MB of shuffle data for 0.02 GB of events.
Evidence: Every listing was cut into days, and each of the two steps sent a summary per listing and day to the listing and back. Most days hold one event, so the summaries were as large as the events.
Fix: Listings with fewer than about 1,000 events stay whole in one partition, where all steps run after a single shuffle. Busier ones are found in a sample and still spread over their days.
Effect: at 1 GB of input CPU 335 -> 288 s, shuffle 1.04 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.21 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 126 -> 84 MB; at 6 GB of input CPU 791 -> 439 s, shuffle 6.25 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.25 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 316 -> 191 s, shuffle 1.04 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.21 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 126 -> 84 MB.

@@ -1,14 +1,15 @@
 """What was true of a listing before, after and between its events.
 
 A window over all events of a listing puts a listing with very many events
-into one task.  Here a listing's events are cut into UTC days: windows run
-inside a day, and what earlier days hand over is taken from one summary row
-per listing and day.
+into one task.  The events of such a busy listing are cut into UTC days:
+windows run inside a day, and what earlier days hand over is taken from one
+summary row per listing and day.  All other listings can be kept whole, which
+takes a single shuffle for any number of steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,20 +17,48 @@ from pyspark.sql import functions as F
 from imobi import schema as S
 from imobi.functions.expressions import utc_date
 from imobi.operators.changes import distinct_events, is_price_event
+from imobi.operators.joins import join_small_side
+from imobi.session import ensure_spark_checkpoint_dir
+
+BUSY_EVENTS = 1000  # about as many events make a listing busy
+_SAMPLED = 0.02
+
+
+def by_listing(events: DataFrame, steps: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """What ``steps`` derives from the events of each listing.
+
+    ``steps`` gets events and whether their listings can be kept whole.  Busy
+    listings, looked for in a sample, have to be spread out instead.  The sample
+    decides where a listing is worked on, never the result.
+    """
+    ensure_spark_checkpoint_dir(events.sparkSession)
+    busy = (events.select("listing_id").dropna().sample(_SAMPLED, seed=1)
+            .groupBy("listing_id").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") >= BUSY_EVENTS * _SAMPLED).select("listing_id").checkpoint())
+    if busy.isEmpty():
+        return steps(events, True)
+    others, spread = (join_small_side(events, busy, "listing_id", how=how, materialize=False) for how in ("left_anti", "left_semi"))
+    return steps(others, True).unionByName(steps(spread, False))
 
 
 def with_nearest(rows: DataFrame, order: Sequence[str], columns: Sequence[str],
-                 after: bool = False) -> DataFrame:
+                 after: bool = False, whole: bool = False) -> DataFrame:
     """Adds, for each of ``columns``, its last non-null value in the listing's
     rows before this one, as ``before_<column>``; with ``after``, its first
     non-null value in the rows behind, as ``after_<column>``.
 
-    ``order`` must be unique within a listing and start with a timestamp.
+    ``order`` must be unique within a listing and start with a timestamp.  With
+    ``whole``, every listing is small enough for a window.
     """
     def ordered(*names):
         return [F.col(c).desc() if after else F.col(c).asc() for c in names]
 
     prefix = "after" if after else "before"
+    if whole:
+        past = (Window.partitionBy("listing_id").orderBy(*ordered(*order))
+                .rowsBetween(Window.unboundedPreceding, -1))
+        return (rows.select("*", *[F.last(c, ignorenulls=True).over(past).alias(f"{prefix}_{c}") for c in columns])
+                .dropna(subset=["listing_id", order[0]]))
     nearest = F.min if after else F.max
     rows = rows.withColumn("_day", utc_date(order[0]))
     days = rows.groupBy("listing_id", "_day").agg(
@@ -54,17 +83,23 @@ def listing_periods(events: DataFrame) -> DataFrame:
     valid_from, valid_to (start of the next period, null for the last), status
     and price.  Events at the same moment give one state, so no period is empty.
     """
+    return by_listing(events, _periods)
+
+
+def _periods(events: DataFrame, whole: bool) -> DataFrame:
+    if whole:
+        events = events.repartition("listing_id")  # serves all steps below
     moments = (events.groupBy("listing_id", "event_time")
                .agg(F.max(F.struct("event_id", "kind")).alias("latest"),
                     F.max(F.when(is_price_event(), F.struct("event_id", "price"))).alias("priced"))
                .select("listing_id", "event_time", F.col("priced.price").alias("price"),
                        F.when(F.col("latest.kind") == S.DELISTED, "delisted").otherwise("active").alias("status")))
-    states = (with_nearest(moments, ["event_time"], ["price", "status"])
+    states = (with_nearest(moments, ["event_time"], ["price", "status"], whole=whole)
               .withColumn("price", F.coalesce("price", "before_price")))
     same = F.col("status").eqNullSafe(F.col("before_status")) & F.col("price").eqNullSafe(F.col("before_price"))
     starts = (states.where(~same)
               .select("listing_id", F.col("event_time").alias("valid_from"), "status", "price"))
-    return (with_nearest(starts.withColumn("start", F.col("valid_from")), ["valid_from"], ["start"], after=True)
+    return (with_nearest(starts.withColumn("start", F.col("valid_from")), ["valid_from"], ["start"], after=True, whole=whole)
             .select("listing_id", "valid_from", F.col("after_start").alias("valid_to"), "status", "price"))
 
 

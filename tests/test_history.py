@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from conftest import shuffled_rows
 
 from imobi import schema as S
 from imobi.operators import history as H
@@ -32,7 +33,9 @@ def _replayed(feed):
     return listings
 
 
-def test_periods_match_a_replay(feed):
+@pytest.mark.parametrize("busy_events", [50, 10_000])
+def test_periods_match_a_replay(feed, monkeypatch, busy_events):
+    monkeypatch.setattr(H, "BUSY_EVENTS", busy_events)
     want = []
     for listing, events in _replayed(feed).items():
         price, states = None, {}
@@ -47,6 +50,21 @@ def test_periods_match_a_replay(feed):
     assert sorted(got, key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
 
 
+def test_events_are_shuffled_once(feed, monkeypatch):
+    monkeypatch.setattr(H, "BUSY_EVENTS", 10_000)
+    assert shuffled_rows(H.listing_periods(feed)) <= feed.count()
+
+
+@pytest.mark.parametrize("busy_events", [50, 10_000])
+def test_periods_of_events_without_a_time_or_listing(spark, monkeypatch, busy_events):
+    """Made-up events: one without a time gives its price to later ones but starts no period; one without a listing gives nothing."""
+    monkeypatch.setattr(H, "BUSY_EVENTS", busy_events)
+    rows = [(i, 1, "delisted", T + dt.timedelta(hours=i), None) for i in range(3000)]
+    rows += [(5000, 1, "listed", None, 7.0), (5001, 2, "listed", None, 8.0), (5002, 2, "delisted", T, None), (5003, None, "listed", T, 9.0)]
+    events = spark.createDataFrame(rows, "event_id long, listing_id long, kind string, event_time timestamp, price double")
+    assert sorted(map(tuple, H.listing_periods(events).collect())) == [(1, T, None, "delisted", 7.0), (2, T, None, "delisted", 8.0)]
+
+
 def test_price_drops_match_a_replay(feed):
     want = {}
     for events in _replayed(feed).values():
