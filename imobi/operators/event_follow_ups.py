stream_feed_bursts: follow each listing's events in one partition

Symptom: stream_feed_bursts wrote 121 MB and read 144 MB of shuffle data for 0.02 GB of events.
Evidence: Events were grouped by moment and cut into days, and two steps each sent a summary per listing and day to the listing and back. The first batch also looked up which listings it touches, though it touches all of them.
Fix: Events are shuffled once to drop copies and once by listing; all further steps run there. Only listings with about 1,000 events or more still go over their days. The first batch skips the lookup, also for the other tables that late events correct.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 370 -> 264 s, shuffle 1.25 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.26 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 1128 -> 634 s, shuffle 7.52 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.57 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 521 -> 324 s, shuffle 1.25 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.26 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from imobi import schema as S
 from imobi.operators.changes import distinct_events, is_price_event
-from imobi.operators.history import with_nearest
+from imobi.operators.history import by_listing, with_nearest
 
 ORDER = ["event_time", "event_id"]
 MICROS_PER_DAY = 86_400_000_000
@@ -55,17 +55,19 @@ def with_outcomes(listed: DataFrame, latest: Column, days: int = OUTCOME_DAYS) -
 def bursts(events: DataFrame, days: int = BURST_DAYS) -> DataFrame:
     """Longest runs of a listing's events that follow each other within less than ``days``.
 
-    One row per run of at least two events.  The begin of its run reaches every
-    event through day summaries, so a listing with very many events is not
-    gathered in one task.
+    One row per run of at least two events.  In a listing with very many events,
+    the begin of its run reaches every event through day summaries, so they are
+    not gathered in one task.
     """
-    times = (distinct_events(events.select("event_id", "listing_id", "event_time"))
-             .groupBy("listing_id", "event_time").agg(F.count(F.lit(1)).alias("events"))
-             .withColumn("time", F.col("event_time")))
+    return by_listing(events.select("event_id", "listing_id", "event_time"), lambda own, whole: _bursts(own, whole, days))
+
+
+def _bursts(events: DataFrame, whole: bool, days: int) -> DataFrame:
+    times = distinct_events(events).withColumn("time", F.col("event_time"))
     joined = micros_between("before_time", "event_time") < days * MICROS_PER_DAY
-    starts = (with_nearest(times, ["event_time"], ["time"])
+    starts = (with_nearest(times, ORDER, ["time"], whole=whole)
               .withColumn("start", F.when(~F.coalesce(joined, F.lit(False)), F.col("event_time"))))
-    return (with_nearest(starts, ["event_time"], ["start"])
+    return (with_nearest(starts, ORDER, ["start"], whole=whole)
             .groupBy("listing_id", F.coalesce("start", "before_start").alias("started_at"))
-            .agg(F.max("event_time").alias("ended_at"), F.sum("events").alias("events"))
+            .agg(F.max("event_time").alias("ended_at"), F.count(F.lit(1)).alias("events"))
             .where("events > 1"))

@@ -48,8 +48,10 @@ class CorrectedTable:
     def absorb(self, batch: DataFrame, number: int) -> None:
         """Adds the events of one micro-batch and corrects the results of its listings."""
         self.log.append(number, batch.withColumn(BATCH, F.lit(number).cast("bigint")))
-        touched = self._batches(self.log, number - 1, number).select("listing_id").distinct()
-        events = join_small_side(self._batches(self.log, -1, number), touched, "listing_id", how="left_semi")
+        events = self._batches(self.log, -1, number)
+        if min(self.log.known()) < number:  # the first batch touches all listings so far
+            touched = self._batches(self.log, number - 1, number).select("listing_id").distinct()
+            events = join_small_side(events, touched, "listing_id", how="left_semi")
         self.rows.append(number, self.follow_up(events.drop(BATCH)).withColumn(BATCH, F.lit(number).cast("bigint")))
         if len([done for done in self.rows.known() if done > max(self.base.known(), default=-1)]) >= self.compact_every:
             self.base.commit(number, self._valid(number))
@@ -59,9 +61,11 @@ class CorrectedTable:
         base = self.spark.read.parquet(path) if path else None
         if since == upto:
             return base
-        newest = self._batches(self.log, since, upto).groupBy("listing_id").agg(F.max(BATCH).alias(BATCH))
         rows = self._batches(self.rows, since, upto)
         columns = [name for name in rows.columns if name != BATCH]
+        if min(self.log.known()) == upto:  # nothing could correct the first batch yet
+            return rows.select(columns)
+        newest = self._batches(self.log, since, upto).groupBy("listing_id").agg(F.max(BATCH).alias(BATCH))
         rows = join_small_side(rows, newest, ["listing_id", BATCH], how="left_semi").select(columns)
         if base is None:
             return rows

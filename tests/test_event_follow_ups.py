@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_root
+from conftest import data_root, shuffled_rows
 from pyspark.sql import functions as F
 
 from imobi import schema as S
@@ -88,6 +88,14 @@ def test_edges_of_time_and_a_busy_listing(spark, follow_up, replay):
     assert follow_up(events.limit(0)).count() == 0
 
 
+def test_bursts_shuffle_events_twice(spark):
+    """Made-up events of listings with three each: shuffled once to find copies and once to follow each listing."""
+    rows = [(i, i % 200, dt.datetime(2024, 1, 1) + dt.timedelta(days=i // 200 * 5)) for i in range(600)]
+    found = E.bursts(spark.createDataFrame(rows, "event_id long, listing_id long, event_time timestamp"))
+    assert found.count() == 200
+    assert shuffled_rows(found) <= 2 * len(rows)
+
+
 @pytest.mark.parametrize("follow_up, replay", CASES)
 @pytest.mark.parametrize("order", ["forward", "backward", "mixed"])
 def test_stream_gives_the_same_for_every_order_of_arrival(spark, scratch, follow_up, replay, order):
